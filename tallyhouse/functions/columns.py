@@ -109,7 +109,7 @@ def share(amount: str | Column, weight: str | Column, total: str | Column, scale
     than ten places, so the final rounding is exact for realistic amounts.
     A zero total gives null.
     """
-    ratio = F.try_divide(col(weight).cast(SUM4), col(total).cast(SUM4)).cast(RATIO)
+    ratio = F.try_divide(col(weight).cast("decimal(24,8)"), col(total).cast("decimal(24,8)")).cast(RATIO)
     return F.round(col(amount).cast(WORK) * ratio, scale).cast(SUM4)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, WORK, days_in_month, share
+from ..functions.columns import SUM4, SUM8, WORK, days_in_month, share
 from .sizing import bounded
 
 
@@ -56,8 +56,8 @@ def allocate_or_equal(
     tp = bounded(totals.join(pools, list(by)).filter(F.col(pool) != 0))
     j = rows.join(tp, list(by))
     by_weight = F.col("_total") != 0
-    j = j.withColumn("numerator", F.when(by_weight, F.col(weight).cast(SUM4)).otherwise(F.lit(1).cast(SUM4)))
-    j = j.withColumn("denominator", F.when(by_weight, F.col("_total").cast(SUM4)).otherwise(F.col("_members").cast(SUM4)))
+    j = j.withColumn("numerator", F.when(by_weight, F.col(weight).cast(SUM8)).otherwise(F.lit(1).cast(SUM8)))
+    j = j.withColumn("denominator", F.when(by_weight, F.col("_total").cast(SUM8)).otherwise(F.col("_members").cast(SUM8)))
     j = j.withColumn(out, share(F.col(pool), F.col("numerator"), F.col("denominator")))
     return j.drop("_total", "_members")
 
@@ -108,5 +108,5 @@ def allocate_by_day(rows: DataFrame, pools: DataFrame, weight: str = "weight", p
     totals = rows.groupBy("month", "report_date").agg(F.sum(weight).alias("weight_total"))
     tp = bounded(totals.join(p, "month").filter((F.col("weight_total") != 0) & (F.col(pool) != 0)))
     j = rows.join(tp, ["month", "report_date"])
-    ratio = F.try_divide(F.col(weight).cast(SUM4), F.col("weight_total").cast(SUM4)).cast("decimal(30,20)")
+    ratio = F.try_divide(F.col(weight).cast("decimal(24,8)"), F.col("weight_total").cast("decimal(24,8)")).cast("decimal(30,20)")
     return j.withColumn("fixed_fee", F.round(F.col("day_pool").cast("decimal(20,8)") * ratio, 4).cast(SUM4))

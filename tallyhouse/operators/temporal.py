@@ -67,6 +67,7 @@ def attribute_owners(
     account_col: str = "account_id",
     owners: Sequence[str] = ("sales_id", "am_id"),
     with_level: bool = False,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the owners of each fact's customer at instant ``at``.
 
@@ -74,9 +75,10 @@ def attribute_owners(
     then the larger assignment id. The chosen interval supplies all owners
     whole, even a null manager. Facts without a match (or without an
     instant) get null owners and level 'none'. ``key`` must identify a fact;
-    the output has exactly one row per fact.
+    the output has exactly one row per fact. ``candidates`` may pass the
+    prepared output of ``owner_candidates`` to reuse it across calls.
     """
-    cands = broadcast_if_small(owner_candidates(timeline, accounts)).alias("_c")
+    cands = (broadcast_if_small(owner_candidates(timeline, accounts)) if candidates is None else candidates).alias("_c")
     at_col = F.col(at) if isinstance(at, str) else at
     f = facts.withColumn("_at", at_col).alias("_f")
     joined = f.join(cands, (F.col(f"_f.{account_col}") == F.col("_c.account_id")) & _covers(F.col("_f._at"), False), "left")

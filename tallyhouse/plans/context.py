@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import functools
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import midnight
-from ..operators.temporal import attribute_owners, owner_timeline
+from ..operators.sizing import broadcast_if_small
+from ..operators.temporal import attribute_owners, owner_candidates, owner_timeline
 from ..sources.tables import Tables, current_rows, live
 
 GRAIN = ["report_date", "account_id", "sales_id", "am_id"]
@@ -32,6 +36,23 @@ class Sources(Tables):
         super().__init__(spark, root, as_of_update)
         self.cut_tables = None if cut_tables is None else set(cut_tables)
         self._uncut = Tables(spark, root) if as_of_update is not None else None
+        self._memo: dict = {}
+
+    def memo(self, key, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build a shared layer once per run and keep it (memory, spilling to disk).
+
+        Lost cached blocks are recomputed from lineage, so a lost executor
+        costs time, not results.
+        """
+        if key not in self._memo:
+            self._memo[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._memo[key]
+
+    def release(self) -> None:
+        """Drop every layer this run kept."""
+        for df in self._memo.values():
+            df.unpersist()
+        self._memo.clear()
 
     def raw(self, name: str) -> DataFrame:
         if self._uncut is not None and self.cut_tables is not None and name not in self.cut_tables:
@@ -43,7 +64,7 @@ class Sources(Tables):
 
     def live(self, name: str) -> DataFrame:
         if name in ("card_transactions", "settlements"):
-            return live(self.current(name))
+            return self.memo(("live", name), lambda: live(self.current(name)))
         df = self.raw(name)
         return live(df) if "delete_time" in df.columns else df
 
@@ -55,6 +76,11 @@ class Sources(Tables):
     def accounts(self) -> DataFrame:
         return self.raw("accounts")
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Own and top-level owner intervals per customer, broadcast when proven small."""
+        return broadcast_if_small(owner_candidates(self.timeline, self.accounts))
+
     def attribute(
         self,
         facts: DataFrame,
@@ -64,8 +90,23 @@ class Sources(Tables):
         with_level: bool = False,
         owners: Sequence[str] = ("sales_id", "am_id"),
     ) -> DataFrame:
-        return attribute_owners(facts, self.timeline, self.accounts, key, at, account_col, owners, with_level)
+        return attribute_owners(facts, self.timeline, self.accounts, key, at, account_col, owners, with_level, self.candidates)
 
     def attribute_at_midnight(self, facts: DataFrame, key: Sequence[str] = ("report_date", "account_id")) -> DataFrame:
         """Owners as of the first instant of each fact's report date."""
         return self.attribute(facts, key, midnight(F.col("report_date")))
+
+
+def shared_layer(fn):
+    """Memoize a layer builder ``fn(src, *hashable_args)`` on its ``Sources``."""
+
+    @functools.wraps(fn)
+    def wrapper(src: Sources, *args, **kwargs):
+        try:
+            key = (fn.__module__, fn.__qualname__, args, tuple(sorted(kwargs.items())))
+            hash(key)
+        except TypeError:
+            return fn(src, *args, **kwargs)
+        return src.memo(key, lambda: fn(src, *args, **kwargs))
+
+    return wrapper

@@ -14,7 +14,7 @@ from ..functions.columns import SUM4, half_up, to_day
 from ..functions.pricing import band_value
 from ..operators.allocation import allocate
 from ..sources import ledger as L
-from .context import GRAIN, Sources
+from .context import GRAIN, Sources, shared_layer
 
 # Issuer fee names in statement order: eight cost bases, then two rebates.
 COST_FEES = ["reimbursement", "service", "auth_regular", "auth_vip", "vrm", "home_regular", "home_vip", "dcsf"]
@@ -32,6 +32,7 @@ def rate_tag(fee: str) -> str:
     return f"ISSUER_{fee.upper()}_RATE"
 
 
+@shared_layer
 def issuer_txn_detail(src: Sources) -> DataFrame:
     t = src.live("card_transactions").filter(
         (F.col("provider") == "ISSUER")
@@ -89,11 +90,13 @@ def issuer_txn_fees(src: Sources) -> DataFrame:
     return _fees(issuer_txn_detail(src)).select("txn_id", *FEE_COLS)
 
 
+@shared_layer
 def issuer_monthly_rates(src: Sources) -> DataFrame:
     months = L.month_range(src.spark, *RATE_MONTHS)
     return L.monthly_rates(src.raw("monthly_ledger"), months, [rate_tag(x) for x in ALL_FEES], "ISSUER")
 
 
+@shared_layer
 def issuer_daily(src: Sources) -> DataFrame:
     fees = _fees(issuer_txn_detail(src)).withColumn("report_date", to_day("transaction_time"))
     daily = fees.groupBy(*GRAIN).agg(*[half_up(F.sum(c), 4).alias(f"{x}_base") for x, c in zip(ALL_FEES, FEE_COLS)])
@@ -121,6 +124,7 @@ def _product(base: str, rate: str):
     return F.col(base).cast("decimal(24,4)") * F.col(rate).cast("decimal(12,8)")
 
 
+@shared_layer
 def issuer_cost_daily(src: Sources) -> DataFrame:
     daily = issuer_daily(src)
     variable = None

@@ -17,11 +17,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyhouse", extra: dict | None = None) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyhouse", extra: dict | None = None, driver_memory: str = "8g"
+) -> SparkSession:
     b = SparkSession.builder.master(master).appName(app).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = b.config("spark.driver.memory", driver_memory)
     for k, v in {**SETTINGS, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
