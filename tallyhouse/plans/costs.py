@@ -111,7 +111,7 @@ def monthly_cost_and_rebate(src: Sources) -> DataFrame:
     for r in rebates:
         u = u.unionByName(r)
     agg = u.groupBy("month", "channel").agg(F.sum("cost").alias("cost"), F.sum("rebate").alias("rebate"))
-    grid = L.month_range(src.spark, *REPORT_MONTHS).crossJoin(src.spark.createDataFrame([(c,) for c in CHANNELS], "channel string"))
+    grid = L.month_range(src.spark, *REPORT_MONTHS).withColumn("channel", F.explode(F.array(*[F.lit(c) for c in CHANNELS])))
     out = grid.join(agg, ["month", "channel"], "left").select(
         "month", "channel", F.coalesce("cost", F.lit(0)).cast(SUM4).alias("cost"), F.coalesce("rebate", F.lit(0)).cast(SUM4).alias("rebate")
     )
@@ -163,7 +163,7 @@ def network_fee_statement(src: Sources, period: tuple[str, str] = STATEMENT_PERI
         F.struct(F.lit(n + 1).alias("line_no"), F.lit("volume_fee").alias("line"), F.lit(None).cast(SUM4).alias("base"), F.lit(None).cast("decimal(10,4)").alias("rate"), F.col("volume_fee").alias("amount")),
         F.struct(F.lit(n + 2).alias("line_no"), F.lit("fixed_fee").alias("line"), F.lit(None).cast(SUM4).alias("base"), F.lit(None).cast("decimal(10,4)").alias("rate"), F.col("fixed_fee").alias("amount")),
     ]
-    out = bases.crossJoin(fees).select(F.inline(F.array(*structs)))
+    out = bases.withColumn("_k", F.lit(1)).join(fees.withColumn("_k", F.lit(1)), "_k").select(F.inline(F.array(*structs)))
     total = out.agg(F.lit(n + 3).alias("line_no"), F.lit("TOTAL").alias("line"), F.lit(None).cast(SUM4).alias("base"), F.lit(None).cast("decimal(10,4)").alias("rate"), F.sum("amount").cast(SUM4).alias("amount"))
     return out.select("line_no", "line", "base", "rate", F.col("amount").cast(SUM4).alias("amount")).unionByName(total)
 
@@ -180,7 +180,7 @@ def issuer_fee_statement(src: Sources, period: tuple[str, str] = STATEMENT_PERIO
     for x in I.ALL_FEES:
         aggs.append(F.sum(f"{x}_base").cast(SUM4).alias(f"{x}_b"))
         aggs.append(F.sum(F.col(f"{x}_base").cast("decimal(24,4)") * F.col(f"{x}_rate").cast("decimal(12,8)")).alias(f"{x}_a"))
-    sums = daily.agg(*aggs).crossJoin(fixed)
+    sums = daily.agg(*aggs).withColumn("_k", F.lit(1)).join(fixed.withColumn("_k", F.lit(1)), "_k")
     structs = [
         F.struct(F.lit(i + 1).alias("line_no"), F.lit(x).alias("line"), F.lit(x in I.REBATES).alias("is_rebate"),
                  F.coalesce(F.col(f"{x}_b"), F.lit(0)).cast(SUM4).alias("base"), half_up(F.coalesce(F.col(f"{x}_a"), F.lit(0))).alias("amount"))

@@ -218,6 +218,57 @@ def owner_card_records(src: Sources) -> DataFrame:
     return fanned.select(F.col("id").alias("card_id"), "owner_id", "account_id", "provider", "create_time")
 
 
+# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+CARD_DAILY_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1)
+SELECT t.account_id, CAST(t.create_time AS DATE) AS create_date, t.status, t.provider, c.first_six, t.business_type,
+       COALESCE(SUM(t.original_amount), 0) AS original_amount, COALESCE(SUM(t.settle_amount), 0) AS settle_amount,
+       COUNT(*) AS txn_count, COALESCE(SUM(t.fee), 0) AS fee
+FROM cur t LEFT JOIN cards c ON c.id = t.card_id
+WHERE t.delete_time IS NULL
+GROUP BY ALL
+"""
+
+TRANSFER_DAILY_SQL = """
+SELECT account_id, CAST(create_time AS DATE) AS create_date, status, business_type_detail, business_code, currency, settlement_currency,
+       COALESCE(SUM(usd_amount), 0) AS usd_amount, COUNT(*) AS transfer_count, ROUND(COALESCE(SUM(fee * usd_rate), 0), 4) AS usd_fee
+FROM transfers WHERE delete_time IS NULL
+GROUP BY ALL
+"""
+
+CRYPTO_DAILY_SQL = """
+SELECT account_id, CAST(create_time AS DATE) AS create_date, status, sender_type, recipient_type, hidden, currency, action,
+       COUNT(*) AS transfer_count,
+       ROUND(SUM(origin_amount * usd_rate), 4) AS origin_usd, ROUND(SUM(settlement_amount * usd_rate), 4) AS settlement_usd,
+       ROUND(SUM(fee * usd_rate), 4) AS fee_usd, ROUND(SUM(fee2 * usd_rate), 4) AS fee2_usd,
+       ROUND(SUM(cross_chain_fee * usd_rate), 4) AS cross_chain_fee_usd
+FROM crypto_transfers WHERE delete_time IS NULL
+GROUP BY ALL
+"""
+
+PHYSICAL_CARD_DAILY_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1)
+SELECT account_id, CAST(create_time AS DATE) AS create_date, status,
+       COALESCE(SUM(usd_amount) FILTER (WHERE remarks = 'Physical card production fee'), 0) AS production_fee,
+       COUNT(*) FILTER (WHERE remarks = 'Physical card production fee') AS production_count,
+       COALESCE(SUM(usd_amount) FILTER (WHERE remarks = 'Physical card postage fee'), 0) AS postage_fee,
+       COUNT(*) FILTER (WHERE remarks = 'Physical card postage fee') AS postage_count
+FROM cur
+WHERE delete_time IS NULL AND business_type = 'PhysicalCardFee'
+  AND remarks IN ('Physical card production fee', 'Physical card postage fee')
+GROUP BY ALL
+"""
+
+CARD_OPENING_DAILY_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1)
+SELECT t.account_id, CAST(t.create_time AS DATE) AS create_date, t.status, c.provider AS card_provider, c.first_six,
+       COALESCE(SUM(t.usd_amount), 0) AS opening_fee, COUNT(*) AS opening_count
+FROM cur t JOIN cards c ON c.id = t.card_id
+WHERE t.delete_time IS NULL AND t.business_type = 'CardOpeningFee'
+GROUP BY ALL
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

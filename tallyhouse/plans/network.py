@@ -19,13 +19,13 @@ from ..functions.pricing import graduated
 from ..operators.allocation import allocate_by_day
 from ..operators.sizing import bounded, broadcast_if_small
 from ..sources import ledger as L
+from ..sources.extracts import collapse_extracts, parse_auth_time
 from .context import GRAIN, Sources, shared_layer
 
 SETTLEMENT_WINDOW = ("2025-06-01", "2026-07-09")
 EXCLUDED_MERCHANT_PREFIX = "PAYOUTPFX"
 DOMESTIC = ["US", "USA"]
 VERIFICATION_CODE = "1010"
-AUTH_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # Advice request types that never count as authorizations or declines.
 ADVICE_TYPES = [
     "Settlement Advice",
@@ -224,19 +224,6 @@ def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFra
     )
 
 
-def parse_auth_time(c: str = "trans_date_time") -> Column:
-    """12-hour US timestamps (``MM/dd/yyyy hh:mm:ss AM``); anything else is null."""
-    return F.try_to_timestamp(F.col(c), F.lit(AUTH_TIME_FORMAT)).cast("timestamp_ntz")
-
-
-def collapse_extracts(auths: DataFrame) -> DataFrame:
-    """One row per auth_txn_guid across overlapping monthly extracts: the earliest extract wins."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("auth_txn_guid").orderBy(F.col("extract_month").asc_nulls_last())
-    return auths.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 @shared_layer
 def network_auth_detail(src: Sources) -> DataFrame:
     a = collapse_extracts(src.raw("authorizations")).withColumn("auth_time", parse_auth_time()).filter(F.col("auth_time").isNotNull())

@@ -67,8 +67,7 @@ def monthly_rates(ledger: DataFrame, months: DataFrame, tags: Sequence[str], pro
     default = rows.filter(F.year("statistics_time") == DEFAULT_YEAR)
     default = default.withColumn("_rn", F.row_number().over(Window.partitionBy("tag").orderBy(*order)))
     default = default.filter("_rn = 1").select("tag", F.col("amount").alias("_d_rate"), F.col("id").alias("_d_id"))
-    tag_df = months.sparkSession.createDataFrame([(t,) for t in tags], "tag string")
-    grid = months.crossJoin(bounded(tag_df))
+    grid = months.withColumn("tag", F.explode(F.array(*[F.lit(t) for t in tags])))
     out = grid.join(bounded(monthly), ["month", "tag"], "left").join(bounded(default), "tag", "left")
     return out.select(
         "month",

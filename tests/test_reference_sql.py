@@ -1,0 +1,35 @@
+"""Queries whose result plain SQL can state are compared with their reference SQL, run in DuckDB."""
+
+import os
+
+import pytest
+
+from tallyhouse.plans import audits, marts, owners, refresh
+from helpers import duck_rows, spark_rows
+
+CASES = [
+    ("card_daily", marts.q_card_daily, marts.CARD_DAILY_SQL),
+    ("transfer_daily", marts.q_transfer_daily, marts.TRANSFER_DAILY_SQL),
+    ("crypto_daily", marts.q_crypto_daily, marts.CRYPTO_DAILY_SQL),
+    ("physical_card_daily", marts.q_physical_card_daily, marts.PHYSICAL_CARD_DAILY_SQL),
+    ("card_opening_daily", marts.q_card_opening_daily, marts.CARD_OPENING_DAILY_SQL),
+    ("root_rollup", owners.q_root_rollup, owners.ROOT_ROLLUP_SQL),
+    ("owner_timeline", owners.q_owner_timeline, owners.OWNER_TIMELINE_SQL),
+    ("table_profile", audits.q_table_profile, audits.TABLE_PROFILE_SQL),
+    ("late_write_audit", audits.q_late_write_audit, audits.LATE_WRITE_AUDIT_SQL),
+    ("timeline_overlaps", audits.q_timeline_overlaps, audits.TIMELINE_OVERLAPS_SQL),
+    ("settlement_missing_keys", audits.q_settlement_missing_keys, audits.SETTLEMENT_MISSING_KEYS_SQL),
+    ("changed_scopes", refresh.q_changed_scopes, refresh.CHANGED_SCOPES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder_name, name, query, sql):
+    folder = os.path.join(data_dir, folder_name)
+    df = query(spark, folder)
+    got = spark_rows(df)
+    want = duck_rows(folder, sql, df.columns)
+    assert got == want
+    if folder_name == "sf0.01":
+        assert got, f"{name} returned no rows"
