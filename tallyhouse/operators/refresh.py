@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sizing import broadcast_if_small
-
 
 def in_window(cols: Sequence[str], start: str, end: str) -> Column:
     cond = None
@@ -28,7 +26,6 @@ def in_window(cols: Sequence[str], start: str, end: str) -> Column:
 def null_safe_match(left: DataFrame, keys: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join on ``cols`` where null matches null."""
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    k = broadcast_if_small(k)
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols]
     return left.join(k, cond, how)
 

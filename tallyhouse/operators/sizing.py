@@ -1,9 +1,12 @@
-"""Broadcast only what is proven small.
-
-Dimension-like inputs (timelines, ledgers, rule grids, monthly totals) are
-usually tiny, but they grow with the customer base. ``broadcast_if_small``
-counts the rows first and broadcasts only under a bound; above it the join
-stays a shuffle join, where adaptive execution can still split skewed keys.
+"""Broadcast policy.
+
+Only frames whose size is bounded by construction (months, tags, channels,
+rule grids per department, monthly totals) carry an explicit broadcast hint.
+Dimension tables that grow with the business (cards, accounts, owner
+intervals) get no hint: Catalyst broadcasts them when the scan statistics put
+them under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-checks the measured size at run time. Above the threshold the join stays a
+shuffle join, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -11,15 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 2 million narrow rows stay well under the default broadcast size limits.
-DEFAULT_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded(df: DataFrame) -> DataFrame:
-    """Broadcast a frame whose size is bounded by construction (months, tags, channels)."""
+    """Broadcast a frame whose size is bounded by construction."""
     return F.broadcast(df)

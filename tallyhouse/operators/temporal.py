@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sizing import broadcast_if_small
 
 OWNER_COLS = ["sales_id", "am_id", "operation_manager_id"]
 
@@ -53,49 +52,58 @@ def owner_candidates(timeline: DataFrame, accounts: DataFrame) -> DataFrame:
     return direct.unionByName(via_root)
 
 
-def _covers(at: Column, end_inclusive: bool) -> Column:
-    upper = (at <= F.col("_c.valid_to")) if end_inclusive else (at < F.col("_c.valid_to"))
-    return (F.col("_c.valid_from") <= at) & (F.col("_c.valid_to").isNull() | upper)
+def candidate_lists(candidates: DataFrame) -> DataFrame:
+    """One row per customer with its candidate intervals in preference order.
+
+    Order: own intervals before root intervals, then the latest start, then
+    the larger assignment id. The list is small (a customer's owner history
+    plus its root's), so the fact side joins it on the customer id and picks
+    the first covering interval in place: no shuffle of the facts by fact key.
+    """
+    w = Window.partitionBy("account_id").orderBy(F.col("priority").asc(), F.col("valid_from").desc(), F.col("assignment_id").desc())
+    ranked = candidates.withColumn("_rank", F.row_number().over(w))
+    fields = ["_rank", "assignment_id", "priority", "valid_from", "valid_to", *OWNER_COLS]
+    return ranked.groupBy(F.col("account_id").alias("_cand_account")).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_cands"))
+
+
+def _covers(c: Column, at: Column, end_inclusive: bool) -> Column:
+    upper = (at <= c["valid_to"]) if end_inclusive else (at < c["valid_to"])
+    return (c["valid_from"] <= at) & (c["valid_to"].isNull() | upper)
 
 
 def attribute_owners(
     facts: DataFrame,
     timeline: DataFrame,
     accounts: DataFrame,
-    key: Sequence[str],
     at: str | Column,
     account_col: str = "account_id",
     owners: Sequence[str] = ("sales_id", "am_id"),
     with_level: bool = False,
-    candidates: DataFrame | None = None,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the owners of each fact's customer at instant ``at``.
 
     Direct intervals win over root intervals; among them the latest start,
     then the larger assignment id. The chosen interval supplies all owners
     whole, even a null manager. Facts without a match (or without an
-    instant) get null owners and level 'none'. ``key`` must identify a fact;
-    the output has exactly one row per fact. ``candidates`` may pass the
-    prepared output of ``owner_candidates`` to reuse it across calls.
+    instant) get null owners and level 'none'. The output has exactly one
+    row per input row. ``lists`` may pass prepared ``candidate_lists``.
     """
-    cands = (broadcast_if_small(owner_candidates(timeline, accounts)) if candidates is None else candidates).alias("_c")
+    lists = candidate_lists(owner_candidates(timeline, accounts)) if lists is None else lists
     at_col = F.col(at) if isinstance(at, str) else at
-    f = facts.withColumn("_at", at_col).alias("_f")
-    joined = f.join(cands, (F.col(f"_f.{account_col}") == F.col("_c.account_id")) & _covers(F.col("_f._at"), False), "left")
-    w = Window.partitionBy(*[F.col(f"_f.{k}") for k in key]).orderBy(
-        F.col("_c.priority").asc_nulls_last(), F.col("_c.valid_from").desc_nulls_last(), F.col("_c.assignment_id").desc_nulls_last()
-    )
-    picked = joined.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    fact_cols = [F.col(f"_f.{c}") for c in facts.columns if c not in owners]
-    extra = [F.col(f"_c.{o}").alias(o) for o in owners]
+    f = facts.withColumn("_at", at_col)
+    j = f.join(lists, F.col(account_col) == F.col("_cand_account"), "left")
+    hit = F.get(F.filter(F.col("_cands"), lambda c: _covers(c, F.col("_at"), False)), 0)
+    j = j.withColumn("_hit", hit)
+    extra = [F.col("_hit")[o].alias(o) for o in owners]
     if with_level:
         extra.append(
-            F.when(F.col("_c.priority") == 0, F.lit("direct"))
-            .when(F.col("_c.priority") == 1, F.lit("root"))
+            F.when(F.col("_hit.priority") == 0, F.lit("direct"))
+            .when(F.col("_hit.priority") == 1, F.lit("root"))
             .otherwise(F.lit("none"))
             .alias("match_level")
         )
-    return picked.select(*fact_cols, *extra)
+    return j.select(*[c for c in facts.columns if c not in owners], *extra)
 
 
 def inherited_matches(facts: DataFrame, timeline: DataFrame, accounts: DataFrame, at: str | Column, account_col: str = "account_id") -> DataFrame:
@@ -104,22 +112,17 @@ def inherited_matches(facts: DataFrame, timeline: DataFrame, accounts: DataFrame
     One row per (fact, interval, way reached); facts without a match keep one
     row with null interval columns (``assignment_id``, ``via``, owners).
     """
-    direct = timeline.withColumn("via", F.lit("own"))
-    via_root = (
-        root_map(accounts)
-        .join(timeline.withColumnRenamed("account_id", "root_id"), "root_id")
-        .drop("root_id")
-        .withColumn("via", F.lit("parent"))
-    )
-    cands = broadcast_if_small(direct.unionByName(via_root)).alias("_c")
+    lists = candidate_lists(owner_candidates(timeline, accounts))
     at_col = F.col(at) if isinstance(at, str) else at
-    f = facts.withColumn("_at", at_col).alias("_f")
-    joined = f.join(cands, (F.col(f"_f.{account_col}") == F.col("_c.account_id")) & _covers(F.col("_f._at"), True), "left")
-    return joined.select(
-        *[F.col(f"_f.{c}") for c in facts.columns],
-        F.col("_c.assignment_id").alias("assignment_id"),
-        F.col("_c.via").alias("via"),
-        *[F.col(f"_c.{o}").alias(o) for o in OWNER_COLS],
+    f = facts.withColumn("_at", at_col)
+    j = f.join(lists, F.col(account_col) == F.col("_cand_account"), "left")
+    hits = F.filter(F.col("_cands"), lambda c: _covers(c, F.col("_at"), True))
+    j = j.withColumn("_m", F.explode_outer(hits))
+    return j.select(
+        *facts.columns,
+        F.col("_m.assignment_id").alias("assignment_id"),
+        F.when(F.col("_m.priority") == 0, F.lit("own")).when(F.col("_m.priority") == 1, F.lit("parent")).alias("via"),
+        *[F.col("_m")[o].alias(o) for o in OWNER_COLS],
     )
 
 
@@ -130,6 +133,6 @@ def owner_ids(*cols: str) -> Column:
 
 def top_level(df: DataFrame, accounts: DataFrame, account_col: str = "account_id", out: str = "customer_id") -> DataFrame:
     """Add the top-level customer: the account's root when it has one, else itself."""
-    roots = broadcast_if_small(root_map(accounts).withColumnRenamed("account_id", "_acct"))
+    roots = root_map(accounts).withColumnRenamed("account_id", "_acct")
     j = df.join(roots, F.col(account_col) == F.col("_acct"), "left")
     return j.withColumn(out, F.coalesce(F.col("root_id"), F.col(account_col))).drop("_acct", "root_id")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, SUM8, business_key, midnight
-from ..operators.sizing import bounded, broadcast_if_small
+from ..operators.sizing import bounded
 from ..operators.temporal import owner_ids, top_level
 from . import issuer as I
 from . import network as N
@@ -125,7 +125,7 @@ def _lines_from(src: Sources, r: DataFrame, as_of: str) -> DataFrame:
     r = r.filter((F.col("line_month") < F.trunc(hi, "month")) & (F.col("line_month") >= F.add_months(F.trunc(hi, "month"), -LOOKBACK_MONTHS)))
     lines = r.groupBy(*LINE_KEY).agg(F.sum(_revenue_value()).cast(SUM4).alias("revenue"))
     lines = lines.withColumn("payable_month", F.add_months("line_month", 1))
-    lines = src.attribute(lines, LINE_KEY, midnight(F.col("line_month")), account_col="customer_id")
+    lines = src.attribute(lines, midnight(F.col("line_month")), account_col="customer_id")
     return lines.select(*LINE_KEY, "payable_month", "revenue", "sales_id", "am_id")
 
 
@@ -154,7 +154,7 @@ def _signed_rebates(src: Sources) -> DataFrame:
         I.issuer_cost_daily(src).select("report_date", "account_id", F.lit("ISSUER").alias("provider"), F.col("rebate").cast("decimal(38,10)").alias("v")),
         N.network_daily(src).select(
             "report_date", "account_id", F.lit("NETWORK").alias("provider"),
-            (F.col("cashback_base").cast("decimal(24,4)") * F.lit(COMMISSION_CASHBACK_RATE).cast("decimal(12,8)")).cast("decimal(38,10)").alias("v"),
+            (F.col("cashback_base").cast("decimal(22,4)") * F.lit(COMMISSION_CASHBACK_RATE).cast("decimal(16,8)")).cast("decimal(38,10)").alias("v"),
         ),
         P.rebate_daily(src).select("report_date", "account_id", F.lit("REBATE").alias("provider"), F.col("rebate").cast("decimal(38,10)").alias("v")),
     ]
@@ -201,7 +201,7 @@ def line_profit(src: Sources) -> DataFrame:
     lines = lines.withColumn(
         "cashback_share", F.when(is_card & (F.col("_card_rev") != 0), _ratio_share("_cashback", "rev", "_card_rev")).otherwise(F.lit(0)).cast(SUM8)
     )
-    depts = broadcast_if_small(owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
     lines = lines.join(depts, "sales_id", "left")
     raw = F.round(F.col("rev") - F.col("cost_share") + F.col("rebate_share") - F.col("cashback_share"), 4).cast(SUM4)
     special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
@@ -222,7 +222,7 @@ def price_lines(src: Sources, lines: DataFrame, key: list[str]) -> DataFrame:
         .when(F.col("category") == "CRYPTO", F.col("crypto_activation_time"))
     )
     lines = lines.join(act, "customer_id", "left").withColumn("age_days", F.datediff(F.col("line_month"), F.to_date(act_date)).cast("int"))
-    refs = broadcast_if_small(src.accounts.select(F.col("id").alias("customer_id"), F.col("referrer_id").alias("_referrer")))
+    refs = src.accounts.select(F.col("id").alias("customer_id"), F.col("referrer_id").alias("_referrer"))
     lines = lines.join(refs, "customer_id", "left")
     lines = lines.withColumn("invite", F.when(F.col("_referrer") == F.col("sales_id"), F.lit("direct")).otherwise(F.lit("non_direct")))
     rules = bounded(commission_rule_grid(src)).alias("r")
@@ -342,8 +342,8 @@ def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date:
         F.sum(_revenue_value()).cast(SUM4).alias("revenue")
     )
     lines = lines.withColumn("category", F.lit("API"))
-    lines = src.attribute(lines, key, midnight(F.col("line_month")), account_col="customer_id")
-    depts = broadcast_if_small(owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    lines = src.attribute(lines, midnight(F.col("line_month")), account_col="customer_id")
+    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
     lines = lines.join(depts, "sales_id", "left")
     lines = lines.withColumn("rev", F.greatest(F.col("revenue"), F.lit(0)).cast(SUM4)).withColumn("profit", F.col("rev"))
     priced = price_lines(src, lines, key)
@@ -373,8 +373,8 @@ def crypto_acceptance_cost(src: Sources, rate: float = 0.0009) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("fee") > 0, usd)), F.lit(0)).alias("fee_bearing_volume"),
         F.coalesce(F.sum(F.when(F.col("fee") <= 0, usd)), F.lit(0)).alias("fee_free_volume"),
     )
-    per = src.attribute(per, ["month", "customer_id"], midnight(F.col("month")), account_col="customer_id")
-    depts = broadcast_if_small(owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    per = src.attribute(per, midnight(F.col("month")), account_col="customer_id")
+    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
     per = per.join(depts, "sales_id", "left")
     special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
     base = F.col("fee_bearing_volume") + F.when(special, F.col("fee_free_volume")).otherwise(F.lit(0))

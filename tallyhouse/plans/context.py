@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import midnight
-from ..operators.sizing import broadcast_if_small
-from ..operators.temporal import attribute_owners, owner_candidates, owner_timeline
+from ..session import ensure_checkpoint_dir
+from ..operators.temporal import attribute_owners, candidate_lists, owner_candidates, owner_timeline
 from ..sources.tables import Tables, current_rows, live
 
 GRAIN = ["report_date", "account_id", "sales_id", "am_id"]
@@ -32,28 +33,31 @@ class Sources(Tables):
         root: str,
         as_of_update: str | None = None,
         cut_tables: Iterable[str] | None = None,
+        checkpoint_layers: bool = True,
     ):
         super().__init__(spark, root, as_of_update)
         self.cut_tables = None if cut_tables is None else set(cut_tables)
         self._uncut = Tables(spark, root) if as_of_update is not None else None
         self._memo: dict = {}
+        self.checkpoint_layers = checkpoint_layers
 
     def memo(self, key, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a shared layer once per run and keep it (memory, spilling to disk).
+        """Build a shared layer once per run and write it to the checkpoint folder.
 
-        Lost cached blocks are recomputed from lineage, so a lost executor
-        costs time, not results.
+        The checkpoint cuts the layer's lineage, so later plans stay short,
+        and its files sit in the shared folder the cluster names in
+        ``spark.checkpoint.dir``, so a lost executor costs no recomputation.
         """
         if key not in self._memo:
-            self._memo[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            df = build()
+            if self.checkpoint_layers:
+                ensure_checkpoint_dir(self.spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+                df = df.checkpoint(eager=True)
+            else:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._memo[key] = df
         return self._memo[key]
 
-    def release(self) -> None:
-        """Drop every layer this run kept."""
-        for df in self._memo.values():
-            df.unpersist()
-        self._memo.clear()
-
     def raw(self, name: str) -> DataFrame:
         if self._uncut is not None and self.cut_tables is not None and name not in self.cut_tables:
             return self._uncut.raw(name)
@@ -77,24 +81,23 @@ class Sources(Tables):
         return self.raw("accounts")
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        """Own and top-level owner intervals per customer, broadcast when proven small."""
-        return broadcast_if_small(owner_candidates(self.timeline, self.accounts))
+    def candidate_lists(self) -> DataFrame:
+        """Own and top-level owner intervals per customer, in preference order."""
+        return candidate_lists(owner_candidates(self.timeline, self.accounts))
 
     def attribute(
         self,
         facts: DataFrame,
-        key: Sequence[str],
         at: str | Column,
         account_col: str = "account_id",
         with_level: bool = False,
         owners: Sequence[str] = ("sales_id", "am_id"),
     ) -> DataFrame:
-        return attribute_owners(facts, self.timeline, self.accounts, key, at, account_col, owners, with_level, self.candidates)
+        return attribute_owners(facts, self.timeline, self.accounts, at, account_col, owners, with_level, self.candidate_lists)
 
-    def attribute_at_midnight(self, facts: DataFrame, key: Sequence[str] = ("report_date", "account_id")) -> DataFrame:
+    def attribute_at_midnight(self, facts: DataFrame) -> DataFrame:
         """Owners as of the first instant of each fact's report date."""
-        return self.attribute(facts, key, midnight(F.col("report_date")))
+        return self.attribute(facts, midnight(F.col("report_date")))
 
 
 def shared_layer(fn):

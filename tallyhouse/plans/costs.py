@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, half_up
-from ..operators.sizing import bounded, broadcast_if_small
+from ..operators.sizing import bounded
 from ..sources import ledger as L
 from . import issuer as I
 from . import network as N
@@ -127,7 +127,7 @@ def interchange_metrics(src: Sources) -> DataFrame:
         ),
     ]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    classes = broadcast_if_small(src.accounts.select(F.col("id").alias("_acct"), "account_type"))
+    classes = src.accounts.select(F.col("id").alias("_acct"), "account_type")
     u = u.join(classes, F.col("account_id") == F.col("_acct"), "left")
     u = u.withColumn("customer_class", F.when(F.col("account_type").isin("API", "MERCHANT"), F.col("account_type")).otherwise(F.lit("OTHER")))
     r = u.rollup("report_date", "customer_class", "channel").agg(F.sum("income").alias("income"), F.grouping_id().alias("_g"))
@@ -179,7 +179,7 @@ def issuer_fee_statement(src: Sources, period: tuple[str, str] = STATEMENT_PERIO
     aggs = []
     for x in I.ALL_FEES:
         aggs.append(F.sum(f"{x}_base").cast(SUM4).alias(f"{x}_b"))
-        aggs.append(F.sum(F.col(f"{x}_base").cast("decimal(24,4)") * F.col(f"{x}_rate").cast("decimal(12,8)")).alias(f"{x}_a"))
+        aggs.append(F.sum(F.col(f"{x}_base").cast("decimal(22,4)") * F.col(f"{x}_rate").cast("decimal(16,8)")).alias(f"{x}_a"))
     sums = daily.agg(*aggs).withColumn("_k", F.lit(1)).join(fixed.withColumn("_k", F.lit(1)), "_k")
     structs = [
         F.struct(F.lit(i + 1).alias("line_no"), F.lit(x).alias("line"), F.lit(x in I.REBATES).alias("is_rebate"),
@@ -216,7 +216,7 @@ def channel_rate_calibration(src: Sources) -> DataFrame:
         F.col("actual").cast("decimal(20,4)").alias("actual"),
         "computed",
         "rate",
-        half_up(F.col("computed").cast("decimal(24,4)") * F.col("rate").cast("decimal(12,8)")).alias("repriced"),
+        half_up(F.col("computed").cast("decimal(22,4)") * F.col("rate").cast("decimal(16,8)")).alias("repriced"),
         (F.col("actual") - F.col("computed")).cast(SUM4).alias("gap"),
     )
 

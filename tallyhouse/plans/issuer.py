@@ -53,7 +53,7 @@ def issuer_txn_detail(src: Sources) -> DataFrame:
         F.col("status").isin("Closed", "Pending").alias("is_booked"),
         special.alias("has_special_code"),
     )
-    return src.attribute(t, ["txn_id"], "transaction_time")
+    return src.attribute(t, "transaction_time")
 
 
 def _fees(d: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def issuer_fixed_fee(src: Sources, daily: DataFrame | None = None) -> DataFrame:
 
 
 def _product(base: str, rate: str):
-    return F.col(base).cast("decimal(24,4)") * F.col(rate).cast("decimal(12,8)")
+    return F.col(base).cast("decimal(22,4)") * F.col(rate).cast("decimal(16,8)")
 
 
 @shared_layer

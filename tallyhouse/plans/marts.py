@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, SUM4, count_if, json_decimal, sum4, sum_if, to_day
-from ..operators.sizing import broadcast_if_small
 from ..operators.temporal import inherited_matches, owner_ids
 from .context import Sources
 
@@ -31,7 +30,7 @@ POSTAGE_REMARK = "Physical card postage fee"
 def card_rows(src: Sources, txns: DataFrame | None = None) -> DataFrame:
     """Current live card transactions with the BIN of their card (null when the card is unknown)."""
     t = src.live("card_transactions") if txns is None else txns
-    cards = broadcast_if_small(src.raw("cards").select(F.col("id").alias("_card_id"), "first_six"))
+    cards = src.raw("cards").select(F.col("id").alias("_card_id"), "first_six")
     t = t.join(cards, F.col("card_id") == F.col("_card_id"), "left").drop("_card_id")
     return t.withColumn("create_date", to_day("create_time"))
 
@@ -77,7 +76,7 @@ def card_wallet_daily(src: Sources) -> DataFrame:
 def card_group_daily(src: Sources) -> DataFrame:
     """Card spend per card group (scheme and form of the card), day, status and business type."""
     t = src.live("card_transactions")
-    cards = broadcast_if_small(src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_scheme"), F.col("form").alias("card_form")))
+    cards = src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_scheme"), F.col("form").alias("card_form"))
     rows = t.join(cards, F.col("card_id") == F.col("_card_id")).withColumn("create_date", to_day("create_time"))
     return rows.groupBy("account_id", "create_date", "status", "card_scheme", "card_form", "business_type").agg(
         sum4("usd_amount").alias("amount"), F.count(F.lit(1)).alias("txn_count"), sum4("fee").alias("fee")
@@ -86,7 +85,7 @@ def card_group_daily(src: Sources) -> DataFrame:
 
 def card_opening_daily(src: Sources) -> DataFrame:
     t = src.live("card_transactions").filter(F.col("business_type") == "CardOpeningFee")
-    cards = broadcast_if_small(
+    cards = (
         src.raw("cards").select(F.col("id").alias("_card_id"), F.col("provider").alias("card_provider"), "first_six")
     )
     rows = t.join(cards, F.col("card_id") == F.col("_card_id")).withColumn("create_date", to_day("create_time"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import SUM4, days_in_month, half_up, json_str, month_start, to_day
 from ..functions.pricing import graduated
 from ..operators.allocation import allocate_by_day
-from ..operators.sizing import bounded, broadcast_if_small
+from ..operators.sizing import bounded
 from ..sources import ledger as L
 from ..sources.extracts import collapse_extracts, parse_auth_time
 from .context import GRAIN, Sources, shared_layer
@@ -101,10 +101,10 @@ def settlement_match(src: Sources) -> DataFrame:
 def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -> DataFrame:
     t = network_transactions(src).filter(F.col("business_type").isin("Consumption", "Credit"))
     t = t.filter(~F.coalesce(F.col("merchant_name").startswith(EXCLUDED_MERCHANT_PREFIX), F.lit(False)))
-    cards = broadcast_if_small(src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_org")))
+    cards = src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_org"))
     t = t.join(cards, F.col("card_id") == F.col("_card_id")).filter(F.col("card_org").isin("MASTER", "VISA"))
     t = t.withColumn("txn_time", F.coalesce("transaction_time", "original_completion_time"))
-    t = src.attribute(t, ["id"], "txn_time")
+    t = src.attribute(t, "txn_time")
     s = live_settlements(src).filter(~F.coalesce(F.col("raw_data").contains("\\u0000"), F.lit(False)))
     if excluded_settlements:
         s = s.filter(~F.col("id").isin(list(excluded_settlements)))
@@ -227,7 +227,7 @@ def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFra
 @shared_layer
 def network_auth_detail(src: Sources) -> DataFrame:
     a = collapse_extracts(src.raw("authorizations")).withColumn("auth_time", parse_auth_time()).filter(F.col("auth_time").isNotNull())
-    cards = broadcast_if_small(
+    cards = (
         src.raw("cards").select(F.col("token").alias("card_proxy"), F.col("id").alias("card_id"), "account_id", F.col("type").alias("card_org"))
     )
     a = a.join(cards, "card_proxy")
@@ -243,7 +243,7 @@ def network_auth_detail(src: Sources) -> DataFrame:
         F.coalesce(F.col("request_description").isin(ADVICE_TYPES), F.lit(False)).alias("is_excluded"),
         "txn_amount",
     )
-    return src.attribute(a, ["auth_txn_guid"], "auth_time")
+    return src.attribute(a, "auth_time")
 
 
 def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -> DataFrame:
@@ -267,13 +267,13 @@ def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -
 @shared_layer
 def current_owner_snapshot(src: Sources, as_of: str = OWNER_SNAPSHOT_AS_OF) -> DataFrame:
     acc = src.accounts.filter(F.col("delete_time").isNull()).select(F.col("id").alias("account_id"))
-    return src.attribute(acc, ["account_id"], F.lit(as_of).cast("timestamp_ntz"), with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
+    return src.attribute(acc, F.lit(as_of).cast("timestamp_ntz"), with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
 
 
 def active_cards_monthly(src: Sources, auth_detail: DataFrame | None = None, as_of: str = OWNER_SNAPSHOT_AS_OF) -> DataFrame:
     a = network_auth_detail(src) if auth_detail is None else auth_detail
     counts = a.groupBy("account_id", month_start("auth_time").alias("report_date")).agg(F.countDistinct("card_id").alias("active_card_count"))
-    owners = broadcast_if_small(current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id"))
+    owners = (current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id"))
     return counts.join(owners, "account_id", "left").select("report_date", "account_id", "sales_id", "am_id", "active_card_count")
 
 

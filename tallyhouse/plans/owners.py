@@ -21,7 +21,7 @@ def _facts(src: Sources) -> DataFrame:
 
 
 def txn_owner_attribution(src: Sources) -> DataFrame:
-    out = src.attribute(_facts(src), ["txn_id"], "t", with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
+    out = src.attribute(_facts(src), "t", with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
     return out.select("txn_id", "account_id", "sales_id", "am_id", "operation_manager_id", "match_level")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import SUM4, count_if, half_up, json_str, midnight, sum_if, to_day
 from ..functions.pricing import graduated, started_blocks
 from ..operators.allocation import allocate
-from ..operators.sizing import bounded, broadcast_if_small
+from ..operators.sizing import bounded
 from ..sources import ledger as L
 from .context import GRAIN, Sources, shared_layer
 
@@ -45,7 +45,7 @@ DAILY_AMOUNTS = ["clearing_amount", "refund_amount", "non_us_amount", "consumpti
 
 
 def card_by_token(src: Sources) -> DataFrame:
-    return broadcast_if_small(src.raw("cards").select(F.col("token").alias("_token"), F.col("id").alias("card_id"), F.col("account_id")))
+    return (src.raw("cards").select(F.col("token").alias("_token"), F.col("id").alias("card_id"), F.col("account_id")))
 
 
 @shared_layer
@@ -66,7 +66,7 @@ def processor_settlement_detail(src: Sources, settlements: DataFrame | None = No
         F.abs(F.col("billing_amount")).cast("decimal(20,4)").alias("amount"),
         F.col("create_time").alias("_created"),
     )
-    return src.attribute(s, ["settlement_id"], "_created").drop("_created")
+    return src.attribute(s, "_created").drop("_created")
 
 
 @shared_layer
@@ -83,12 +83,12 @@ def processor_txn_detail(src: Sources) -> DataFrame:
         F.coalesce(codes.isNotNull() & ~special, F.lit(False)).alias("is_billable"),
         F.coalesce(F.col("usd_amount"), F.lit(0).cast("decimal(20,4)")).alias("amount"),
     )
-    return src.attribute(t, ["txn_id"], "transaction_time")
+    return src.attribute(t, "transaction_time")
 
 
 def processor_message_counts(src: Sources) -> DataFrame:
     m = src.raw("processor_messages").join(card_by_token(src), F.col("primary_account_number") == F.col("_token"))
-    m = src.attribute(m, ["id"], "message_time").withColumn("report_date", to_day("message_time"))
+    m = src.attribute(m, "message_time").withColumn("report_date", to_day("message_time"))
     cents = F.expr("try_cast(transaction_amount AS bigint)")
     return m.groupBy(*GRAIN).agg(
         count_if(F.col("mti") != "0620").alias("signature_count"),
@@ -108,7 +108,7 @@ def card_inventory_monthly(src: Sources) -> DataFrame:
     counts = c.groupBy("report_date", "account_id", "month").agg(
         count_if(created_here).alias("new_card_count"), F.count(F.lit(1)).alias("live_card_count")
     )
-    out = src.attribute(counts, ["report_date", "account_id"], midnight(F.col("month")))
+    out = src.attribute(counts, midnight(F.col("month")))
     return out.select(*GRAIN, "new_card_count", "live_card_count")
 
 
@@ -222,7 +222,7 @@ def rebate_txn_detail(src: Sources, settlements: DataFrame | None = None) -> Dat
         F.coalesce(F.col("billing_amount").cast("decimal(20,4)"), F.lit(0).cast("decimal(20,4)")).alias("billing_amount"),
         F.col("create_time").alias("_created"),
     )
-    return src.attribute(s, ["settlement_id"], "_created").drop("_created")
+    return src.attribute(s, "_created").drop("_created")
 
 
 @shared_layer

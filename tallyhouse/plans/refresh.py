@@ -24,6 +24,8 @@ from .context import GRAIN, Sources
 
 CUT = "2026-06-15 00:00:00"
 WINDOW = ("2026-06-15", "2026-07-01")
+# Changes after the cut-off with no upper bound: every version the earlier state lacks.
+SINCE_CUT = ("2026-06-15", "9999-12-31")
 SCOPE_WINDOW = ("2026-06-01", "2026-07-01")
 AS_OF = "2026-07-01 00:00:00"
 REPORT_MONTHS = ("2025-07-01", "2026-06-01")
@@ -70,9 +72,9 @@ def card_mart_key_refresh(src: Sources, cut: str = CUT) -> DataFrame:
     return replace_scopes(target, fresh, keys, M.CARD_KEYS)
 
 
-def _issuer_scopes(src: Sources) -> tuple[DataFrame, DataFrame]:
-    days = changed_scopes(src, WINDOW)
-    months = ledger_scopes(src, WINDOW).filter(F.col("provider") == "ISSUER").select("month")
+def _issuer_scopes(src: Sources, window: tuple[str, str] = WINDOW) -> tuple[DataFrame, DataFrame]:
+    days = changed_scopes(src, window)
+    months = ledger_scopes(src, window).filter(F.col("provider") == "ISSUER").select("month")
     return days, months
 
 
@@ -81,8 +83,13 @@ def _month_key(df: DataFrame) -> DataFrame:
 
 
 def issuer_daily_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
+    """Refresh the issuer daily fact built before ``cut`` so that it equals a full recompute.
+
+    Scopes come from every change since the cut-off, including changes
+    stamped after the reporting window, which would otherwise leave stale rows.
+    """
     before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    days, months = _issuer_scopes(src)
+    days, months = _issuer_scopes(src, SINCE_CUT)
     target = _month_key(I.issuer_daily(before))
     fresh = _month_key(I.issuer_daily(src))
     # Day scopes replace daily rows; reopened ledger months replace whole months.
@@ -94,7 +101,7 @@ def issuer_daily_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
 def issuer_fixed_fee_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
     """Fixed-fee rows: one change moves every share of its month, so scopes widen to months."""
     before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    days, months = _issuer_scopes(src)
+    days, months = _issuer_scopes(src, SINCE_CUT)
     all_months = days.select(F.trunc("report_date", "month").alias("month")).unionByName(months).distinct()
     target = _month_key(I.issuer_fixed_fee(before))
     fresh = _month_key(I.issuer_fixed_fee(src))

@@ -29,7 +29,7 @@ def _month(df: DataFrame) -> DataFrame:
 
 def _finish(src: Sources, df: DataFrame, extra: list[str], num_type: str, den_type: str) -> DataFrame:
     df = df.filter(F.col("cost") != 0)
-    df = src.attribute_at_midnight(df, ["report_date", "account_id", *[c for c in extra if c in ("tag", "provider")]])
+    df = src.attribute_at_midnight(df)
     return df.select(
         *OUT,
         *extra,
