@@ -1,178 +1,267 @@
 """Vendor bill allocation: monthly bills from the ledger shared out to customers and days.
 
-Every job is one weight definition fed to a shared allocation: a weighted
-share with an equal-share fallback, or a member count spread evenly over the
-month's days. Owners are those of the customer at midnight of the report date.
+Each vendor is a weight definition; one allocation serves them all:
+
+- ``weighted``: a bill is shared by daily weights per (day, customer);
+  ``weighted_or_equal`` falls back to equal shares per (day, customer) when
+  the month's weights sum to zero.
+- ``spread``: a bill is shared by member counts per customer and month, and
+  each monthly share is spread evenly over the month's days.
+
+Weight rows of every vendor are unioned, totals per (month, provider, tag)
+are aggregated and joined back as a broadcast together with the bills, and
+owners are attached once, at midnight of each report date. Allocating all
+vendors therefore costs one pass, not one per vendor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, SUM8, json_str, to_day
-from ..operators.allocation import allocate, allocate_or_equal, allocate_spread
+from ..functions.columns import SUM4, SUM8, WORK, json_str, share, to_day
+from ..operators.allocation import month_days
 from ..sources import ledger as L
 from .context import Sources, shared_layer
 
 OUT = ["report_date", "account_id", "sales_id", "am_id"]
 ACQUIRING_INCOME_RATE = 0.0025
+STABLECOIN_PROVIDERS = {"USDT": "WIRE_B-usdt", "USDC": "WIRE_B-usdc"}
+WIRE_PROVIDERS = ["WIRE_A", "WIRE_B"]
+
 
+def _usd_value():
+    return F.col("origin_amount").cast("decimal(18,4)") * F.col("usd_rate").cast("decimal(18,8)")
 
-def _bills(src: Sources, provider: str, tags=("CHANNEL_COST",)) -> DataFrame:
-    return L.summed_bills(src.raw("monthly_ledger"), [provider], tags)
 
+def _daily(df: DataFrame, day: str, value, provider=None) -> DataFrame:
+    keys = [to_day(day).alias("report_date"), "account_id"] + (["provider"] if provider is None else [])
+    out = df.groupBy(*keys).agg(F.sum(value).cast(SUM8).alias("weight"))
+    return out if provider is None else out.withColumn("provider", F.lit(provider))
 
-def _month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("report_date", "month"))
+
+def card_bank_weights(src: Sources) -> DataFrame:
+    """Daily booked consumption less booked reversals and closed credits, all channels."""
+    t = src.live("card_transactions").filter(F.col("transaction_time").isNotNull())
+    booked = F.col("status").isin("Closed", "Pending")
+    amt = F.coalesce(F.col("usd_amount"), F.lit(0).cast("decimal(20,4)"))
+    signed = (
+        F.when((F.col("business_type") == "Consumption") & booked, amt)
+        .when((F.col("business_type") == "Reversal") & booked, -F.abs(amt))
+        .when((F.col("business_type") == "Credit") & (F.col("status") == "Closed"), -F.abs(amt))
+    )
+    t = t.withColumn("_w", signed).filter(F.col("_w").isNotNull())
+    return _daily(t, "transaction_time", F.col("_w"), "CARDBANK")
 
 
-def _finish(src: Sources, df: DataFrame, extra: list[str], num_type: str, den_type: str) -> DataFrame:
-    df = df.filter(F.col("cost") != 0)
-    df = src.attribute_at_midnight(df)
-    return df.select(
-        *OUT,
-        *extra,
-        F.col("numerator").cast(num_type).alias("numerator"),
-        F.col("denominator").cast(den_type).alias("denominator"),
-        F.col("bill").cast(SUM4).alias("bill"),
-        "cost",
+def payout_weights(src: Sources) -> DataFrame:
+    """Daily closed sub-account-to-payee payouts through the payout vendor."""
+    t = src.live("transfers").filter(
+        (F.col("business_type_detail") == "PAYOUT")
+        & (F.col("transfer_type") == "SUB_ACCOUNT_TO_PAYEE")
+        & (F.col("provider") == "PAYOUTCO")
+        & (F.col("status") == "Closed")
     )
+    return _daily(t, "create_time", F.coalesce(F.col("usd_amount"), F.lit(0)), "PAYOUTCO")
 
 
-def _weighted_with_fallback(src: Sources, weights: DataFrame, provider: str, num_type=SUM4) -> DataFrame:
-    bills = _bills(src, provider).select("month", "bill")
-    out = allocate_or_equal(_month(weights), bills, ["month"])
-    return _finish(src, out, [], num_type, num_type)
+def fx_settlement_weights(src: Sources) -> DataFrame:
+    """Daily USD value of closed CNY settlements, whatever bank carried them."""
+    t = src.live("transfers").filter(
+        (F.col("business_type_detail") == "SETTLEMENT") & (F.col("settlement_currency") == "CNY") & (F.col("status") == "Closed")
+    )
+    return _daily(t, "create_time", F.coalesce(F.col("usd_amount"), F.lit(0)), "FXBANK")
 
 
-def _spread(src: Sources, members: DataFrame, bills: DataFrame, by: list[str], extra: list[str]) -> DataFrame:
-    out = allocate_spread(members, bills, by)
-    return _finish(src, out, extra, "bigint", "bigint")
+def exchange_weights(src: Sources) -> DataFrame:
+    """Daily USD value of closed USDT sales."""
+    t = src.live("crypto_transfers").filter((F.col("action") == "SELL") & (F.col("currency") == "USDT") & (F.col("status") == "Closed"))
+    return _daily(t, "create_time", _usd_value(), "EXCHANGE")
 
 
-def card_hosting_cost(src: Sources) -> DataFrame:
-    bills = _bills(src, "HOSTCO", ("CHANNEL_COST", "CARD_CUSTOMIZATION_FEE"))
+def wires(src: Sources) -> DataFrame:
+    t = src.live("crypto_transfers").filter(F.col("action").isin("WIRE_OUT", "WIRE_IN") & (F.col("status") == "Closed"))
+    return t.withColumn("provider", json_str("extend_field", "$.platform")).filter(F.col("provider").isin(WIRE_PROVIDERS))
+
+
+def wire_variable_weights(src: Sources) -> DataFrame:
+    """Daily USD value of closed wires per wire vendor."""
+    return _daily(wires(src), "create_time", _usd_value())
+
+
+def stablecoin_weights(src: Sources) -> DataFrame:
+    """Daily USD value of closed sales, one pool per coin."""
+    t = src.live("crypto_transfers").filter((F.col("action") == "SELL") & (F.col("status") == "Closed") & F.col("currency").isin(list(STABLECOIN_PROVIDERS)))
+    provider = F.when(F.col("currency") == "USDT", F.lit(STABLECOIN_PROVIDERS["USDT"])).otherwise(F.lit(STABLECOIN_PROVIDERS["USDC"]))
+    return _daily(t.withColumn("provider", provider), "create_time", _usd_value())
+
+
+def acquiring_weights(src: Sources) -> DataFrame:
+    """Daily acquiring income of the first acquirer at 0.25%."""
+    from .issuer import revenue_amount
+
+    rev = src.raw("revenue").filter((F.col("category") == "ACQUIRING") & (F.col("provider") == "ACQ_A"))
+    return rev.groupBy(F.col("stat_date").alias("report_date"), "account_id").agg(
+        (F.sum(revenue_amount()) * F.lit(ACQUIRING_INCOME_RATE).cast("decimal(10,4)")).cast(SUM8).alias("weight")
+    ).withColumn("provider", F.lit("ACQ_A"))
+
+
+def card_hosting_members(src: Sources) -> DataFrame:
+    """Issuer cards per customer not closed before each bill month's first instant (creation is not tested)."""
+    bills = L.summed_bills(src.raw("monthly_ledger"), ["HOSTCO"], ["CHANNEL_COST", "CARD_CUSTOMIZATION_FEE"])
     bounds = bills.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     if bounds["lo"] is None:
-        return _spread(src, _empty_members(src, ["tag"]), bills, ["month", "tag"], ["provider", "tag"])
+        return src.spark.createDataFrame([], "month date, account_id bigint, provider string, numerator bigint")
     cards = src.raw("cards").filter((F.col("provider") == "ISSUER") & F.col("delete_time").isNull())
     last = F.least(F.coalesce(F.trunc(to_day("delete_card_time"), "month"), F.lit(bounds["hi"])), F.lit(bounds["hi"]))
     cards = cards.withColumn("_last", last).filter(F.col("_last") >= F.lit(bounds["lo"]))
     cards = cards.withColumn("month", F.explode(F.sequence(F.lit(bounds["lo"]), F.col("_last"), F.expr("INTERVAL 1 MONTH"))))
-    # A card counts in a month unless it was closed before the month's first instant.
     cards = cards.filter(F.col("delete_card_time").isNull() | (F.col("delete_card_time") >= F.col("month").cast("timestamp_ntz")))
-    counts = cards.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("numerator"))
-    members = counts.join(F.broadcast(bills.select("month", "tag").distinct()), "month")
-    return _spread(src, members, bills.select("month", "tag", "provider", "bill"), ["month", "tag"], ["provider", "tag"])
+    return cards.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("numerator")).withColumn("provider", F.lit("HOSTCO"))
 
 
-def _empty_members(src: Sources, extra: list[str]) -> DataFrame:
-    cols = "month date, account_id bigint, numerator bigint" + "".join(f", {c} string" for c in extra)
-    return src.spark.createDataFrame([], cols)
+def card_production_members(src: Sources) -> DataFrame:
+    """Physical cards made per customer and month, deleted or not."""
+    cards = src.raw("cards").filter(F.col("form") == "PHYSICAL").withColumn("month", F.trunc(to_day("create_time"), "month"))
+    return cards.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("numerator")).withColumn("provider", F.lit("PLASTIC"))
 
 
-def card_bank_cost(src: Sources) -> DataFrame:
-    t = src.live("card_transactions").filter(F.col("transaction_time").isNotNull())
-    booked = F.col("status").isin("Closed", "Pending")
-    amt = F.coalesce(F.col("usd_amount"), F.lit(0).cast("decimal(20,4)"))
-    signed = (
-        F.when((F.col("business_type") == "Consumption") & booked, amt)
-        .when((F.col("business_type") == "Reversal") & booked, -F.abs(amt))
-        .when((F.col("business_type") == "Credit") & (F.col("status") == "Closed"), -F.abs(amt))
+def custody_members(src: Sources) -> DataFrame:
+    """Customers with a closed wallet-to-chain transfer in the month, one each."""
+    t = src.live("crypto_transfers").filter((F.col("sender_type") == "WALLET") & (F.col("recipient_type") == "CHAIN") & (F.col("status") == "Closed"))
+    m = t.select(F.trunc(to_day("create_time"), "month").alias("month"), "account_id").distinct()
+    return m.withColumn("numerator", F.lit(1).cast("bigint")).withColumn("provider", F.lit("CUSTODY"))
+
+
+def wire_fixed_members(src: Sources) -> DataFrame:
+    """Customers that used a wire vendor in the month, one each."""
+    m = wires(src).select(F.trunc(to_day("create_time"), "month").alias("month"), "account_id", "provider").distinct()
+    return m.withColumn("numerator", F.lit(1).cast("bigint"))
+
+
+@dataclass(frozen=True)
+class VendorRule:
+    """One vendor's allocation: which bills, which weights, how they share."""
+
+    name: str
+    product_line: str
+    tags: tuple[str, ...]
+    mode: str  # "weighted", "weighted_or_equal" or "spread"
+    rows: Callable[[Sources], DataFrame]
+
+
+RULES = [
+    VendorRule("card_hosting_cost", "CARD", ("CHANNEL_COST", "CARD_CUSTOMIZATION_FEE"), "spread", card_hosting_members),
+    VendorRule("card_bank_cost", "CARD", ("CHANNEL_COST",), "weighted_or_equal", card_bank_weights),
+    VendorRule("card_production_cost", "CARD", ("CHANNEL_COST",), "spread", card_production_members),
+    VendorRule("payout_cost", "BANKING", ("CHANNEL_COST",), "weighted_or_equal", payout_weights),
+    VendorRule("fx_settlement_cost", "BANKING", ("CHANNEL_COST",), "weighted_or_equal", fx_settlement_weights),
+    VendorRule("exchange_cost", "CRYPTO", ("CHANNEL_COST",), "weighted_or_equal", exchange_weights),
+    VendorRule("custody_cost", "CRYPTO", ("CHANNEL_COST",), "spread", custody_members),
+    VendorRule("wire_cost", "CRYPTO", ("VARIABLE_FEE", "CHANNEL_COST"), "weighted", wire_variable_weights),
+    VendorRule("wire_cost", "CRYPTO", ("FIXED_FEE",), "spread", wire_fixed_members),
+    VendorRule("stablecoin_fx_cost", "CRYPTO", ("CHANNEL_COST",), "weighted", stablecoin_weights),
+]
+ACQUIRING_RULE = VendorRule("acquiring_cost", "ACQUIRING", ("CHANNEL_COST",), "weighted", acquiring_weights)
+VENDOR_PROVIDERS = ["HOSTCO", "CARDBANK", "PLASTIC", "PAYOUTCO", "FXBANK", "EXCHANGE", "CUSTODY", "WIRE_A", "WIRE_B", "WIRE_B-usdt", "WIRE_B-usdc"]
+
+
+def _tagged(rule: VendorRule, rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("tag", F.explode(F.array(*[F.lit(t) for t in rule.tags])))
+    return rows.withColumn("job", F.lit(rule.name)).withColumn("product_line", F.lit(rule.product_line))
+
+
+def allocate_vendors(src: Sources, rules: Sequence[VendorRule]) -> DataFrame:
+    """Allocate every rule's bills in one pass and attach owners at midnight of each day."""
+    providers = sorted(set(VENDOR_PROVIDERS) | {"ACQ_A"})
+    bills = F.broadcast(L.summed_bills(src.raw("monthly_ledger"), providers, L.COST_TAGS))
+    daily, spread = None, None
+    for rule in rules:
+        rows = _tagged(rule, rule.rows(src))
+        if rule.mode == "spread":
+            rows = rows.select("job", "product_line", "month", "account_id", "provider", "tag", F.col("numerator").cast("decimal(20,0)").alias("numerator"))
+            spread = rows if spread is None else spread.unionByName(rows)
+        else:
+            rows = rows.select(
+                "job", "product_line", F.trunc("report_date", "month").alias("month"), "report_date", "account_id", "provider", "tag",
+                "weight", F.lit(rule.mode == "weighted_or_equal").alias("equal_fallback"),
+            )
+            daily = rows if daily is None else daily.unionByName(rows)
+    parts = []
+    by = ["month", "provider", "tag"]
+    if daily is not None:
+        totals = daily.groupBy(*by).agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_members"))
+        tp = F.broadcast(totals.join(bills, by))
+        j = daily.join(tp, by).filter((F.col("bill") != 0) & ((F.col("_total") != 0) | F.col("equal_fallback")))
+        by_weight = F.col("_total") != 0
+        j = j.withColumn("numerator", F.when(by_weight, F.col("weight")).otherwise(F.lit(1)).cast(SUM8))
+        j = j.withColumn("denominator", F.when(by_weight, F.col("_total")).otherwise(F.col("_members")).cast(SUM8))
+        j = j.withColumn("cost", share(F.col("bill"), F.col("numerator"), F.col("denominator")))
+        parts.append(j.select("job", "product_line", "report_date", "account_id", "provider", "tag", "numerator", "denominator", "bill", "cost"))
+    if spread is not None:
+        totals = spread.groupBy(*by).agg(F.sum("numerator").alias("denominator"))
+        tp = F.broadcast(totals.join(bills, by).filter((F.col("denominator") != 0) & (F.col("bill") != 0)))
+        j = spread.join(tp, by)
+        ratio = F.try_divide(F.col("numerator"), F.col("denominator")).cast("decimal(30,20)")
+        j = j.withColumn("_monthly", F.col("bill").cast(WORK) * ratio)
+        j = j.join(F.broadcast(month_days(bills.select("month").distinct())), "month")
+        j = j.withColumn("cost", F.round(F.col("_monthly") / F.col("days_in_month"), 4).cast(SUM4))
+        parts.append(
+            j.select(
+                "job", "product_line", "report_date", "account_id", "provider", "tag",
+                F.col("numerator").cast(SUM8).alias("numerator"), F.col("denominator").cast(SUM8).alias("denominator"), "bill", "cost",
+            )
+        )
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    out = out.filter(F.col("cost") != 0).withColumn("bill", F.col("bill").cast(SUM4))
+    return src.attribute_at_midnight(out)
+
+
+def _job(src: Sources, name: str, extra: Sequence[str], num_type: str) -> DataFrame:
+    rules = [r for r in RULES + [ACQUIRING_RULE] if r.name == name]
+    out = allocate_vendors(src, rules)
+    return out.select(
+        *OUT, *extra, F.col("numerator").cast(num_type).alias("numerator"), F.col("denominator").cast(num_type).alias("denominator"), "bill", "cost"
     )
-    t = t.withColumn("_w", signed).filter(F.col("_w").isNotNull())
-    weights = t.groupBy(to_day("transaction_time").alias("report_date"), "account_id").agg(F.sum("_w").alias("weight"))
-    return _weighted_with_fallback(src, weights, "CARDBANK")
+
+
+def card_hosting_cost(src: Sources) -> DataFrame:
+    return _job(src, "card_hosting_cost", ["provider", "tag"], SUM4)
+
+
+def card_bank_cost(src: Sources) -> DataFrame:
+    return _job(src, "card_bank_cost", [], SUM4)
 
 
 def card_production_cost(src: Sources) -> DataFrame:
-    bills = _bills(src, "PLASTIC").select("month", "bill")
-    cards = src.raw("cards").filter(F.col("form") == "PHYSICAL").withColumn("month", F.trunc(to_day("create_time"), "month"))
-    members = cards.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("numerator"))
-    return _spread(src, members, bills, ["month"], [])
+    return _job(src, "card_production_cost", [], "bigint")
 
 
 def payout_cost(src: Sources) -> DataFrame:
-    t = src.live("transfers").filter(
-        (F.col("business_type_detail") == "PAYOUT")
-        & (F.col("transfer_type") == "SUB_ACCOUNT_TO_PAYEE")
-        & (F.col("provider") == "PAYOUTCO")
-        & (F.col("status") == "Closed")
-    )
-    weights = t.groupBy(to_day("create_time").alias("report_date"), "account_id").agg(
-        F.sum(F.coalesce(F.col("usd_amount"), F.lit(0))).alias("weight")
-    )
-    return _weighted_with_fallback(src, weights, "PAYOUTCO")
+    return _job(src, "payout_cost", [], SUM4)
 
 
 def fx_settlement_cost(src: Sources) -> DataFrame:
-    t = src.live("transfers").filter(
-        (F.col("business_type_detail") == "SETTLEMENT") & (F.col("settlement_currency") == "CNY") & (F.col("status") == "Closed")
-    )
-    weights = t.groupBy(to_day("create_time").alias("report_date"), "account_id").agg(
-        F.sum(F.coalesce(F.col("usd_amount"), F.lit(0))).alias("weight")
-    )
-    return _weighted_with_fallback(src, weights, "FXBANK")
-
-
-def _usd_value():
-    return F.col("origin_amount").cast("decimal(18,4)") * F.col("usd_rate").cast("decimal(18,8)")
+    return _job(src, "fx_settlement_cost", [], SUM4)
 
 
 def exchange_cost(src: Sources) -> DataFrame:
-    t = src.live("crypto_transfers").filter((F.col("action") == "SELL") & (F.col("currency") == "USDT") & (F.col("status") == "Closed"))
-    weights = t.groupBy(to_day("create_time").alias("report_date"), "account_id").agg(F.sum(_usd_value()).cast(SUM8).alias("weight"))
-    bills = _bills(src, "EXCHANGE").select("month", "bill")
-    out = allocate_or_equal(_month(weights), bills, ["month"])
-    return _finish(src, out, [], SUM8, SUM8)
+    return _job(src, "exchange_cost", [], SUM8)
 
 
 def custody_cost(src: Sources) -> DataFrame:
-    bills = _bills(src, "CUSTODY").select("month", "bill")
-    t = src.live("crypto_transfers").filter(
-        (F.col("sender_type") == "WALLET") & (F.col("recipient_type") == "CHAIN") & (F.col("status") == "Closed")
-    )
-    members = t.select(F.trunc(to_day("create_time"), "month").alias("month"), "account_id").distinct().withColumn("numerator", F.lit(1).cast("bigint"))
-    return _spread(src, members, bills, ["month"], [])
-
-
-def wires(src: Sources) -> DataFrame:
-    t = src.live("crypto_transfers").filter(F.col("action").isin("WIRE_OUT", "WIRE_IN") & (F.col("status") == "Closed"))
-    t = t.withColumn("provider", json_str("extend_field", "$.platform")).filter(F.col("provider").isin("WIRE_A", "WIRE_B"))
-    return t.withColumn("report_date", to_day("create_time"))
+    return _job(src, "custody_cost", [], "bigint")
 
 
 def wire_cost(src: Sources) -> DataFrame:
-    w = wires(src)
-    ledger = src.raw("monthly_ledger")
-    variable_bills = L.summed_bills(ledger, ["WIRE_A", "WIRE_B"], ["VARIABLE_FEE", "CHANNEL_COST"])
-    fixed_bills = L.summed_bills(ledger, ["WIRE_A", "WIRE_B"], ["FIXED_FEE"])
-    weights = w.groupBy("report_date", "account_id", "provider").agg(F.sum(_usd_value()).cast(SUM8).alias("weight"))
-    weights = _month(weights)
-    var = allocate(weights.join(F.broadcast(variable_bills.select("month", "provider", "tag").distinct()), ["month", "provider"]), variable_bills, ["month", "provider", "tag"])
-    var = var.select("report_date", "account_id", "provider", "tag", F.col("weight").alias("numerator"), F.col("weight_total").alias("denominator"), "bill", "cost")
-    members = w.select(F.trunc("report_date", "month").alias("month"), "account_id", "provider").distinct().withColumn("numerator", F.lit(1).cast("bigint"))
-    members = members.join(F.broadcast(fixed_bills.select("month", "provider", "tag").distinct()), ["month", "provider"])
-    fix = allocate_spread(members, fixed_bills, ["month", "provider", "tag"])
-    fix = fix.select("report_date", "account_id", "provider", "tag", "numerator", "denominator", "bill", "cost")
-    both = var.select(*[F.col(c).cast(SUM8) if c in ("numerator", "denominator") else F.col(c) for c in var.columns]).unionByName(
-        fix.select(*[F.col(c).cast(SUM8) if c in ("numerator", "denominator") else F.col(c) for c in fix.columns])
-    )
-    return _finish(src, both, ["provider", "tag"], SUM8, SUM8)
+    return _job(src, "wire_cost", ["provider", "tag"], SUM8)
 
 
 def stablecoin_fx_cost(src: Sources) -> DataFrame:
-    coins = {"USDT": "WIRE_B-usdt", "USDC": "WIRE_B-usdc"}
-    t = src.live("crypto_transfers").filter((F.col("action") == "SELL") & (F.col("status") == "Closed") & F.col("currency").isin(list(coins)))
-    provider = F.when(F.col("currency") == "USDT", F.lit(coins["USDT"])).otherwise(F.lit(coins["USDC"]))
-    weights = t.withColumn("provider", provider).groupBy(to_day("create_time").alias("report_date"), "account_id", "provider").agg(
-        F.sum(_usd_value()).cast(SUM8).alias("weight")
-    )
-    bills = L.summed_bills(src.raw("monthly_ledger"), list(coins.values()), ["CHANNEL_COST"]).select("month", "provider", "bill")
-    out = allocate(_month(weights), bills, ["month", "provider"])
-    out = out.select("report_date", "account_id", "provider", F.col("weight").alias("numerator"), F.col("weight_total").alias("denominator"), "bill", "cost")
-    return _finish(src, out, ["provider"], SUM8, SUM8)
+    return _job(src, "stablecoin_fx_cost", ["provider"], SUM8)
 
 
 def acquiring_cost(src: Sources) -> DataFrame:
@@ -181,54 +270,16 @@ def acquiring_cost(src: Sources) -> DataFrame:
     The second acquirer is billed on cost-type clearing amounts, which the
     source tables do not carry, so only the income-weighted bill is allocated.
     """
-    from .issuer import revenue_amount
-
-    rev = src.raw("revenue").filter((F.col("category") == "ACQUIRING") & (F.col("provider") == "ACQ_A"))
-    weights = rev.groupBy(F.col("stat_date").alias("report_date"), "account_id").agg(
-        (F.sum(revenue_amount()) * F.lit(ACQUIRING_INCOME_RATE).cast("decimal(10,4)")).cast(SUM8).alias("weight")
-    )
-    bills = _bills(src, "ACQ_A").select("month", "bill")
-    out = allocate(_month(weights), bills, ["month"])
-    out = out.select("report_date", "account_id", F.lit("ACQ_A").alias("provider"), F.col("weight").alias("numerator"), F.col("weight_total").alias("denominator"), "bill", "cost")
-    return _finish(src, out, ["provider"], SUM8, SUM8)
-
-
-# (job, product line, fixed provider or None when the job carries one, fixed tag or None)
-VENDOR_JOBS = [
-    (card_hosting_cost, "CARD", None, None),
-    (card_bank_cost, "CARD", "CARDBANK", "CHANNEL_COST"),
-    (card_production_cost, "CARD", "PLASTIC", "CHANNEL_COST"),
-    (payout_cost, "BANKING", "PAYOUTCO", "CHANNEL_COST"),
-    (fx_settlement_cost, "BANKING", "FXBANK", "CHANNEL_COST"),
-    (exchange_cost, "CRYPTO", "EXCHANGE", "CHANNEL_COST"),
-    (custody_cost, "CRYPTO", "CUSTODY", "CHANNEL_COST"),
-    (wire_cost, "CRYPTO", None, None),
-    (stablecoin_fx_cost, "CRYPTO", None, "CHANNEL_COST"),
-]
-VENDOR_PROVIDERS = ["HOSTCO", "CARDBANK", "PLASTIC", "PAYOUTCO", "FXBANK", "EXCHANGE", "CUSTODY", "WIRE_A", "WIRE_B", "WIRE_B-usdt", "WIRE_B-usdc"]
+    return _job(src, "acquiring_cost", ["provider"], SUM8)
 
 
 @shared_layer
 def vendor_cost(src: Sources) -> DataFrame:
-    out = None
-    for job, line, provider, tag in VENDOR_JOBS:
-        df = job(src)
-        if provider is not None:
-            df = df.withColumn("provider", F.lit(provider))
-        if tag is not None:
-            df = df.withColumn("tag", F.lit(tag))
-        df = df.select(
-            *OUT,
-            F.lit(line).alias("product_line"),
-            "provider",
-            "tag",
-            F.col("numerator").cast(SUM4).alias("numerator"),
-            F.col("denominator").cast(SUM4).alias("denominator"),
-            "bill",
-            "cost",
-        )
-        out = df if out is None else out.unionByName(df)
-    return out.filter(F.col("tag").isin(L.COST_TAGS) & (F.col("cost") != 0))
+    out = allocate_vendors(src, RULES)
+    return out.select(
+        *OUT, "product_line", "provider", "tag",
+        F.col("numerator").cast(SUM4).alias("numerator"), F.col("denominator").cast(SUM4).alias("denominator"), "bill", "cost",
+    )
 
 
 def vendor_bill_reconcile(src: Sources) -> DataFrame:
