@@ -41,7 +41,7 @@ class Sources(Tables):
         self._memo: dict = {}
         self.checkpoint_layers = checkpoint_layers
 
-    def memo(self, key, build: Callable[[], DataFrame]) -> DataFrame:
+    def memo(self, key, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
         """Build a shared layer once per run and write it to the checkpoint folder.
 
         The checkpoint cuts the layer's lineage, so later plans stay short,
@@ -50,10 +50,10 @@ class Sources(Tables):
         """
         if key not in self._memo:
             df = build()
-            if self.checkpoint_layers:
+            if keep and self.checkpoint_layers:
                 ensure_checkpoint_dir(self.spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                 df = df.checkpoint(eager=True)
-            else:
+            elif keep:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[key] = df
         return self._memo[key]
@@ -100,16 +100,24 @@ class Sources(Tables):
         return self.attribute(facts, midnight(F.col("report_date")))
 
 
-def shared_layer(fn):
-    """Memoize a layer builder ``fn(src, *hashable_args)`` on its ``Sources``."""
+def shared_layer(fn=None, *, keep: bool = True):
+    """Memoize a layer builder ``fn(src, *hashable_args)`` on its ``Sources``.
 
-    @functools.wraps(fn)
-    def wrapper(src: Sources, *args, **kwargs):
-        try:
-            key = (fn.__module__, fn.__qualname__, args, tuple(sorted(kwargs.items())))
-            hash(key)
-        except TypeError:
-            return fn(src, *args, **kwargs)
-        return src.memo(key, lambda: fn(src, *args, **kwargs))
+    ``keep=False`` only reuses the DataFrame within the run (Spark then reuses
+    identical exchanges inside one plan); ``keep=True`` also writes the layer
+    to the checkpoint folder, for deep layers that several jobs read.
+    """
+
+    def decorate(f):
+        @functools.wraps(f)
+        def wrapper(src: Sources, *args, **kwargs):
+            try:
+                key = (f.__module__, f.__qualname__, args, tuple(sorted(kwargs.items())))
+                hash(key)
+            except TypeError:
+                return f(src, *args, **kwargs)
+            return src.memo(key, lambda: f(src, *args, **kwargs), keep)
+
+        return wrapper
 
-    return wrapper
+    return decorate(fn) if fn is not None else decorate

@@ -32,7 +32,7 @@ def rate_tag(fee: str) -> str:
     return f"ISSUER_{fee.upper()}_RATE"
 
 
-@shared_layer
+@shared_layer(keep=False)
 def issuer_txn_detail(src: Sources) -> DataFrame:
     t = src.live("card_transactions").filter(
         (F.col("provider") == "ISSUER")
@@ -90,7 +90,7 @@ def issuer_txn_fees(src: Sources) -> DataFrame:
     return _fees(issuer_txn_detail(src)).select("txn_id", *FEE_COLS)
 
 
-@shared_layer
+@shared_layer(keep=False)
 def issuer_monthly_rates(src: Sources) -> DataFrame:
     months = L.month_range(src.spark, *RATE_MONTHS)
     return L.monthly_rates(src.raw("monthly_ledger"), months, [rate_tag(x) for x in ALL_FEES], "ISSUER")
@@ -124,7 +124,7 @@ def _product(base: str, rate: str):
     return F.col(base).cast("decimal(22,4)") * F.col(rate).cast("decimal(16,8)")
 
 
-@shared_layer
+@shared_layer(keep=False)
 def issuer_cost_daily(src: Sources) -> DataFrame:
     daily = issuer_daily(src)
     variable = None

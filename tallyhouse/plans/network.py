@@ -224,7 +224,7 @@ def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFra
     )
 
 
-@shared_layer
+@shared_layer(keep=False)
 def network_auth_detail(src: Sources) -> DataFrame:
     a = collapse_extracts(src.raw("authorizations")).withColumn("auth_time", parse_auth_time()).filter(F.col("auth_time").isNotNull())
     cards = (
@@ -264,7 +264,7 @@ def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -
     return distinct_flag_counts(a, GRAIN, "auth_txn_guid", flags)
 
 
-@shared_layer
+@shared_layer(keep=False)
 def current_owner_snapshot(src: Sources, as_of: str = OWNER_SNAPSHOT_AS_OF) -> DataFrame:
     acc = src.accounts.filter(F.col("delete_time").isNull()).select(F.col("id").alias("account_id"))
     return src.attribute(acc, F.lit(as_of).cast("timestamp_ntz"), with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
@@ -317,7 +317,7 @@ def network_fixed_fee(src: Sources, daily: DataFrame | None = None) -> DataFrame
     return out.select(*GRAIN, "bill_id", "day_pool", F.col("weight").cast(SUM4).alias("weight"), F.col("weight_total").cast(SUM4).alias("weight_total"), "fixed_fee")
 
 
-@shared_layer
+@shared_layer(keep=False)
 def network_cost_daily(src: Sources) -> DataFrame:
     daily = network_daily(src)
     fixed = network_fixed_fee(src, daily).select(*GRAIN, "fixed_fee")

@@ -48,7 +48,7 @@ def card_by_token(src: Sources) -> DataFrame:
     return (src.raw("cards").select(F.col("token").alias("_token"), F.col("id").alias("card_id"), F.col("account_id")))
 
 
-@shared_layer
+@shared_layer(keep=False)
 def processor_settlement_detail(src: Sources, settlements: DataFrame | None = None) -> DataFrame:
     s = src.live("settlements") if settlements is None else settlements
     s = s.filter((F.col("provider") == "PROCESSOR") & F.col("transaction_type").isin("authorization.clearing", "refund.clearing"))
@@ -69,7 +69,7 @@ def processor_settlement_detail(src: Sources, settlements: DataFrame | None = No
     return src.attribute(s, "_created").drop("_created")
 
 
-@shared_layer
+@shared_layer(keep=False)
 def processor_txn_detail(src: Sources) -> DataFrame:
     t = src.live("card_transactions").filter((F.col("provider") == "PROCESSOR") & F.col("transaction_time").isNotNull())
     codes = F.from_json(F.col("special_source_data"), "struct<code: array<int>>").getField("code")
@@ -194,7 +194,7 @@ def processor_fixed_fees(src: Sources, daily: DataFrame | None = None) -> DataFr
     return out
 
 
-@shared_layer
+@shared_layer(keep=False)
 def processor_cost_daily(src: Sources) -> DataFrame:
     daily = processor_daily(src)
     variable = None
@@ -207,7 +207,7 @@ def processor_cost_daily(src: Sources) -> DataFrame:
     return m.withColumn("cost", (F.col("variable_cost") + F.col("fixed_fee")).cast(SUM4))
 
 
-@shared_layer
+@shared_layer(keep=False)
 def rebate_txn_detail(src: Sources, settlements: DataFrame | None = None) -> DataFrame:
     s = src.live("settlements") if settlements is None else settlements
     s = s.filter(F.col("provider") == "REBATE")
@@ -225,7 +225,7 @@ def rebate_txn_detail(src: Sources, settlements: DataFrame | None = None) -> Dat
     return src.attribute(s, "_created").drop("_created")
 
 
-@shared_layer
+@shared_layer(keep=False)
 def rebate_daily(src: Sources) -> DataFrame:
     d = rebate_txn_detail(src)
     rate = F.when(F.coalesce(F.col("country") == "US", F.lit(False)), F.lit(REBATE_US_RATE)).otherwise(F.lit(REBATE_OTHER_RATE)).cast("decimal(10,4)")
@@ -235,7 +235,7 @@ def rebate_daily(src: Sources) -> DataFrame:
     )
 
 
-@shared_layer
+@shared_layer(keep=False)
 def rebate_fixed_fee(src: Sources) -> DataFrame:
     rows = rebate_daily(src).select(*GRAIN, F.col("rebate").alias("weight")).withColumn("month", F.trunc("report_date", "month"))
     bills = L.picked_bill(src.raw("monthly_ledger"), "REBATE", "CHANNEL_COST")

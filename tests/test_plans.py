@@ -17,8 +17,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 
 def test_version_reduction_is_computed_once_per_run(spark, sf001):
     src = Sources(spark, sf001)
-    assert src.live("card_transactions") is src.live("card_transactions")
-    assert src.live("card_transactions").storageLevel.useMemory
+    live = src.live("card_transactions")
+    assert live is src.live("card_transactions")
+    # The layer was written to the checkpoint folder: its plan no longer holds the ranking window.
+    plan = _plan(live)
+    assert "Window" not in plan and "ExistingRDD" in plan
 
 
 def test_no_python_udf_or_cartesian_product(spark, sf001):
