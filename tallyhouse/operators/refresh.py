@@ -37,6 +37,11 @@ def replace_scopes(target: DataFrame, fresh: DataFrame, scopes: DataFrame, cols:
     return kept.unionByName(added)
 
 
+def insert_missing(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target plus the fresh rows whose keys it does not hold yet; existing rows are kept as they are."""
+    return target.unionByName(null_safe_match(fresh, target.select(*keys), keys, "left_anti"))
+
+
 def replace_period(target: DataFrame, fresh: DataFrame, col: str, start: str, end: str) -> DataFrame:
     """Replace every target row with ``col`` in ``[start, end)`` by the fresh rows of that period."""
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")

@@ -99,6 +99,48 @@ def account_profile(src: Sources) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+THRESHOLD_ACTIVATION_SQL = """
+WITH dep AS (
+  SELECT COALESCE(a.root_id, t.account_id) AS customer_id, t.create_time, t.id, COALESCE(t.usd_amount, 0) AS v
+  FROM transfers t LEFT JOIN accounts a ON a.id = t.account_id
+  WHERE t.delete_time IS NULL AND t.business_type_detail IN ('DEPOSIT', 'INBOUND') AND t.status = 'Closed'
+), sal AS (
+  SELECT COALESCE(a.root_id, t.account_id) AS customer_id, t.create_time, t.id, t.origin_amount * t.usd_rate AS v
+  FROM crypto_transfers t LEFT JOIN accounts a ON a.id = t.account_id
+  WHERE t.delete_time IS NULL AND t.action = 'SELL' AND t.status = 'Closed' AND NOT t.hidden
+), dr AS (
+  SELECT *, SUM(v) OVER (PARTITION BY customer_id ORDER BY create_time, id ROWS UNBOUNDED PRECEDING) AS run FROM dep
+), sr AS (
+  SELECT *, SUM(v) OVER (PARTITION BY customer_id ORDER BY create_time, id ROWS UNBOUNDED PRECEDING) AS run FROM sal
+), d AS (
+  SELECT customer_id, SUM(v) AS deposit_total, MIN(create_time) FILTER (WHERE run > 5000) AS deposit_activation_time FROM dr GROUP BY ALL
+), s AS (
+  SELECT customer_id, SUM(v) AS crypto_sales_total, MIN(create_time) FILTER (WHERE run > 200000) AS crypto_activation_time FROM sr GROUP BY ALL
+)
+SELECT COALESCE(d.customer_id, s.customer_id) AS customer_id, deposit_total, deposit_activation_time, crypto_sales_total, crypto_activation_time
+FROM d FULL OUTER JOIN s ON d.customer_id = s.customer_id
+"""
+
+FIRST_USE_ACTIVATION_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+c AS (
+  SELECT COALESCE(a.root_id, t.account_id) AS customer_id, MIN(t.transaction_time) AS card_activation_time
+  FROM cur t LEFT JOIN accounts a ON a.id = t.account_id
+  WHERE t.delete_time IS NULL AND t.business_type = 'Consumption' AND t.status = 'Closed' GROUP BY ALL
+), tr AS (
+  SELECT COALESCE(a.root_id, t.account_id) AS customer_id, MIN(t.create_time) AS transfer_activation_time
+  FROM transfers t LEFT JOIN accounts a ON a.id = t.account_id WHERE t.delete_time IS NULL AND t.status = 'Closed' GROUP BY ALL
+), cr AS (
+  SELECT COALESCE(a.root_id, t.account_id) AS customer_id, MIN(t.create_time) AS crypto_activation_time
+  FROM crypto_transfers t LEFT JOIN accounts a ON a.id = t.account_id WHERE t.delete_time IS NULL AND t.status = 'Closed' GROUP BY ALL
+), ids AS (SELECT customer_id FROM c UNION SELECT customer_id FROM tr UNION SELECT customer_id FROM cr)
+SELECT ids.customer_id, c.card_activation_time, tr.transfer_activation_time, cr.crypto_activation_time
+FROM ids LEFT JOIN c USING (customer_id) LEFT JOIN tr USING (customer_id) LEFT JOIN cr USING (customer_id)
+WHERE COALESCE(c.card_activation_time, tr.transfer_activation_time, cr.crypto_activation_time) IS NOT NULL
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import functools
+import os
+import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
@@ -39,25 +42,36 @@ class Sources(Tables):
         self.cut_tables = None if cut_tables is None else set(cut_tables)
         self._uncut = Tables(spark, root) if as_of_update is not None else None
         self._memo: dict = {}
+        self._layers: str | None = None
         self.checkpoint_layers = checkpoint_layers
 
     def memo(self, key, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
-        """Build a shared layer once per run and write it to the checkpoint folder.
+        """Build a shared layer once per run and keep it as a written Parquet table.
 
-        The checkpoint cuts the layer's lineage, so later plans stay short,
-        and its files sit in the shared folder the cluster names in
-        ``spark.checkpoint.dir``, so a lost executor costs no recomputation.
+        The table lives in this run's folder under the shared folder the
+        cluster names in ``spark.checkpoint.dir``. Reading it back cuts the
+        layer's lineage, so later plans stay short, a lost executor costs no
+        recomputation, and readers of the layer still get column pruning and
+        filter pushdown.
         """
         if key not in self._memo:
             df = build()
             if keep and self.checkpoint_layers:
-                ensure_checkpoint_dir(self.spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-                df = df.checkpoint(eager=True)
+                path = os.path.join(self.layer_folder(), f"{len(self._memo):03d}-{_layer_name(key)}")
+                df.write.mode("errorifexists").parquet(path)
+                df = self.spark.read.parquet(path)
             elif keep:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[key] = df
         return self._memo[key]
 
+    def layer_folder(self) -> str:
+        """This run's folder for shared layers, under the session's checkpoint folder."""
+        if self._layers is None:
+            base = ensure_checkpoint_dir(self.spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+            self._layers = os.path.join(base, "layers", uuid.uuid4().hex)
+        return self._layers
+
     def raw(self, name: str) -> DataFrame:
         if self._uncut is not None and self.cut_tables is not None and name not in self.cut_tables:
             return self._uncut.raw(name)
@@ -100,6 +114,10 @@ class Sources(Tables):
         return self.attribute(facts, midnight(F.col("report_date")))
 
 
+def _layer_name(key) -> str:
+    return re.sub(r"[^A-Za-z0-9_]+", "_", "_".join(str(k) for k in (key if isinstance(key, tuple) else (key,))))[:80]
+
+
 def shared_layer(fn=None, *, keep: bool = True):
     """Memoize a layer builder ``fn(src, *hashable_args)`` on its ``Sources``.
 

@@ -268,6 +268,19 @@ GROUP BY ALL
 """
 
 
+TRANSFER_FX_DAILY_SQL = """
+SELECT account_id, CAST(create_time AS DATE) AS create_date, status,
+  COALESCE(SUM(usd_amount) FILTER (WHERE business_type_detail = 'INBOUND' AND provider IN ('BANK_A', 'BANK_B', 'BANK_C', 'BANK_D')), 0) AS inbound_volume,
+  COALESCE(SUM(conversion.rate_diff_income_from_usd_amount) FILTER (
+    WHERE business_type_detail = 'SETTLEMENT' AND settlement_currency = 'CNY' AND conversion.status = 'Closed'), 0) AS cny_spread,
+  COALESCE(SUM(usd_amount) FILTER (WHERE business_type_detail = 'FX_CONVERSION'), 0) AS fx_volume,
+  COALESCE(SUM(conversion.rate_diff_income_from_usd_amount) FILTER (
+    WHERE business_type_detail = 'FX_CONVERSION' AND conversion.status = 'Closed'), 0) AS fx_spread
+FROM transfers WHERE delete_time IS NULL
+GROUP BY ALL
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, days_in_month, half_up, json_str, month_start, to_day
 from ..functions.pricing import graduated
+from ..operators.aggregation import distinct_flag_counts, merge_metrics
 from ..operators.allocation import allocate_by_day
 from ..operators.sizing import bounded
 from ..sources import ledger as L
@@ -147,12 +148,6 @@ def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -
     )
 
 
-def distinct_flag_counts(rows: DataFrame, grain: Sequence[str], key: str, flags: dict[str, Column]) -> DataFrame:
-    """Per grain, the number of distinct ``key`` values with at least one row meeting each flag."""
-    per_key = rows.groupBy(*grain, key).agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()])
-    return per_key.groupBy(*grain).agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
-
-
 def _has_code(code: str) -> Column:
     return F.coalesce(F.exists(F.split(F.col("business_code_list"), ","), lambda x: F.trim(x) == code), F.lit(False))
 
@@ -288,13 +283,7 @@ def network_daily(src: Sources, excluded_settlements: Sequence[int] = ()) -> Dat
         network_decline_counts(src, auth_detail),
         active_cards_monthly(src, auth_detail),
     ]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    counts = AUTH_COUNTS + REFUND_COUNTS + DECLINE_COUNTS + ["active_card_count"]
-    aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
-    aggs += [F.coalesce(F.sum(c), F.lit(0)).cast(SUM4).alias(c) for c in VOLUMES]
-    daily = merged.groupBy(*GRAIN).agg(*aggs)
+    daily = merge_metrics(parts, GRAIN, AUTH_COUNTS + REFUND_COUNTS + DECLINE_COUNTS + ["active_card_count"], VOLUMES)
     net = F.col("m_dom_clearing_vol") + F.col("m_int_clearing_vol") + F.col("v_dom_clearing_vol") + F.col("v_int_clearing_vol")
     return daily.select(
         *GRAIN,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, count_if, half_up, json_str, midnight, sum_if, to_day
 from ..functions.pricing import graduated, started_blocks
+from ..operators.aggregation import merge_metrics
 from ..operators.allocation import allocate
 from ..operators.sizing import bounded
 from ..sources import ledger as L
@@ -126,14 +127,7 @@ def processor_daily(src: Sources) -> DataFrame:
         count_if(F.col("is_reversal") & (F.col("amount") != 0)).alias("reversal_count"),
         sum_if(F.col("is_consumption"), "amount").alias("consumption_volume"),
     )
-    parts = [s, t, card_inventory_monthly(src), processor_message_counts(src)]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    daily = merged.groupBy(*GRAIN).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in DAILY_COUNTS],
-        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM4).alias(c) for c in DAILY_AMOUNTS],
-    )
+    daily = merge_metrics([s, t, card_inventory_monthly(src), processor_message_counts(src)], GRAIN, DAILY_COUNTS, DAILY_AMOUNTS)
     return daily.select(
         *GRAIN,
         "clearing_count",

@@ -19,9 +19,11 @@ def test_version_reduction_is_computed_once_per_run(spark, sf001):
     src = Sources(spark, sf001)
     live = src.live("card_transactions")
     assert live is src.live("card_transactions")
-    # The layer was written to the checkpoint folder: its plan no longer holds the ranking window.
-    plan = _plan(live)
-    assert "Window" not in plan and "ExistingRDD" in plan
+    # The layer was written as a table in the checkpoint folder: reading it back
+    # needs no ranking window, and its scan still prunes columns.
+    plan = _plan(live.select("id", "provider"))
+    assert "Window" not in plan and "FileScan parquet" in plan
+    assert "remarks" not in plan.split("ReadSchema: ")[1].split("\n")[0]
 
 
 def test_no_python_udf_or_cartesian_product(spark, sf001):

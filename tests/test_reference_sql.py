@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import audits, marts, owners, refresh
+from tallyhouse.plans import accounts, audits, marts, owners, refresh
 from helpers import duck_rows, spark_rows
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     ("timeline_overlaps", audits.q_timeline_overlaps, audits.TIMELINE_OVERLAPS_SQL),
     ("settlement_missing_keys", audits.q_settlement_missing_keys, audits.SETTLEMENT_MISSING_KEYS_SQL),
     ("changed_scopes", refresh.q_changed_scopes, refresh.CHANGED_SCOPES_SQL),
+    ("transfer_fx_daily", marts.q_transfer_fx_daily, marts.TRANSFER_FX_DAILY_SQL),
+    ("threshold_activation", accounts.q_threshold_activation, accounts.THRESHOLD_ACTIVATION_SQL),
+    ("first_use_activation", accounts.q_first_use_activation, accounts.FIRST_USE_ACTIVATION_SQL),
 ]
 
 
