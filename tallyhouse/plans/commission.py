@@ -209,11 +209,13 @@ def line_profit(src: Sources) -> DataFrame:
     return lines.select(*LINE_KEY, "sales_id", "am_id", "department_id", "rev", "cost_share", "rebate_share", "cashback_share", "profit")
 
 
-def price_lines(src: Sources, lines: DataFrame, key: list[str]) -> DataFrame:
+def price_lines(src: Sources, lines: DataFrame) -> DataFrame:
     """Match each line to its best commission rule and apply the rule's rate.
 
     ``lines`` carries customer_id, category, metric_code, line_month,
-    sales_id, department_id, rev and profit; ``key`` identifies a line.
+    sales_id, department_id, rev and profit. The rules of each department,
+    a small list sorted by (priority, rule_id), are joined on the department
+    and the first rule whose conditions hold is taken; lines stay in place.
     """
     act = first_use_activation(src)
     act_date = (
@@ -225,30 +227,34 @@ def price_lines(src: Sources, lines: DataFrame, key: list[str]) -> DataFrame:
     refs = src.accounts.select(F.col("id").alias("customer_id"), F.col("referrer_id").alias("_referrer"))
     lines = lines.join(refs, "customer_id", "left")
     lines = lines.withColumn("invite", F.when(F.col("_referrer") == F.col("sales_id"), F.lit("direct")).otherwise(F.lit("non_direct")))
-    rules = bounded(commission_rule_grid(src)).alias("r")
-    ln = lines.alias("l")
-    at = midnight(F.col("l.line_month"))
-    cond = (
-        (F.col("l.department_id") == F.col("r.department_id"))
-        & (F.col("r.product").isNull() | (F.col("r.product") == F.col("l.category")))
-        & (F.col("r.item").isNull() | (F.col("r.item") == F.col("l.metric_code")))
-        & ((F.col("r.invite_type") == "all") | (F.col("r.invite_type") == F.col("l.invite")))
-        & (F.col("r.age_min").isNull() | (F.col("r.age_min") <= F.col("l.age_days")))
-        & (F.col("r.age_max").isNull() | (F.col("l.age_days") <= F.col("r.age_max")))
-        & (F.col("r.start_time") <= at)
-        & (at < F.col("r.end_time"))
-    )
-    j = ln.join(rules, cond, "left")
-    w = Window.partitionBy(*[F.col(f"l.{k}") for k in key]).orderBy(F.col("r.priority").asc_nulls_last(), F.col("r.rule_id").asc_nulls_last())
-    j = j.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    base = F.when(F.col("r.base_type") == "gp", F.col("l.profit")).when(F.col("r.base_type") == "actual_fee", F.col("l.rev"))
-    commission = F.round(F.col("r.rate").cast("decimal(10,6)") * base.cast("decimal(24,4)"), 4).cast(SUM4)
-    return j.select("l.*", F.col("r.rule_code").alias("rule_code"), F.col("r.rate").alias("rate"), commission.alias("commission"))
+    grid = commission_rule_grid(src)
+    fields = ["priority", "rule_id", "rule_code", "product", "item", "base_type", "age_min", "age_max", "rate", "invite_type", "start_time", "end_time"]
+    rules = bounded(grid.groupBy(F.col("department_id").alias("_rule_dept")).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_rules")))
+    lines = lines.join(rules, F.col("department_id") == F.col("_rule_dept"), "left")
+    at = midnight(F.col("line_month"))
+
+    def matches(r):
+        return (
+            (r["product"].isNull() | (r["product"] == F.col("category")))
+            & (r["item"].isNull() | (r["item"] == F.col("metric_code")))
+            & ((r["invite_type"] == "all") | (r["invite_type"] == F.col("invite")))
+            & (r["age_min"].isNull() | (r["age_min"] <= F.col("age_days")))
+            & (r["age_max"].isNull() | (F.col("age_days") <= r["age_max"]))
+            & (r["start_time"] <= at)
+            & (at < r["end_time"])
+        )
+
+    # Rules are sorted by (priority, rule_id), so the first match is the best rule.
+    lines = lines.withColumn("_rule", F.get(F.filter(F.col("_rules"), lambda r: F.coalesce(matches(r), F.lit(False))), 0))
+    base = F.when(F.col("_rule.base_type") == "gp", F.col("profit")).when(F.col("_rule.base_type") == "actual_fee", F.col("rev"))
+    commission = F.round(F.col("_rule.rate").cast("decimal(10,6)") * base.cast("decimal(24,4)"), 4).cast(SUM4)
+    kept = [c for c in lines.columns if c not in ("_rule_dept", "_rules", "_rule")]
+    return lines.select(*kept, F.col("_rule.rule_code").alias("rule_code"), F.col("_rule.rate").alias("rate"), commission.alias("commission"))
 
 
 @shared_layer
 def commission_estimate(src: Sources) -> DataFrame:
-    priced = price_lines(src, line_profit(src), LINE_KEY)
+    priced = price_lines(src, line_profit(src))
     return priced.select(
         *LINE_KEY, "sales_id", "am_id", "department_id", "age_days", "invite", "rule_code", "rate", "rev", "profit", "commission"
     )
@@ -346,7 +352,7 @@ def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date:
     depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
     lines = lines.join(depts, "sales_id", "left")
     lines = lines.withColumn("rev", F.greatest(F.col("revenue"), F.lit(0)).cast(SUM4)).withColumn("profit", F.col("rev"))
-    priced = price_lines(src, lines, key)
+    priced = price_lines(src, lines)
     return priced.select(
         F.lit(snapshot_date).cast("date").alias("snapshot_date"),
         "line_month",
