@@ -228,3 +228,23 @@ def test_fee_ladder_and_withdrawal_fees(spark):
     w = {r["id"]: r for r in B.withdrawal_fees(src).collect()}
     assert not w[2]["is_valid"] and w[2]["net"] is None and w[3]["is_valid"]
     assert abs(float(w[1]["net"]) * 1.005 - 100) < 1e-9
+
+
+def test_cross_border_billing_rounds_up_and_breaks_ties_to_cross_border(spark):
+    rows = [
+        _card_txn(id=1, country="FR", transaction_currency="EUR", usd_amount=money("100.01"), provider="NETWORK"),
+        _card_txn(id=2, country="US", transaction_currency="EUR", usd_amount=money(50), provider="NETWORK"),
+        _card_txn(id=3, country=None, transaction_currency=None, usd_amount=money(70), provider="NETWORK"),
+    ]
+    folder = write_tables(spark, {"card_transactions": rows})
+    r = B.cross_border_billing(Sources(spark, folder)).collect()[0]
+    # 1.0001 rounds up to 1.01 (a tie, billed cross-border); 0.50 FX; the unknown row bills nothing.
+    assert r["billed_fee"] == Decimal("1.51") and r["fx_count"] == 1 and r["cross_border_count"] == 2
+
+
+def test_insert_missing_keeps_existing_rows(spark):
+    from tallyhouse.operators.refresh import insert_missing
+
+    target = spark.createDataFrame([(1, "a"), (None, "n")], "k int, v string")
+    fresh = spark.createDataFrame([(1, "b"), (2, "c"), (None, "m")], "k int, v string")
+    assert sorted(insert_missing(target, fresh, ["k"]).collect(), key=str) == sorted([(1, "a"), (None, "n"), (2, "c")], key=str)
