@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, days_in_month, half_up, json_str, month_start, to_day
+from ..functions.columns import SUM4, half_up, json_str, month_start, to_day
 from ..functions.pricing import graduated
 from ..operators.aggregation import distinct_flag_counts, merge_metrics
 from ..operators.allocation import allocate_by_day

@@ -20,7 +20,7 @@ from ..plans.context import Sources
 from ..plans.processor import processor_settlement_detail
 from ..sources.schemas import schema
 from ..sources.tables import table_path
-from .changefeed import STATE_BUCKETS, bucket, read_stream, replace_keys, run_available, upsert_latest, work_folder
+from .changefeed import bucket, read_stream, replace_keys, run_available, upsert_latest, work_folder
 
 DEPOSIT_LIMIT = 5000
 MIRROR_OUT = ["id", "transaction_id", "card_transaction_id", "provider", "transaction_type", "billing_amount", "settlement_day", "version", "is_deleted", "dt"]
@@ -111,4 +111,4 @@ def deposit_activation_stream(spark: SparkSession, root: str, folder: str | None
     return spark.read.parquet(activation).select("customer_id", "deposit_total", "stream_activation_time")
 
 
-__all__ = ["settlement_mirror_stream", "owner_timeline_stream", "processor_settlement_stream", "deposit_activation_stream", "STATE_BUCKETS"]
+__all__ = ["settlement_mirror_stream", "owner_timeline_stream", "processor_settlement_stream", "deposit_activation_stream"]
