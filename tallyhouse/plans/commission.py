@@ -201,7 +201,7 @@ def line_profit(src: Sources) -> DataFrame:
     lines = lines.withColumn(
         "cashback_share", F.when(is_card & (F.col("_card_rev") != 0), _ratio_share("_cashback", "rev", "_card_rev")).otherwise(F.lit(0)).cast(SUM8)
     )
-    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    depts = owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id")
     lines = lines.join(depts, "sales_id", "left")
     raw = F.round(F.col("rev") - F.col("cost_share") + F.col("rebate_share") - F.col("cashback_share"), 4).cast(SUM4)
     special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
@@ -349,7 +349,7 @@ def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date:
     )
     lines = lines.withColumn("category", F.lit("API"))
     lines = src.attribute(lines, midnight(F.col("line_month")), account_col="customer_id")
-    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    depts = owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id")
     lines = lines.join(depts, "sales_id", "left")
     lines = lines.withColumn("rev", F.greatest(F.col("revenue"), F.lit(0)).cast(SUM4)).withColumn("profit", F.col("rev"))
     priced = price_lines(src, lines)
@@ -380,7 +380,7 @@ def crypto_acceptance_cost(src: Sources, rate: float = 0.0009) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("fee") <= 0, usd)), F.lit(0)).alias("fee_free_volume"),
     )
     per = src.attribute(per, midnight(F.col("month")), account_col="customer_id")
-    depts = (owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id"))
+    depts = owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id")
     per = per.join(depts, "sales_id", "left")
     special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
     base = F.col("fee_bearing_volume") + F.when(special, F.col("fee_free_volume")).otherwise(F.lit(0))

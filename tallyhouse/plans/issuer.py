@@ -173,6 +173,54 @@ def issuer_gross_profit_daily(src: Sources) -> DataFrame:
     return profit_columns(j)
 
 
+# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+MONTHLY_RATES_SQL = """
+WITH months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) g(m)),
+tags AS (SELECT unnest(['ISSUER_REIMBURSEMENT_RATE', 'ISSUER_SERVICE_RATE', 'ISSUER_AUTH_REGULAR_RATE', 'ISSUER_AUTH_VIP_RATE',
+  'ISSUER_VRM_RATE', 'ISSUER_HOME_REGULAR_RATE', 'ISSUER_HOME_VIP_RATE', 'ISSUER_DCSF_RATE', 'ISSUER_INTERCHANGE_REBATE_RATE',
+  'ISSUER_INCENTIVE_REBATE_RATE']) AS tag),
+l AS (SELECT *, CAST(date_trunc('month', statistics_time + INTERVAL 8 HOUR) AS DATE) AS month FROM monthly_ledger
+      WHERE delete_time IS NULL AND provider = 'ISSUER'),
+m AS (SELECT month, tag, amount, id FROM l WHERE year(statistics_time) <> 2099
+      QUALIFY row_number() OVER (PARTITION BY month, tag ORDER BY statistics_time DESC, update_time DESC, id DESC) = 1),
+d AS (SELECT tag, amount, id FROM l WHERE year(statistics_time) = 2099
+      QUALIFY row_number() OVER (PARTITION BY tag ORDER BY statistics_time DESC, update_time DESC, id DESC) = 1)
+SELECT months.month, tags.tag, COALESCE(m.amount, d.amount, 1) AS rate,
+       CASE WHEN m.id IS NOT NULL THEN 'month' WHEN d.id IS NOT NULL THEN 'default' ELSE 'none' END AS source,
+       COALESCE(m.id, d.id) AS ledger_id
+FROM months CROSS JOIN tags LEFT JOIN m ON m.month = months.month AND m.tag = tags.tag LEFT JOIN d ON d.tag = tags.tag
+"""
+
+ISSUER_TXN_FEES_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+d AS (
+  SELECT id AS txn_id, business_type = 'Consumption' AS cons, COALESCE(usd_amount, 0) AS a,
+         COALESCE(country IN ('HK', 'HKG'), false) AS home,
+         country IS NOT NULL AND country NOT IN ('HK', 'HKG') AS abroad,
+         status IN ('Closed', 'Pending') AS booked,
+         NOT COALESCE(CASE WHEN json_valid(special_source_data) AND json_type(special_source_data, '$.code') = 'OBJECT'
+                      THEN list_has_any(json_keys(special_source_data, '$.code'), ['1001', '1103', '1105']) END, false) AS plain
+  FROM cur
+  WHERE provider = 'ISSUER' AND delete_time IS NULL AND business_type IN ('Consumption', 'Reversal', 'Credit') AND transaction_time IS NOT NULL
+)
+SELECT txn_id,
+  CASE WHEN cons AND abroad AND booked THEN a * 0.0135 ELSE 0 END AS reimbursement_fee,
+  CASE WHEN abroad AND booked THEN a * CASE WHEN abs(a) < 5 THEN 0.00095 WHEN abs(a) < 10 THEN 0.00145 WHEN abs(a) < 50 THEN 0.0022
+       WHEN abs(a) < 250 THEN 0.0037 ELSE 0.00445 END ELSE 0 END AS service_fee,
+  CASE WHEN cons AND abroad AND booked THEN CASE WHEN a < 5 THEN 0.01 WHEN a < 10 THEN 0.055 WHEN a < 50 THEN 0.08 WHEN a < 250 THEN 0.12 ELSE 0.14 END
+       ELSE 0 END AS auth_regular_fee,
+  CASE WHEN cons AND abroad AND plain THEN CASE WHEN a < 5 THEN 0.04 WHEN a < 10 THEN 0.22 WHEN a < 50 THEN 0.255 WHEN a < 250 THEN 0.48 ELSE 0.56 END
+       ELSE 0 END AS auth_vip_fee,
+  CASE WHEN cons AND abroad AND plain THEN 0.09 ELSE 0 END AS vrm_fee,
+  CASE WHEN cons AND home AND booked THEN CASE WHEN a < 5 THEN 0.004 WHEN a < 50 THEN 0.018 ELSE 0.032 END ELSE 0 END AS home_regular_fee,
+  CASE WHEN cons AND home AND booked AND plain THEN CASE WHEN a < 5 THEN 0.006 WHEN a < 50 THEN 0.027 ELSE 0.048 END ELSE 0 END AS home_vip_fee,
+  CASE WHEN cons AND abroad AND plain THEN least(greatest(a * 0.0005, 0.025), 0.5) ELSE 0 END AS dcsf_fee,
+  CASE WHEN cons AND abroad AND booked THEN a * 0.02 ELSE 0 END AS interchange_rebate,
+  CASE WHEN cons AND abroad AND booked THEN a * 0.0118 ELSE 0 END AS incentive_rebate
+FROM d
+"""
+
+
 # Query entry points: (spark, folder) -> DataFrame
 
 

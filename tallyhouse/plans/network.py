@@ -268,7 +268,7 @@ def current_owner_snapshot(src: Sources, as_of: str = OWNER_SNAPSHOT_AS_OF) -> D
 def active_cards_monthly(src: Sources, auth_detail: DataFrame | None = None, as_of: str = OWNER_SNAPSHOT_AS_OF) -> DataFrame:
     a = network_auth_detail(src) if auth_detail is None else auth_detail
     counts = a.groupBy("account_id", month_start("auth_time").alias("report_date")).agg(F.countDistinct("card_id").alias("active_card_count"))
-    owners = (current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id"))
+    owners = current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id")
     return counts.join(owners, "account_id", "left").select("report_date", "account_id", "sales_id", "am_id", "active_card_count")
 
 
@@ -337,6 +337,25 @@ def join_grain(left: DataFrame, right: DataFrame, how: str = "left") -> DataFram
     return j.drop(*[f"_r_{c}" for c in GRAIN])
 
 
+# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+CURRENT_OWNER_SNAPSHOT_SQL = """
+WITH f AS (SELECT id AS account_id, root_id FROM accounts WHERE delete_time IS NULL),
+tl AS (SELECT id AS assignment_id, account_id, sales_id, am_id, operation_manager_id, create_time AS valid_from, delete_time AS valid_to FROM assignments WHERE account_id IS NOT NULL AND create_time IS NOT NULL),
+snap AS (SELECT TIMESTAMP '2026-07-01 00:00:00' AS t),
+cand AS (
+  SELECT f.account_id, 0 AS pr, tl.assignment_id, tl.valid_from, tl.sales_id, tl.am_id, tl.operation_manager_id
+  FROM f CROSS JOIN snap JOIN tl ON tl.account_id = f.account_id AND tl.valid_from <= snap.t AND (tl.valid_to IS NULL OR snap.t < tl.valid_to)
+  UNION ALL
+  SELECT f.account_id, 1 AS pr, tl.assignment_id, tl.valid_from, tl.sales_id, tl.am_id, tl.operation_manager_id
+  FROM f CROSS JOIN snap JOIN tl ON tl.account_id = f.root_id AND tl.valid_from <= snap.t AND (tl.valid_to IS NULL OR snap.t < tl.valid_to)
+),
+best AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY pr, valid_from DESC, assignment_id DESC) = 1)
+SELECT f.account_id, b.sales_id, b.am_id, b.operation_manager_id,
+       CASE b.pr WHEN 0 THEN 'direct' WHEN 1 THEN 'root' ELSE 'none' END AS match_level
+FROM f LEFT JOIN best b ON b.account_id = f.account_id
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

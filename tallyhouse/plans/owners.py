@@ -66,6 +66,40 @@ FROM assignments WHERE account_id IS NOT NULL AND create_time IS NOT NULL
 """
 
 
+TXN_OWNER_ATTRIBUTION_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+f AS (SELECT id AS txn_id, account_id, COALESCE(transaction_time, original_completion_time) AS t FROM cur WHERE delete_time IS NULL),
+tl AS (SELECT id AS assignment_id, account_id, sales_id, am_id, operation_manager_id, create_time AS valid_from, delete_time AS valid_to FROM assignments WHERE account_id IS NOT NULL AND create_time IS NOT NULL),
+cand AS (
+  SELECT f.txn_id, 0 AS pr, tl.assignment_id, tl.valid_from, tl.sales_id, tl.am_id, tl.operation_manager_id
+  FROM f JOIN tl ON tl.account_id = f.account_id AND tl.valid_from <= f.t AND (tl.valid_to IS NULL OR f.t < tl.valid_to)
+  UNION ALL
+  SELECT f.txn_id, 1 AS pr, tl.assignment_id, tl.valid_from, tl.sales_id, tl.am_id, tl.operation_manager_id
+  FROM f JOIN accounts a ON a.id = f.account_id JOIN tl ON tl.account_id = a.root_id AND tl.valid_from <= f.t AND (tl.valid_to IS NULL OR f.t < tl.valid_to)
+),
+best AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY pr, valid_from DESC, assignment_id DESC) = 1)
+SELECT f.txn_id, f.account_id, b.sales_id, b.am_id, b.operation_manager_id,
+       CASE b.pr WHEN 0 THEN 'direct' WHEN 1 THEN 'root' ELSE 'none' END AS match_level
+FROM f LEFT JOIN best b ON b.txn_id = f.txn_id
+"""
+
+INHERITED_OWNER_MATCHES_SQL = """
+WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+f AS (SELECT id AS txn_id, account_id, COALESCE(transaction_time, original_completion_time) AS t FROM cur WHERE delete_time IS NULL),
+tl AS (SELECT id AS assignment_id, account_id, sales_id, am_id, operation_manager_id, create_time AS valid_from, delete_time AS valid_to FROM assignments WHERE account_id IS NOT NULL AND create_time IS NOT NULL),
+m AS (
+  SELECT f.txn_id, tl.assignment_id, 'own' AS via, tl.sales_id, tl.am_id
+  FROM f JOIN tl ON tl.account_id = f.account_id AND tl.valid_from <= f.t AND (tl.valid_to IS NULL OR f.t <= tl.valid_to)
+  UNION ALL
+  SELECT f.txn_id, tl.assignment_id, 'parent' AS via, tl.sales_id, tl.am_id
+  FROM f JOIN accounts a ON a.id = f.account_id JOIN tl ON tl.account_id = a.root_id AND tl.valid_from <= f.t AND (tl.valid_to IS NULL OR f.t <= tl.valid_to)
+)
+SELECT * FROM m
+UNION ALL
+SELECT txn_id, NULL AS assignment_id, NULL AS via, NULL AS sales_id, NULL AS am_id FROM f WHERE txn_id NOT IN (SELECT txn_id FROM m)
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import accounts, audits, marts, owners, refresh
+from tallyhouse.plans import accounts, audits, issuer, marts, network, owners, refresh
 from helpers import duck_rows, spark_rows
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     ("transfer_fx_daily", marts.q_transfer_fx_daily, marts.TRANSFER_FX_DAILY_SQL),
     ("threshold_activation", accounts.q_threshold_activation, accounts.THRESHOLD_ACTIVATION_SQL),
     ("first_use_activation", accounts.q_first_use_activation, accounts.FIRST_USE_ACTIVATION_SQL),
+    ("txn_owner_attribution", owners.q_txn_owner_attribution, owners.TXN_OWNER_ATTRIBUTION_SQL),
+    ("inherited_owner_matches", owners.q_inherited_owner_matches, owners.INHERITED_OWNER_MATCHES_SQL),
+    ("current_owner_snapshot", network.q_current_owner_snapshot, network.CURRENT_OWNER_SNAPSHOT_SQL),
+    ("monthly_rates", issuer.q_monthly_rates, issuer.MONTHLY_RATES_SQL),
+    ("issuer_txn_fees", issuer.q_issuer_txn_fees, issuer.ISSUER_TXN_FEES_SQL),
 ]
 
 
