@@ -99,7 +99,7 @@ def account_profile(src: Sources) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 THRESHOLD_ACTIVATION_SQL = """
 WITH dep AS (
   SELECT COALESCE(a.root_id, t.account_id) AS customer_id, t.create_time, t.id, COALESCE(t.usd_amount, 0) AS v

@@ -219,7 +219,7 @@ def cost_jump_audit(src: Sources, since: str = RECENT_SINCE) -> DataFrame:
     ).withColumn("exclusion_effect", (F.col("net_all") - F.col("net_without_recent")).cast(SUM4))
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 TABLE_PROFILE_SQL = """
 SELECT COALESCE(provider, 'ALL') AS provider, COUNT(*) AS row_count, COUNT(DISTINCT id) AS distinct_ids,
        COUNT(*) FILTER (WHERE delete_time IS NOT NULL) AS deleted_count,

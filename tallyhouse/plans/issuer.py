@@ -173,7 +173,7 @@ def issuer_gross_profit_daily(src: Sources) -> DataFrame:
     return profit_columns(j)
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 MONTHLY_RATES_SQL = """
 WITH months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) g(m)),
 tags AS (SELECT unnest(['ISSUER_REIMBURSEMENT_RATE', 'ISSUER_SERVICE_RATE', 'ISSUER_AUTH_REGULAR_RATE', 'ISSUER_AUTH_VIP_RATE',

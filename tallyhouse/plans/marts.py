@@ -217,7 +217,7 @@ def owner_card_records(src: Sources) -> DataFrame:
     return fanned.select(F.col("id").alias("card_id"), "owner_id", "account_id", "provider", "create_time")
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 CARD_DAILY_SQL = """
 WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1)
 SELECT t.account_id, CAST(t.create_time AS DATE) AS create_date, t.status, t.provider, c.first_six, t.business_type,

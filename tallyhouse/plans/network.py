@@ -337,7 +337,7 @@ def join_grain(left: DataFrame, right: DataFrame, how: str = "left") -> DataFram
     return j.drop(*[f"_r_{c}" for c in GRAIN])
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 CURRENT_OWNER_SNAPSHOT_SQL = """
 WITH f AS (SELECT id AS account_id, root_id FROM accounts WHERE delete_time IS NULL),
 tl AS (SELECT id AS assignment_id, account_id, sales_id, am_id, operation_manager_id, create_time AS valid_from, delete_time AS valid_to FROM assignments WHERE account_id IS NOT NULL AND create_time IS NOT NULL),

@@ -50,7 +50,7 @@ def auth_extract_quarantine(src: Sources) -> DataFrame:
     return bad
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 ROOT_ROLLUP_SQL = """
 WITH cur AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1)
 SELECT COALESCE(a.root_id, t.account_id) AS customer_id, CAST(date_trunc('month', t.transaction_time) AS DATE) AS month,

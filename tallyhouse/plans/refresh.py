@@ -242,7 +242,7 @@ def ledger_revise_job(src: Sources, as_of: str = AS_OF) -> DataFrame:
     return out.select("id", "provider", "tag", "detail", "amount", F.col("delete_time").isNull().alias("is_live"), "delete_time")
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the tests compare against it.
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 CHANGED_SCOPES_SQL = """
 WITH touched AS (
   SELECT DISTINCT id FROM card_transactions

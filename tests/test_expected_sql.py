@@ -1,4 +1,4 @@
-"""Queries whose result plain SQL can state are compared with their reference SQL, run in DuckDB."""
+"""Queries whose result plain SQL can state are compared with their expected-result SQL, run in DuckDB."""
 
 import os
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder_name, name, query, sql):
+def test_matches_expected_sql(spark, data_dir, folder_name, name, query, sql):
     folder = os.path.join(data_dir, folder_name)
     df = query(spark, folder)
     got = spark_rows(df)
