@@ -126,6 +126,22 @@ def inherited_matches(facts: DataFrame, timeline: DataFrame, accounts: DataFrame
     )
 
 
+def covering_owners(facts: DataFrame, timeline: DataFrame, accounts: DataFrame, at: str | Column, account_col: str = "account_id") -> DataFrame:
+    """One row per (fact, distinct owner) over all own and parent intervals covering ``at``, end inclusive.
+
+    The owner set is built in place from the fact's candidate list, so a
+    person met twice, or in both roles, counts once without a shuffle; facts
+    without an owner are dropped.
+    """
+    lists = candidate_lists(owner_candidates(timeline, accounts))
+    at_col = F.col(at) if isinstance(at, str) else at
+    f = facts.withColumn("_at", at_col)
+    j = f.join(lists, F.col(account_col) == F.col("_cand_account"), "left")
+    hits = F.filter(F.col("_cands"), lambda c: _covers(c, F.col("_at"), True))
+    owners = F.array_distinct(F.array_compact(F.flatten(F.transform(hits, lambda c: F.array(c["sales_id"], c["am_id"])))))
+    return j.select(*facts.columns, F.explode(owners).alias("owner_id"))
+
+
 def owner_ids(*cols: str) -> Column:
     """Distinct non-null owner ids of a row as an array, for one-row-per-owner fan-out."""
     return F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in cols])))

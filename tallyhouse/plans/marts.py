@@ -8,13 +8,12 @@ and aggregate the same measures per owner.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, SUM4, count_if, json_decimal, sum4, sum_if, to_day
-from ..operators.temporal import inherited_matches, owner_ids
+from ..operators.temporal import covering_owners
 from .context import Sources
 
 CARD_KEYS = ["account_id", "create_date", "status", "provider", "first_six", "business_type"]
@@ -163,27 +162,21 @@ def crypto_daily(src: Sources) -> DataFrame:
     return t.groupBy(*CRYPTO_KEYS).agg(*crypto_measures())
 
 
-def fan_out_owners(src: Sources, facts: DataFrame, key: Sequence[str], at: str | Column) -> DataFrame:
-    """One row per (fact, distinct owner) over all own and parent intervals covering ``at``, end inclusive.
-
-    A person met twice, or in both roles, counts once; facts without an owner are dropped.
-    """
-    m = inherited_matches(facts, src.timeline, src.accounts, at)
-    m = m.withColumn("owner_id", F.explode(owner_ids("sales_id", "am_id")))
-    m = m.drop("assignment_id", "via", "sales_id", "am_id", "operation_manager_id")
-    return m.dropDuplicates([*key, "owner_id"])
+def fan_out_owners(src: Sources, facts: DataFrame, at: str | Column) -> DataFrame:
+    """One row per (fact, distinct owner) of own and parent intervals covering ``at``, end inclusive."""
+    return covering_owners(facts, src.timeline, src.accounts, at)
 
 
 def owner_card_daily(src: Sources) -> DataFrame:
     rows = card_rows(src)
     at = F.coalesce(F.col("transaction_time"), F.col("original_completion_time"))
-    fanned = fan_out_owners(src, rows, ["id"], at)
+    fanned = fan_out_owners(src, rows, at)
     return fanned.groupBy("owner_id", *CARD_KEYS).agg(*card_measures())
 
 
 def owner_transfer_profit(src: Sources) -> DataFrame:
     t = src.live("transfers").withColumn("create_date", to_day("create_time"))
-    fanned = fan_out_owners(src, t, ["id"], "create_time")
+    fanned = fan_out_owners(src, t, "create_time")
     amt = F.coalesce(F.col("usd_amount"), F.lit(0)).cast(MONEY)
     inbound = (F.col("business_type_detail") == "INBOUND") & F.col("provider").isin(PROFIT_BANKS)
     inbound_profit = F.greatest(F.coalesce(F.col("fee"), F.lit(0)).cast("decimal(24,8)") - amt * F.lit(0.0005).cast("decimal(10,6)"), F.lit(0))
@@ -198,7 +191,7 @@ def owner_transfer_profit(src: Sources) -> DataFrame:
 
 def owner_crypto_profit(src: Sources) -> DataFrame:
     t = src.live("crypto_transfers").withColumn("create_date", to_day("create_time"))
-    fanned = fan_out_owners(src, t, ["id"], "create_time")
+    fanned = fan_out_owners(src, t, "create_time")
     sale = F.greatest(F.col("fee").cast("decimal(24,8)") - F.col("origin_amount").cast("decimal(20,4)") * F.lit(0.0009).cast("decimal(10,6)"), F.lit(0))
     wire = F.greatest(F.col("fee").cast("decimal(24,8)") - F.lit(25), F.lit(0))
     m = crypto_measures()
@@ -213,7 +206,7 @@ def owner_crypto_profit(src: Sources) -> DataFrame:
 
 def owner_card_records(src: Sources) -> DataFrame:
     cards = src.raw("cards").filter(F.col("delete_time").isNull())
-    fanned = fan_out_owners(src, cards, ["id"], "create_time")
+    fanned = fan_out_owners(src, cards, "create_time")
     return fanned.select(F.col("id").alias("card_id"), "owner_id", "account_id", "provider", "create_time")
 
 
