@@ -4,7 +4,9 @@ monthly bill and the priced daily cost.
 
 Distinct counts use a two-step aggregation: first one row per (grain, id) with
 the maximum of each flag, then sums per grain. This avoids Spark's row
-expansion for many ``count(distinct ...)`` columns at once.
+expansion for many ``count(distinct ...)`` columns at once, and the daily
+fact feeds all five of its parts (authorizations, refunds, volumes, declines,
+active cards) through the same two aggregations.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, half_up, json_str, month_start, to_day
 from ..functions.pricing import graduated
-from ..operators.aggregation import distinct_flag_counts, merge_metrics
 from ..operators.allocation import allocate_by_day
 from ..operators.sizing import bounded
 from ..sources import ledger as L
@@ -152,9 +153,36 @@ def _has_code(code: str) -> Column:
     return F.coalesce(F.exists(F.split(F.col("business_code_list"), ","), lambda x: F.trim(x) == code), F.lit(False))
 
 
-def network_auth_counts(src: Sources, detail: DataFrame | None = None) -> DataFrame:
-    d = network_txn_detail(src) if detail is None else detail
-    d = d.filter(F.col("source_id").isNotNull() & F.col("txn_time").isNotNull()).withColumn("report_date", to_day("txn_time"))
+def _role_rows(d: DataFrame, role: str, key, flags: dict[str, Column], amounts: dict[str, Column] | None = None) -> DataFrame:
+    """Rows of one part of the daily fact: grain, part name, distinct-count key, flags and amounts."""
+    amounts = amounts or {}
+    return d.select(
+        *GRAIN,
+        F.lit(role).alias("_role"),
+        key.cast("string").alias("_key"),
+        *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()],
+        *[c.alias(n) for n, c in amounts.items()],
+    )
+
+
+def counted(rows: DataFrame, flags: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
+    """Per grain: distinct keys meeting each flag, and sums of the amounts (0 when absent).
+
+    One hash aggregation per (grain, part, key) takes the maximum of each flag
+    and sums the amounts; a second sums per grain. Parts of different kinds
+    unioned together therefore share the same two aggregations.
+    """
+    per_key = rows.groupBy(*GRAIN, "_role", "_key").agg(
+        *[F.max(F.col(n).cast("int")).alias(n) for n in flags], *[F.sum(a).alias(a) for a in amounts]
+    )
+    return per_key.groupBy(*GRAIN).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in flags],
+        *[F.coalesce(F.sum(a), F.lit(0)).cast(SUM4).alias(a) for a in amounts],
+    )
+
+
+def _auth_rows(detail: DataFrame) -> DataFrame:
+    d = detail.filter(F.col("source_id").isNotNull() & F.col("txn_time").isNotNull()).withColumn("report_date", to_day("txn_time"))
     cons = F.col("business_type") == "Consumption"
     dom = F.coalesce(F.col("country"), F.lit("")).isin(DOMESTIC)
     m, v = F.col("card_org") == "MASTER", F.col("card_org") == "VISA"
@@ -176,12 +204,11 @@ def network_auth_counts(src: Sources, detail: DataFrame | None = None) -> DataFr
         "av_v_dom_count": av & v & dom,
         "av_v_int_count": av & v & ~dom,
     }
-    return distinct_flag_counts(d, GRAIN, "source_id", flags)
+    return _role_rows(d, "auth", F.col("source_id"), flags)
 
 
-def network_refund_counts(src: Sources, detail: DataFrame | None = None) -> DataFrame:
-    d = network_txn_detail(src) if detail is None else detail
-    d = d.filter(F.col("source_id").isNotNull() & F.col("post_date").isNotNull()).withColumn("report_date", F.col("post_date"))
+def _refund_rows(detail: DataFrame) -> DataFrame:
+    d = detail.filter(F.col("source_id").isNotNull() & F.col("post_date").isNotNull()).withColumn("report_date", F.col("post_date"))
     refund = (F.col("business_type") == "Credit") & (F.col("transaction_type") == "refund.clearing") & (F.col("resp_code") == "APPROVE")
     us = F.coalesce(F.col("settle_country").isin(DOMESTIC), F.lit(False))
     flags = {
@@ -189,12 +216,11 @@ def network_refund_counts(src: Sources, detail: DataFrame | None = None) -> Data
         "v_int_refund_count": refund & (F.col("card_org") == "VISA") & ~us,
         "dom_refund_count": refund & us,
     }
-    return distinct_flag_counts(d, GRAIN, "source_id", flags)
+    return _role_rows(d, "refund", F.col("source_id"), flags)
 
 
-def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFrame:
-    d = network_txn_detail(src) if detail is None else detail
-    d = d.filter(F.col("original_completion_time").isNotNull()).withColumn("report_date", to_day("original_completion_time"))
+def _volume_rows(detail: DataFrame) -> DataFrame:
+    d = detail.filter(F.col("original_completion_time").isNotNull()).withColumn("report_date", to_day("original_completion_time"))
     ok = (
         F.col("business_type").isin("Consumption", "Credit")
         & F.col("transaction_type").isin("authorization.clearing", "refund.clearing")
@@ -203,20 +229,35 @@ def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFra
     )
     ok = F.coalesce(ok, F.lit(False))
     us = F.coalesce(F.col("settle_country").isin(DOMESTIC), F.lit(False))
-    amt = -F.col("billing_amount")
+    m, v = F.col("card_org") == "MASTER", F.col("card_org") == "VISA"
 
     def vol(cond):
-        return F.coalesce(F.sum(F.when(ok & cond, amt)), F.lit(0)).cast(SUM4)
+        return F.when(ok & cond, -F.col("billing_amount"))
+
+    amounts = {
+        "m_dom_clearing_vol": vol(m & us),
+        "m_int_clearing_vol": vol(m & ~us),
+        "v_dom_clearing_vol": vol(v & us),
+        "v_int_clearing_vol": vol(v & ~us),
+        "total_net_amount": vol(m | v),
+        "cashback_base": vol(m | v),
+    }
+    return _role_rows(d, "volume", F.lit(None), {}, amounts)
 
-    m, v = F.col("card_org") == "MASTER", F.col("card_org") == "VISA"
-    return d.groupBy(*GRAIN).agg(
-        vol(m & us).alias("m_dom_clearing_vol"),
-        vol(m & ~us).alias("m_int_clearing_vol"),
-        vol(v & us).alias("v_dom_clearing_vol"),
-        vol(v & ~us).alias("v_int_clearing_vol"),
-        vol(m | v).alias("total_net_amount"),
-        vol(m | v).alias("cashback_base"),
-    )
+
+def network_auth_counts(src: Sources, detail: DataFrame | None = None) -> DataFrame:
+    d = network_txn_detail(src) if detail is None else detail
+    return counted(_auth_rows(d), AUTH_COUNTS)
+
+
+def network_refund_counts(src: Sources, detail: DataFrame | None = None) -> DataFrame:
+    d = network_txn_detail(src) if detail is None else detail
+    return counted(_refund_rows(d), REFUND_COUNTS)
+
+
+def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFrame:
+    d = network_txn_detail(src) if detail is None else detail
+    return counted(_volume_rows(d), [], VOLUMES)
 
 
 @shared_layer(keep=False)
@@ -241,9 +282,8 @@ def network_auth_detail(src: Sources) -> DataFrame:
     return src.attribute(a, "auth_time")
 
 
-def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -> DataFrame:
-    a = network_auth_detail(src) if auth_detail is None else auth_detail
-    a = a.filter(F.col("is_decline") & ~F.col("is_excluded")).withColumn("report_date", to_day("auth_time"))
+def _decline_rows(auth_detail: DataFrame) -> DataFrame:
+    a = auth_detail.filter(F.col("is_decline") & ~F.col("is_excluded")).withColumn("report_date", to_day("auth_time"))
     ver = F.col("is_verification")
     m, v = F.col("card_org") == "MASTER", F.col("card_org") == "VISA"
     # A null is_dom is in neither region.
@@ -256,7 +296,12 @@ def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -
         "ac_v_int_decline_count": ver & v & intl,
         "ac_dom_decline_count": ver & dom,
     }
-    return distinct_flag_counts(a, GRAIN, "auth_txn_guid", flags)
+    return _role_rows(a, "decline", F.col("auth_txn_guid"), flags)
+
+
+def network_decline_counts(src: Sources, auth_detail: DataFrame | None = None) -> DataFrame:
+    a = network_auth_detail(src) if auth_detail is None else auth_detail
+    return counted(_decline_rows(a), DECLINE_COUNTS)
 
 
 @shared_layer(keep=False)
@@ -265,25 +310,28 @@ def current_owner_snapshot(src: Sources, as_of: str = OWNER_SNAPSHOT_AS_OF) -> D
     return src.attribute(acc, F.lit(as_of).cast("timestamp_ntz"), with_level=True, owners=("sales_id", "am_id", "operation_manager_id"))
 
 
+def _active_rows(src: Sources, auth_detail: DataFrame, as_of: str) -> DataFrame:
+    """One row per authorization, dated the first of its month, with the customer's current owners."""
+    owners = current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id")
+    a = auth_detail.drop("sales_id", "am_id").withColumn("report_date", month_start("auth_time")).join(owners, "account_id", "left")
+    return _role_rows(a, "active", F.col("card_id"), {"active_card_count": F.lit(True)})
+
+
 def active_cards_monthly(src: Sources, auth_detail: DataFrame | None = None, as_of: str = OWNER_SNAPSHOT_AS_OF) -> DataFrame:
     a = network_auth_detail(src) if auth_detail is None else auth_detail
-    counts = a.groupBy("account_id", month_start("auth_time").alias("report_date")).agg(F.countDistinct("card_id").alias("active_card_count"))
-    owners = current_owner_snapshot(src, as_of).select("account_id", "sales_id", "am_id")
-    return counts.join(owners, "account_id", "left").select("report_date", "account_id", "sales_id", "am_id", "active_card_count")
+    return counted(_active_rows(src, a, as_of), ["active_card_count"])
 
 
 @shared_layer
 def network_daily(src: Sources, excluded_settlements: Sequence[int] = ()) -> DataFrame:
     detail = network_txn_detail(src, excluded_settlements)
     auth_detail = network_auth_detail(src)
-    parts = [
-        network_auth_counts(src, detail),
-        network_refund_counts(src, detail),
-        network_net_volume(src, detail),
-        network_decline_counts(src, auth_detail),
-        active_cards_monthly(src, auth_detail),
-    ]
-    daily = merge_metrics(parts, GRAIN, AUTH_COUNTS + REFUND_COUNTS + DECLINE_COUNTS + ["active_card_count"], VOLUMES)
+    # All five parts share one two-step aggregation over their role-tagged rows.
+    parts = [_auth_rows(detail), _refund_rows(detail), _volume_rows(detail), _decline_rows(auth_detail), _active_rows(src, auth_detail, OWNER_SNAPSHOT_AS_OF)]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p, allowMissingColumns=True)
+    daily = counted(rows, AUTH_COUNTS + REFUND_COUNTS + DECLINE_COUNTS + ["active_card_count"], VOLUMES)
     net = F.col("m_dom_clearing_vol") + F.col("m_int_clearing_vol") + F.col("v_dom_clearing_vol") + F.col("v_int_clearing_vol")
     return daily.select(
         *GRAIN,
