@@ -248,3 +248,22 @@ def test_insert_missing_keeps_existing_rows(spark):
     target = spark.createDataFrame([(1, "a"), (None, "n")], "k int, v string")
     fresh = spark.createDataFrame([(1, "b"), (2, "c"), (None, "m")], "k int, v string")
     assert sorted(insert_missing(target, fresh, ["k"]).collect(), key=str) == sorted([(1, "a"), (None, "n"), (2, "c")], key=str)
+
+
+def test_owner_fan_out_counts_each_person_once(spark):
+    base = dict(create_time=ts("2026-03-01 00:00:00"), provider="NETWORK", card_id=None, original_amount=money(10))
+    folder = write_tables(spark, {
+        "card_transactions": [
+            _card_txn(id=1, account_id=11, transaction_time=ts("2026-03-10 00:00:00"), **base),
+            _card_txn(id=2, account_id=13, transaction_time=ts("2026-03-10 00:00:00"), **base),
+        ],
+        "cards": [],
+        "accounts": [mutable(id=10), mutable(id=11, root_id=10), mutable(id=13)],
+        "assignments": [
+            # person 7 is both salesperson and manager of 11, and also the root's salesperson
+            mutable(id=1, account_id=11, sales_id=7, am_id=7, create_time=ts("2026-01-01 00:00:00")),
+            mutable(id=2, account_id=10, sales_id=7, am_id=8, create_time=ts("2026-01-01 00:00:00")),
+        ],
+    })
+    rows = M.owner_card_daily(Sources(spark, folder)).collect()
+    assert sorted((r["owner_id"], r["account_id"], r["txn_count"]) for r in rows) == [(7, 11, 1), (8, 11, 1)]
