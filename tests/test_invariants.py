@@ -40,3 +40,27 @@ def test_vendor_bills_reconcile(spark, sf001):
     out = V.vendor_bill_reconcile(Sources(spark, sf001))
     assert out.filter(F.col("status") == "mismatch").count() == 0
     assert out.filter(F.col("status") == "ok").count() > 0
+
+
+def test_network_daily_has_each_grain_once(spark, sf001):
+    from tallyhouse.plans import network as N
+    from tallyhouse.plans.context import GRAIN
+
+    daily = N.network_daily(Sources(spark, sf001))
+    keys = daily.select([F.col(c) for c in GRAIN])
+    assert daily.count() == keys.distinct().count() > 0
+
+
+def test_channel_cost_backfill_sums_to_monthly_cost(spark, sf001):
+    from tallyhouse.plans import costs as C
+
+    src = Sources(spark, sf001)
+    per_month = (
+        C.card_channel_cost_backfill(src)
+        .groupBy(F.trunc("report_date", "month").alias("month"), "channel")
+        .agg(F.sum("cost").alias("cost"))
+    )
+    monthly = C.monthly_cost_and_rebate(src).filter(F.col("cost") != 0).select("month", "channel", "cost")
+    got = {(r["month"], r["channel"]): r["cost"] for r in per_month.join(monthly.select("month", "channel"), ["month", "channel"]).collect()}
+    want = {(r["month"], r["channel"]): r["cost"] for r in monthly.collect()}
+    assert got == want
