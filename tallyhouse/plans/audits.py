@@ -264,6 +264,36 @@ SELECT 'only_settlements' AS side, id AS key FROM named WHERE id NOT IN (SELECT
 """
 
 
+DUPLICATE_KEYS_SQL = """
+WITH per AS (
+  SELECT id, COUNT(*) AS row_count, COUNT(DISTINCT version) AS version_count,
+         array_to_string(list_sort(list_distinct(list(account_id))), ',') AS accounts
+  FROM card_transactions GROUP BY id HAVING COUNT(*) > 1
+)
+SELECT CAST(row_number() OVER (ORDER BY row_count DESC, id ASC) AS INTEGER) AS rank, id, row_count, version_count, accounts
+FROM per ORDER BY row_count DESC, id ASC LIMIT 100
+"""
+
+PARTNER_RECONCILE_SQL = """
+WITH t AS (SELECT * FROM card_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+s AS (SELECT * FROM settlements QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, update_time DESC) = 1),
+ours AS (
+  SELECT id AS key, abs(COALESCE(usd_amount, 0)) AS our_amount FROM t
+  WHERE delete_time IS NULL AND provider IN ('PROCESSOR', 'REBATE') AND business_type IN ('Consumption', 'Credit', 'Refund')
+), partner AS (
+  SELECT card_transaction_id AS key, SUM(CAST(abs(billing_amount) AS DECIMAL(20, 4))) AS partner_amount FROM s
+  WHERE delete_time IS NULL AND provider IN ('PROCESSOR', 'REBATE') AND transaction_type IN ('authorization.clearing', 'refund.clearing')
+    AND card_transaction_id IS NOT NULL
+  GROUP BY 1
+)
+SELECT COALESCE(o.key, p.key) AS key,
+       CASE WHEN p.key IS NULL THEN 'only_ours' WHEN o.key IS NULL THEN 'only_partner'
+            WHEN abs(o.our_amount - p.partner_amount) > 0.01 THEN 'amount_mismatch' ELSE 'matched' END AS status,
+       o.our_amount, p.partner_amount
+FROM ours o FULL OUTER JOIN partner p ON o.key = p.key
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

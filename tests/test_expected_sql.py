@@ -28,6 +28,8 @@ CASES = [
     ("current_owner_snapshot", network.q_current_owner_snapshot, network.CURRENT_OWNER_SNAPSHOT_SQL),
     ("monthly_rates", issuer.q_monthly_rates, issuer.MONTHLY_RATES_SQL),
     ("issuer_txn_fees", issuer.q_issuer_txn_fees, issuer.ISSUER_TXN_FEES_SQL),
+    ("duplicate_keys", audits.q_duplicate_keys, audits.DUPLICATE_KEYS_SQL),
+    ("partner_reconcile", audits.q_partner_reconcile, audits.PARTNER_RECONCILE_SQL),
 ]
 
 
