@@ -392,6 +392,13 @@ def crypto_acceptance_cost(src: Sources, rate: float = 0.0009) -> DataFrame:
     )
 
 
+# Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
+OWNER_DEPARTMENT_SQL = """
+SELECT user_id, department_id, id AS membership_id FROM memberships WHERE delete_time IS NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY create_time DESC, id DESC) = 1
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

@@ -258,6 +258,34 @@ SELECT DISTINCT report_date, account_id FROM (
 """
 
 
+LEDGER_SCOPES_SQL = """
+WITH changed AS (
+  SELECT * FROM monthly_ledger
+  WHERE (create_time >= TIMESTAMP '2026-06-01' AND create_time < TIMESTAMP '2026-07-01')
+     OR (update_time >= TIMESTAMP '2026-06-01' AND update_time < TIMESTAMP '2026-07-01')
+     OR (delete_time >= TIMESTAMP '2026-06-01' AND delete_time < TIMESTAMP '2026-07-01')
+), months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) g(m))
+SELECT DISTINCT provider, CAST(date_trunc('month', statistics_time + INTERVAL 8 HOUR) AS DATE) AS month FROM changed WHERE year(statistics_time) <> 2099
+UNION
+SELECT DISTINCT c.provider, months.month FROM changed c CROSS JOIN months WHERE year(c.statistics_time) = 2099
+"""
+
+LEDGER_REVISE_SQL = """
+WITH fresh AS (SELECT * FROM monthly_ledger WHERE delete_time IS NULL AND remarks = 'revised'),
+target AS (SELECT * FROM monthly_ledger WHERE NOT (delete_time IS NULL AND COALESCE(remarks = 'revised', false))),
+revised AS (
+  SELECT t.id, t.provider, t.tag, t.detail, t.amount,
+         CASE WHEN t.delete_time IS NULL AND EXISTS (
+                SELECT 1 FROM fresh f WHERE f.provider = t.provider AND f.tag = t.tag AND f.detail IS NOT DISTINCT FROM t.detail)
+              THEN TIMESTAMP '2026-07-01 00:00:00' ELSE t.delete_time END AS delete_time
+  FROM target t
+  UNION ALL
+  SELECT id, provider, tag, detail, amount, delete_time FROM fresh
+)
+SELECT id, provider, tag, detail, amount, delete_time IS NULL AS is_live, delete_time FROM revised
+"""
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Sources(spark, root))

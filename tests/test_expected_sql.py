@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import accounts, audits, issuer, marts, network, owners, refresh
+from tallyhouse.plans import accounts, audits, commission, issuer, marts, network, owners, refresh
 from helpers import duck_rows, spark_rows
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     ("issuer_txn_fees", issuer.q_issuer_txn_fees, issuer.ISSUER_TXN_FEES_SQL),
     ("duplicate_keys", audits.q_duplicate_keys, audits.DUPLICATE_KEYS_SQL),
     ("partner_reconcile", audits.q_partner_reconcile, audits.PARTNER_RECONCILE_SQL),
+    ("ledger_scopes", refresh.q_ledger_scopes, refresh.LEDGER_SCOPES_SQL),
+    ("ledger_revise", refresh.q_ledger_revise, refresh.LEDGER_REVISE_SQL),
+    ("owner_department", commission.q_owner_department, commission.OWNER_DEPARTMENT_SQL),
 ]
 
 
