@@ -49,7 +49,7 @@ class WordTokenizer:
         # A lower-cased ASCII word, and a full stop or comma after a letter, tokenise apart.
         parts = {}
         for w in words:
-            tail = w[-1] if w[-1] in ".," and w[-2:-1].isalpha() else ""
+            tail = w[-1] if w[-1] in ".," and w[-2:-1].lower().isalpha() else ""
             core = w[: len(w) - len(tail)]
             parts[w] = core.lower() if core.isascii() else core, tail
         new = list({x for pair in parts.values() for x in pair} - self.known.keys())
