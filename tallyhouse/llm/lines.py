@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,25 @@ def line_keys(line: str, edits: int = MAX_EDITS) -> tuple[list[int], list[int]]:
     return index, probe
 
 
+def _common_start(a: str, b: str) -> int:
+    """Length of the longest common beginning, by bisection."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def letter_parity(line: str) -> int:
+    """64 bits that say which letters, hashed, occur an odd number of times. One edit changes two bits at most."""
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    bits = np.left_shift(np.uint64(1), (codes * np.uint32(0x9E3779B1) >> np.uint32(26)).astype(np.uint64))
+    return int(np.bitwise_xor.reduce(bits).view(np.int64))
+
+
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     """Whether the edit distance is at most ``edits``.
 
@@ -69,6 +89,8 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     """
     if len(a) < len(b):
         a, b = b, a
+    same = _common_start(a, b)
+    a, b = a[same:], b[same:]
     distance = len(a) - len(b)
     if distance > edits:
         return False
@@ -82,6 +104,8 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
         same = sum(1 << t for t in range(max(0, -top), min(width, len(a) - top)) if a[top + t] == letter)
         level = (((same & rise) + rise) ^ rise | same | fall) & full  # cells equal to their diagonal neighbour
         distance += not level >> end & 1
+        if distance > edits:  # it never falls along a diagonal
+            return False
         right_rise, right_fall = (fall | ~(level | rise)) & full, level & rise
         right_rise, right_fall = (right_rise << 1 | 1) & full, right_fall << 1 & full
         rise, fall = (right_fall | ~(level | right_rise)) & full, right_rise & level
@@ -105,7 +129,7 @@ def _all_lines(docs: DataFrame) -> DataFrame:
 
 
 def _keyed_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """``a, index, probe``: the keys of every line long enough for edits, once for each task that reads it."""
+    """``a, parity, keys``: letter parity and the index and probe keys of every line long enough for edits, once for each task that reads it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +137,12 @@ def _keyed_lines(docs: DataFrame, edits: int) -> DataFrame:
             for text in batch.column(0):
                 for _, line in text_lines(text.as_py() or ""):
                     if len(line) >= MIN_CHARS and line not in rows:
-                        rows[line] = ((xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass")) >> 64) - (1 << 63), *line_keys(line, edits))
+                        index, probe = line_keys(line, edits)
+                        rows[line] = (xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass")) >> 64) - (1 << 63), letter_parity(line), index + probe
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows.values()), (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))], ["a", "index", "probe"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows.values()), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["a", "parity", "keys"])
 
-    return docs.select("text").mapInArrow(run, "a long, index array<long>, probe array<long>")
+    return docs.select("text").mapInArrow(run, "a long, parity long, keys array<long>")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -142,9 +167,12 @@ def close_lines(docs: DataFrame, first: DataFrame, work: Workspace, edits: int =
     ``first`` holds the first occurrence of every distinct line. Keys of equal
     lines are merged before they are spread out, so a frequent line is indexed once.
     """
-    keyed = _keyed_lines(docs, edits).groupBy("a").agg(F.first("index").alias("index"), F.first("probe").alias("probe"))
-    indexed, probing = (keyed.select("a", F.explode(side).alias("key")) for side in ("index", "probe"))
-    met = indexed.alias("i").join(probing.alias("p"), (F.col("i.key") == F.col("p.key")) & (F.col("i.a") != F.col("p.a")))
+    keyed = _keyed_lines(docs, edits).groupBy("a").agg(F.first("parity").alias("parity"), F.first("keys").alias("keys"))
+    keys = keyed.select("a", "parity", F.posexplode("keys").alias("place", "key"))
+    indexed, probing = keys.filter(F.col("place") <= edits).alias("i"), keys.filter(F.col("place") > edits).alias("p")
+    # Lines that share a segment but differ in more letters than the edits can change are not worth fetching.
+    possible = F.bit_count(F.col("i.parity").bitwiseXOR(F.col("p.parity"))) <= 2 * edits
+    met = indexed.join(probing, (F.col("i.key") == F.col("p.key")) & (F.col("i.a") != F.col("p.a")) & possible)
     pairs = work.save(met.select(F.least("i.a", "p.a").alias("x"), F.greatest("i.a", "p.a").alias("y")).distinct(), "line-pairs")
 
     place = first.select("a", F.struct("doc_id", "line").alias("at"))
