@@ -10,63 +10,105 @@ power-of-two lengths, which batch without padding.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..workspace import Workspace
 from .corpus import read_corpus
 
 END_OF_DOCUMENT = 1
 DIMENSIONS, CURVE_BITS = 3, 16
-#: Words whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+
+# What each Latin-1 character is in lower-case text, and the character that stands for it at the end of a piece.
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
+_KIND = np.full(256, OTHER, np.uint8)
+_MARK = np.arange(256, dtype=np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = SPACE
+_KIND[48:58] = DIGIT
+for _c in (*range(97, 123), *range(0xDF, 0x100)):
+    _KIND[_c], _MARK[_c] = LETTER, _c - 32
+_KIND[0xF7] = OTHER  # the division sign; it and the multiplication sign are free to stand for letters without a capital
+_MARK[0xDF], _MARK[0xFF] = 0xD7, 0xF7
+for _n, _c in enumerate(c for c in range(33, 127) if not chr(c).isalnum()):
+    _KIND[_c], _MARK[_c] = SIGN, _n
 
 
 class WordTokenizer:
-    """Token ids of texts under a vocabulary that never joins characters across white space.
+    """Token ids under a vocabulary that splits at white space and marks the end of every piece with ``</w>``.
 
-    A text's ids are then those of its space-separated pieces in a row, and a
-    task looks most pieces up instead of merging them again.
+    Plain Latin text is merged by tiktoken, several times faster than by the
+    tokenizer itself. tiktoken knows no end marks, but the text is in lower
+    case: a capital stands for a letter that ends its piece, a control character
+    for such a punctuation mark, and digits always stand alone. Lines with any
+    other character go to the tokenizer.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        # A lower-cased ASCII word, and a full stop or comma after a letter, tokenise apart.
-        parts = {}
-        for w in words:
-            tail = w[-1] if w[-1] in ".," and w[-2:-1].lower().isalpha() else ""
-            core = w[: len(w) - len(tail)]
-            parts[w] = core.lower() if core.isascii() else core, tail
-        new = list({x for pair in parts.values() for x in pair} - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, self.dtype).tobytes()
-        for w, (core, tail) in parts.items():
-            self.known[w] = self.known[core] + self.known[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``dtype``."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+        self.merger = self._merger(self.tokenizer.get_vocab(with_added_tokens=False))
+
+    @staticmethod
+    def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        # In UTF-8, a letter beyond ASCII is 0xC3 and a byte 0x40 below its code; so is its mark.
+        last_byte = {c if c < 128 else c - 64: int(_MARK[c]) if c < 128 else int(_MARK[c]) - 64 for c in range(256) if _KIND[c] in (LETTER, DIGIT, SIGN)}
+        inner = {c if c < 128 else c - 64 for c in range(256) if _KIND[c] in (LETTER, SIGN)} | {0xC3}
+        ranks = {}
+        for token, rank in vocabulary.items():
+            raw, ends = bytes(byte_of.get(c, 0) for c in token.removesuffix("</w>")), token.endswith("</w>")
+            if raw and inner.issuperset(raw[:-1] if ends else raw) and (not ends or raw[-1] in last_byte):
+                ranks[raw[:-1] + bytes([last_byte[raw[-1]]]) if ends else raw] = rank
+        unused = itertools.count(max(vocabulary.values()) + 1)
+        ranks |= {bytes([b]): next(unused) for b in range(256) if bytes([b]) not in ranks}
+        marks = "".join(re.escape(chr(_MARK[c])) for c in range(256) if _KIND[c] in (LETTER, DIGIT, SIGN))
+        return tiktoken.Encoding("marked", pat_str=f"[^ {marks}]*[{marks}]", mergeable_ranks=ranks, special_tokens={})
+
+    def _plain(self, codes: np.ndarray) -> np.ndarray:
+        """Ids of a text in lower-case character codes that are all plain."""
+        codes = np.concatenate((codes, [32, 32, 32])).astype(np.uint8)
+        kind = _KIND[codes]
+        ends = (kind != np.append(kind[1:], SPACE)) | (kind == DIGIT)
+        for i in np.flatnonzero(codes == 39):  # 's 't 'm 'd 're 've 'll are pieces of their own
+            tail = bytes(codes[i + 1 : i + 3])
+            if (i == 0 or kind[i - 1] != SIGN or ends[i - 1]) and (n := 1 if tail[:1] in (b"s", b"t", b"m", b"d") else 2 if tail in (b"re", b"ve", b"ll") else 0):
+                ends[i], ends[i + n] = False, True
+        text = np.where(kind == SPACE, 32, np.where(ends, _MARK[codes], codes)).astype(np.uint8).tobytes().decode("latin-1")
+        return self.merger.encode_to_numpy(text, disallowed_special=())
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            codes = np.frombuffer(text.lower().encode("latin-1"), np.uint8)
+            if not (_KIND[codes] == OTHER).any():
+                return self._plain(codes).astype(self.dtype)
+        except UnicodeEncodeError:
+            pass
+        lines = text.split("\n")
+        if len(lines) > 1:
+            return np.concatenate([self.encode(line) for line in lines])
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker; reading a vocabulary takes longer than a small task."""
+    return WordTokenizer(path)
 
 
 def _projection(size: int) -> np.ndarray:
@@ -78,17 +120,16 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids, tokens, place``: ids with the end-of-document id, their number, and the hashed document vector."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         signs = _projection(max(tokenizer.size, END_OF_DOCUMENT + 1))
-        end = np.array([END_OF_DOCUMENT], tokenizer.dtype).tobytes()
+        end = np.array([END_OF_DOCUMENT], tokenizer.dtype)
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                ids = [x + end for x in tokenizer.encode([t or "" for t in part.column(1).to_pylist()])]
-                arrays = [np.frombuffer(x, tokenizer.dtype) for x in ids]
+                arrays = [np.append(tokenizer.encode(t or ""), end) for t in part.column(1).to_pylist()]
                 place = [(signs[a].sum(0) / len(a)).tolist() for a in arrays]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array([len(a) for a in arrays], pa.int64()), pa.array(place, pa.list_(pa.float32()))],
+                    [part.column(0), pa.array([a.tobytes() for a in arrays], pa.binary()), pa.array([len(a) for a in arrays], pa.int64()), pa.array(place, pa.list_(pa.float32()))],
                     ["doc_id", "ids", "tokens", "place"],
                 )
 
@@ -185,7 +226,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048) ->
     """
     work = Workspace(docs.sparkSession)
     tokens = work.save(tokenized(docs, tokenizer_file), "tokens")
-    width = np.dtype("<u2" if WordTokenizer(tokenizer_file).size <= 1 << 16 else "<u4")
+    width = _tokenizer(tokenizer_file).dtype
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((i.as_py(), np.frombuffer(x.as_py(), width)) for b in batches for i, x in zip(b.column(0), b.column(1)))
