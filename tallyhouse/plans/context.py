@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import functools
-import os
 import re
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import midnight
-from ..session import ensure_checkpoint_dir
 from ..operators.temporal import attribute_owners, candidate_lists, owner_candidates, owner_timeline
 from ..sources.tables import Tables, current_rows, live
+from ..workspace import Workspace
 
 GRAIN = ["report_date", "account_id", "sales_id", "am_id"]
 
@@ -36,42 +31,27 @@ class Sources(Tables):
         root: str,
         as_of_update: str | None = None,
         cut_tables: Iterable[str] | None = None,
-        checkpoint_layers: bool = True,
     ):
         super().__init__(spark, root, as_of_update)
         self.cut_tables = None if cut_tables is None else set(cut_tables)
         self._uncut = Tables(spark, root) if as_of_update is not None else None
         self._memo: dict = {}
-        self._layers: str | None = None
-        self.checkpoint_layers = checkpoint_layers
+        self._workspace: Workspace | None = None
 
     def memo(self, key, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
-        """Build a shared layer once per run and keep it as a written Parquet table.
+        """Build a shared layer once per run; with ``keep``, write it and read it back.
 
-        The table lives in this run's folder under the shared folder the
-        cluster names in ``spark.checkpoint.dir``. Reading it back cuts the
-        layer's lineage, so later plans stay short, a lost executor costs no
-        recomputation, and readers of the layer still get column pruning and
-        filter pushdown.
+        Written layers lie in this run's workspace in the cluster's shared
+        folder and are removed when the application ends.
         """
         if key not in self._memo:
             df = build()
-            if keep and self.checkpoint_layers:
-                path = os.path.join(self.layer_folder(), f"{len(self._memo):03d}-{_layer_name(key)}")
-                df.write.mode("errorifexists").parquet(path)
-                df = self.spark.read.parquet(path)
-            elif keep:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            if keep:
+                self._workspace = self._workspace or Workspace(self.spark)
+                df = self._workspace.save(df, _layer_name(key))
             self._memo[key] = df
         return self._memo[key]
 
-    def layer_folder(self) -> str:
-        """This run's folder for shared layers, under the session's checkpoint folder."""
-        if self._layers is None:
-            base = ensure_checkpoint_dir(self.spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-            self._layers = os.path.join(base, "layers", uuid.uuid4().hex)
-        return self._layers
-
     def raw(self, name: str) -> DataFrame:
         if self._uncut is not None and self.cut_tables is not None and name not in self.cut_tables:
             return self._uncut.raw(name)
@@ -81,11 +61,20 @@ class Sources(Tables):
         return current_rows(self.raw(name))
 
     def live(self, name: str) -> DataFrame:
+        """Current rows that are not soft-deleted.
+
+        Versions are ranked anew for each reader, after Spark has cut the scan
+        down to the columns that this reader uses; nothing is written.
+        """
         if name in ("card_transactions", "settlements"):
-            return self.memo(("live", name), lambda: live(self.current(name)))
+            return self.memo(("live", name), lambda: live(self.current(name)), keep=False)
         df = self.raw(name)
         return live(df) if "delete_time" in df.columns else df
 
+    def records(self, table: str, record: str) -> DataFrame:
+        """Live rows of one kind from a table that holds several."""
+        return self.live(table).filter(F.col("record") == record)
+
     @cached_property
     def timeline(self) -> DataFrame:
         return owner_timeline(self.raw("assignments"))

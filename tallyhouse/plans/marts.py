@@ -21,7 +21,10 @@ CARD_MEASURES = ["original_amount", "settle_amount", "txn_count", "fee"]
 INBOUND_BANKS = ["BANK_A", "BANK_B", "BANK_C", "BANK_D"]
 PROFIT_BANKS = ["BANK_A", "BANK_B", "BANK_C"]
 CRYPTO_KEYS = ["account_id", "create_date", "status", "sender_type", "recipient_type", "hidden", "currency", "action"]
-WALLET_TYPES = ["Deposit", "CardOpeningFee", "PhysicalCardFee", "ATMFee"]
+CARD_FEE_KEYS = [*CARD_KEYS, "transaction_currency", "country"]
+MOVEMENT_KEYS = ["account_id", "create_date", "business_type", "status"]
+OPENING_KEYS = ["account_id", "create_date", "status", "card_provider", "first_six"]
+TRANSFER_KEYS = ["account_id", "create_date", "status", "business_type_detail", "business_code", "currency", "settlement_currency"]
 PRODUCTION_REMARK = "Physical card production fee"
 POSTAGE_REMARK = "Physical card postage fee"
 
@@ -51,72 +54,97 @@ def card_daily(src: Sources) -> DataFrame:
     return card_daily_from(card_rows(src))
 
 
-def card_fee_daily(src: Sources) -> DataFrame:
-    rows = card_rows(src)
+def card_fee_measures() -> list[Column]:
     atm = F.regexp_replace(F.col("remarks"), r"\s+$", "").endswith("ATM fee")
-    return rows.groupBy(*CARD_KEYS, "transaction_currency", "country").agg(
+    return [
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(json_decimal("special_source_data", "$.markupFee")).cast(SUM4).alias("fx_fee"),
         F.sum(json_decimal("special_source_data", "$.applePayFee")).cast(SUM4).alias("wallet_fee"),
         F.sum(json_decimal("special_source_data", "$.settleFee")).cast(SUM4).alias("settle_fee"),
         sum_if(F.coalesce(atm, F.lit(False)), "fee").cast(SUM4).alias("atm_fee"),
-    )
+    ]
+
+
+def card_fee_daily(src: Sources) -> DataFrame:
+    return card_rows(src).groupBy(*CARD_FEE_KEYS).agg(*card_fee_measures())
+
+
+def movement_rows(src: Sources, record: str) -> DataFrame:
+    """Live card wallet or card group movements with their creation date."""
+    return src.records("account_amounts", record).withColumn("create_date", to_day("create_time"))
+
+
+def movement_measures(amount: str) -> list[Column]:
+    return [sum4(amount).alias(amount), F.count(F.lit(1)).alias("txn_count"), sum4("fee").alias("fee")]
 
 
 def card_wallet_daily(src: Sources) -> DataFrame:
-    """Card wallet movements (deposits and card fees) per customer, day, status and business type."""
-    rows = src.live("card_transactions").filter(F.col("business_type").isin(WALLET_TYPES))
-    rows = rows.withColumn("create_date", to_day("create_time"))
-    return rows.groupBy("account_id", "create_date", "status", "business_type").agg(
-        sum4("usd_amount").alias("amount"), F.count(F.lit(1)).alias("txn_count"), sum4("fee").alias("fee")
-    )
+    """Card wallet movements per customer, day, business type and status."""
+    return movement_rows(src, "card_wallet_transactions").groupBy(*MOVEMENT_KEYS).agg(*movement_measures("origin_amount"))
 
 
 def card_group_daily(src: Sources) -> DataFrame:
-    """Card spend per card group (scheme and form of the card), day, status and business type."""
-    t = src.live("card_transactions")
-    cards = src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_scheme"), F.col("form").alias("card_form"))
-    rows = t.join(cards, F.col("card_id") == F.col("_card_id")).withColumn("create_date", to_day("create_time"))
-    return rows.groupBy("account_id", "create_date", "status", "card_scheme", "card_form", "business_type").agg(
-        sum4("usd_amount").alias("amount"), F.count(F.lit(1)).alias("txn_count"), sum4("fee").alias("fee")
-    )
+    """Movements of shared card groups per customer, day, business type and status."""
+    return movement_rows(src, "card_group_transactions").groupBy(*MOVEMENT_KEYS).agg(*movement_measures("original_amount"))
 
 
-def card_opening_daily(src: Sources) -> DataFrame:
+def opening_rows(src: Sources) -> DataFrame:
     t = src.live("card_transactions").filter(F.col("business_type") == "CardOpeningFee")
-    cards = (
-        src.raw("cards").select(F.col("id").alias("_card_id"), F.col("provider").alias("card_provider"), "first_six")
-    )
-    rows = t.join(cards, F.col("card_id") == F.col("_card_id")).withColumn("create_date", to_day("create_time"))
-    return rows.groupBy("account_id", "create_date", "status", "card_provider", "first_six").agg(
-        sum4("usd_amount").alias("opening_fee"), F.count(F.lit(1)).alias("opening_count")
-    )
+    cards = src.raw("cards").select(F.col("id").alias("_card_id"), F.col("provider").alias("card_provider"), "first_six")
+    return t.join(cards, F.col("card_id") == F.col("_card_id")).withColumn("create_date", to_day("create_time"))
 
 
-def physical_card_daily(src: Sources) -> DataFrame:
-    t = src.live("card_transactions").filter(
-        (F.col("business_type") == "PhysicalCardFee") & F.col("remarks").isin(PRODUCTION_REMARK, POSTAGE_REMARK)
-    )
-    t = t.withColumn("create_date", to_day("create_time"))
-    prod = F.col("remarks") == PRODUCTION_REMARK
-    post = F.col("remarks") == POSTAGE_REMARK
-    return t.groupBy("account_id", "create_date", "status").agg(
+def opening_measures() -> list[Column]:
+    return [sum4("usd_amount").alias("opening_fee"), F.count(F.lit(1)).alias("opening_count")]
+
+
+def card_opening_daily(src: Sources) -> DataFrame:
+    return opening_rows(src).groupBy(*OPENING_KEYS).agg(*opening_measures())
+
+
+def physical_card_rows(src: Sources) -> DataFrame:
+    charges = (F.col("business_type") == "PhysicalCardFee") & F.col("remarks").isin(PRODUCTION_REMARK, POSTAGE_REMARK)
+    return src.live("card_transactions").filter(charges).withColumn("create_date", to_day("create_time"))
+
+
+def physical_card_measures() -> list[Column]:
+    prod, post = F.col("remarks") == PRODUCTION_REMARK, F.col("remarks") == POSTAGE_REMARK
+    return [
         sum_if(prod, "usd_amount").cast(SUM4).alias("production_fee"),
         count_if(prod).alias("production_count"),
         sum_if(post, "usd_amount").cast(SUM4).alias("postage_fee"),
         count_if(post).alias("postage_count"),
-    )
+    ]
 
 
-def transfer_daily(src: Sources) -> DataFrame:
-    t = src.live("transfers").withColumn("create_date", to_day("create_time"))
+def physical_card_daily(src: Sources) -> DataFrame:
+    return physical_card_rows(src).groupBy("account_id", "create_date", "status").agg(*physical_card_measures())
+
+
+def transfer_rows(src: Sources) -> DataFrame:
+    return src.live("transfers").withColumn("create_date", to_day("create_time"))
+
+
+def transfer_measures() -> list[Column]:
     fee_usd = F.col("fee").cast("decimal(18,4)") * F.col("usd_rate").cast("decimal(18,8)")
-    return t.groupBy(
-        "account_id", "create_date", "status", "business_type_detail", "business_code", "currency", "settlement_currency"
-    ).agg(
+    return [
         sum4("usd_amount").alias("usd_amount"),
         F.count(F.lit(1)).alias("transfer_count"),
         F.round(F.coalesce(F.sum(fee_usd), F.lit(0)), 4).cast(SUM4).alias("usd_fee"),
+    ]
+
+
+def transfer_daily(src: Sources) -> DataFrame:
+    return transfer_rows(src).groupBy(*TRANSFER_KEYS).agg(*transfer_measures())
+
+
+def fund_service_fees(src: Sources) -> DataFrame:
+    """Every live fund profit record with the sum of its service fees, 0 if it has none."""
+    service = F.filter("fees", lambda f: f["type"] == "SERVICE")
+    total = F.aggregate(service, F.lit(0).cast(SUM4), lambda sum_, f: (sum_ + F.coalesce(f["amount"], F.lit(0))).cast(SUM4))
+    funds = src.records("account_amounts", "fund_profits")
+    return funds.select(
+        F.col("id").alias("fund_id"), "account_id", "profit_date", "currency", "profit", F.coalesce(total, F.lit(0)).cast(SUM4).alias("service_fee"), "create_time"
     )
 
 
@@ -167,11 +195,47 @@ def fan_out_owners(src: Sources, facts: DataFrame, at: str | Column) -> DataFram
     return covering_owners(facts, src.timeline, src.accounts, at)
 
 
+def _card_time() -> Column:
+    return F.coalesce(F.col("transaction_time"), F.col("original_completion_time"))
+
+
+def owner_mart(src: Sources, rows: DataFrame, at: str | Column, keys: list[str], measures: list[Column]) -> DataFrame:
+    """A daily mart again per owner: every distinct owner of a row gets its full amounts once."""
+    return fan_out_owners(src, rows, at).groupBy("owner_id", *keys).agg(*measures)
+
+
 def owner_card_daily(src: Sources) -> DataFrame:
-    rows = card_rows(src)
-    at = F.coalesce(F.col("transaction_time"), F.col("original_completion_time"))
-    fanned = fan_out_owners(src, rows, at)
-    return fanned.groupBy("owner_id", *CARD_KEYS).agg(*card_measures())
+    return owner_mart(src, card_rows(src), _card_time(), CARD_KEYS, card_measures())
+
+
+def owner_card_fee_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, card_rows(src), _card_time(), CARD_FEE_KEYS, card_fee_measures())
+
+
+def owner_card_opening_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, opening_rows(src), _card_time(), OPENING_KEYS, opening_measures())
+
+
+def owner_physical_card_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, physical_card_rows(src), _card_time(), ["account_id", "create_date", "status"], physical_card_measures())
+
+
+def owner_card_wallet_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, movement_rows(src, "card_wallet_transactions"), "create_time", MOVEMENT_KEYS, movement_measures("origin_amount"))
+
+
+def owner_card_group_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, movement_rows(src, "card_group_transactions"), "create_time", MOVEMENT_KEYS, movement_measures("original_amount"))
+
+
+def owner_transfer_daily(src: Sources) -> DataFrame:
+    return owner_mart(src, transfer_rows(src), "create_time", TRANSFER_KEYS, transfer_measures())
+
+
+def owner_fund_profits(src: Sources) -> DataFrame:
+    """Fund profit records once per distinct owner of their customer at creation; amounts are repeated, not split."""
+    fanned = fan_out_owners(src, fund_service_fees(src), "create_time")
+    return fanned.select("fund_id", "owner_id", "account_id", "profit_date", "currency", "profit", "service_fee")
 
 
 def owner_transfer_profit(src: Sources) -> DataFrame:
@@ -296,3 +360,11 @@ q_owner_card_daily = _q(owner_card_daily)
 q_owner_transfer_profit = _q(owner_transfer_profit)
 q_owner_crypto_profit = _q(owner_crypto_profit)
 q_owner_card_records = _q(owner_card_records)
+q_fund_service_fees = _q(lambda src: fund_service_fees(src).drop("create_time"))
+q_owner_fund_profits = _q(owner_fund_profits)
+q_owner_card_fee_daily = _q(owner_card_fee_daily)
+q_owner_card_opening_daily = _q(owner_card_opening_daily)
+q_owner_physical_card_daily = _q(owner_physical_card_daily)
+q_owner_card_wallet_daily = _q(owner_card_wallet_daily)
+q_owner_card_group_daily = _q(owner_card_group_daily)
+q_owner_transfer_daily = _q(owner_transfer_daily)

@@ -100,13 +100,19 @@ def stablecoin_weights(src: Sources) -> DataFrame:
 
 
 def acquiring_weights(src: Sources) -> DataFrame:
-    """Daily acquiring income of the first acquirer at 0.25%."""
+    """Daily acquiring income of the first acquirer at 0.25%, and daily clearing amounts of type cost of the second."""
     from .issuer import revenue_amount
 
     rev = src.raw("revenue").filter((F.col("category") == "ACQUIRING") & (F.col("provider") == "ACQ_A"))
     return rev.groupBy(F.col("stat_date").alias("report_date"), "account_id").agg(
         (F.sum(revenue_amount()) * F.lit(ACQUIRING_INCOME_RATE).cast("decimal(10,4)")).cast(SUM8).alias("weight")
-    ).withColumn("provider", F.lit("ACQ_A"))
+    ).withColumn("provider", F.lit("ACQ_A")).unionByName(_clearing_costs(src))
+
+
+def _clearing_costs(src: Sources) -> DataFrame:
+    cost = src.records("account_amounts", "acquiring_clearings").filter((F.col("amount_type") == "cost") & F.col("clearing_date").isNotNull())
+    by_day = cost.groupBy(F.col("clearing_date").alias("report_date"), "account_id")
+    return by_day.agg(F.coalesce(F.sum("usd_amount"), F.lit(0)).cast(SUM8).alias("weight")).withColumn("provider", F.lit("ACQ_B"))
 
 
 def card_hosting_members(src: Sources) -> DataFrame:
@@ -142,6 +148,32 @@ def wire_fixed_members(src: Sources) -> DataFrame:
     return m.withColumn("numerator", F.lit(1).cast("bigint"))
 
 
+def identity_check_weights(src: Sources) -> DataFrame:
+    """Daily identity checks of each customer; look-ups are not billed."""
+    checks = src.records("account_records", "identity_requests").filter((F.col("request_channel") == "IDCHECK") & (F.col("request_type") == "POST"))
+    return _daily(checks.filter(F.col("account_id").isNotNull()), "create_time", F.lit(1), "IDCHECK")
+
+
+def _members(src: Sources, rows: DataFrame, provider: str) -> DataFrame:
+    """One share for each customer in every billed month that its first row does not postdate."""
+    months = L.summed_bills(src.raw("monthly_ledger"), [provider], ["CHANNEL_COST"]).select("month").distinct()
+    since = rows.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.trunc(to_day(F.min("create_time")), "month").alias("since"))
+    shares = since.join(F.broadcast(months), F.col("since") <= F.col("month"))  # a few dozen billed months
+    return shares.select("month", "account_id", F.lit(provider).alias("provider"), F.lit(1).cast("bigint").alias("numerator"))
+
+
+def subaccount_members(src: Sources) -> DataFrame:
+    """Customers that hold an active sub-account of the vendor."""
+    held = (F.col("provider") == "SUBACCT") & (F.col("status") == "Active")
+    return _members(src, src.records("account_records", "sub_accounts").filter(held), "SUBACCT")
+
+
+def wallet_hosting_members(src: Sources) -> DataFrame:
+    """Customers that have an enabled wallet address at the vendor."""
+    hosted = (F.col("platform") == "WALLETHOST") & F.col("enabled")
+    return _members(src, src.records("account_records", "wallet_addresses").filter(hosted), "WALLETHOST")
+
+
 @dataclass(frozen=True)
 class VendorRule:
     """One vendor's allocation: which bills, which weights, how they share."""
@@ -165,7 +197,13 @@ RULES = [
     VendorRule("wire_cost", "CRYPTO", ("FIXED_FEE",), "spread", wire_fixed_members),
     VendorRule("stablecoin_fx_cost", "CRYPTO", ("CHANNEL_COST",), "weighted", stablecoin_weights),
 ]
-ACQUIRING_RULE = VendorRule("acquiring_cost", "ACQUIRING", ("CHANNEL_COST",), "weighted", acquiring_weights)
+# Vendors that are billed apart from the combined vendor cost.
+SEPARATE_RULES = [
+    VendorRule("acquiring_cost", "ACQUIRING", ("CHANNEL_COST",), "weighted", acquiring_weights),
+    VendorRule("identity_check_cost", "CARD", ("CHANNEL_COST",), "weighted", identity_check_weights),
+    VendorRule("subaccount_cost", "BANKING", ("CHANNEL_COST",), "spread", subaccount_members),
+    VendorRule("wallet_hosting_cost", "CRYPTO", ("CHANNEL_COST",), "spread", wallet_hosting_members),
+]
 VENDOR_PROVIDERS = ["HOSTCO", "CARDBANK", "PLASTIC", "PAYOUTCO", "FXBANK", "EXCHANGE", "CUSTODY", "WIRE_A", "WIRE_B", "WIRE_B-usdt", "WIRE_B-usdc"]
 
 
@@ -176,7 +214,7 @@ def _tagged(rule: VendorRule, rows: DataFrame) -> DataFrame:
 
 def allocate_vendors(src: Sources, rules: Sequence[VendorRule]) -> DataFrame:
     """Allocate every rule's bills in one pass and attach owners at midnight of each day."""
-    providers = sorted(set(VENDOR_PROVIDERS) | {"ACQ_A"})
+    providers = sorted({*VENDOR_PROVIDERS, "ACQ_A", "ACQ_B", "IDCHECK", "SUBACCT", "WALLETHOST"})
     bills = F.broadcast(L.summed_bills(src.raw("monthly_ledger"), providers, L.COST_TAGS))
     daily, spread = None, None
     for rule in rules:
@@ -221,7 +259,7 @@ def allocate_vendors(src: Sources, rules: Sequence[VendorRule]) -> DataFrame:
 
 
 def _job(src: Sources, name: str, extra: Sequence[str], num_type: str) -> DataFrame:
-    rules = [r for r in RULES + [ACQUIRING_RULE] if r.name == name]
+    rules = [r for r in RULES + SEPARATE_RULES if r.name == name]
     out = allocate_vendors(src, rules)
     return out.select(
         *OUT, *extra, F.col("numerator").cast(num_type).alias("numerator"), F.col("denominator").cast(num_type).alias("denominator"), "bill", "cost"
@@ -265,14 +303,25 @@ def stablecoin_fx_cost(src: Sources) -> DataFrame:
 
 
 def acquiring_cost(src: Sources) -> DataFrame:
-    """Acquirer A's monthly bill shared by each customer's daily acquiring income at 0.25%.
-
-    The second acquirer is billed on cost-type clearing amounts, which the
-    source tables do not carry, so only the income-weighted bill is allocated.
-    """
+    """Two acquirers' monthly bills: one shared by daily acquiring income, the other by daily clearing costs."""
     return _job(src, "acquiring_cost", ["provider"], SUM8)
 
 
+def identity_check_cost(src: Sources) -> DataFrame:
+    """The identity-check vendor's monthly bill, shared by each customer's daily checks."""
+    return _job(src, "identity_check_cost", ["provider"], SUM4)
+
+
+def subaccount_cost(src: Sources) -> DataFrame:
+    """The sub-account vendor's monthly bill, shared equally by customers with an active sub-account and spread over days."""
+    return _job(src, "subaccount_cost", ["provider"], "bigint")
+
+
+def wallet_hosting_cost(src: Sources) -> DataFrame:
+    """The wallet hosting vendor's monthly bill, shared equally by customers with an enabled address and spread over days."""
+    return _job(src, "wallet_hosting_cost", ["provider"], "bigint")
+
+
 @shared_layer
 def vendor_cost(src: Sources) -> DataFrame:
     out = allocate_vendors(src, RULES)
@@ -319,4 +368,7 @@ q_wire_cost = _q(wire_cost)
 q_stablecoin_fx_cost = _q(stablecoin_fx_cost)
 q_acquiring_cost = _q(acquiring_cost)
 q_vendor_cost = _q(vendor_cost)
+q_identity_check_cost = _q(identity_check_cost)
+q_subaccount_cost = _q(subaccount_cost)
+q_wallet_hosting_cost = _q(wallet_hosting_cost)
 q_vendor_bill_reconcile = _q(vendor_bill_reconcile)

@@ -8,6 +8,9 @@ of all card activity). Checkpoints go to the folder the cluster names in
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -36,11 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors share.
+
+    Where none is configured, a session on a single machine gets a temporary
+    folder, as its driver is its only executor. A cluster must name one.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return checkpoint_dir(spark)

@@ -60,6 +60,34 @@ DDL: dict[str, str] = {
         "id bigint, stat_date date, account_id bigint, category string, metric_code string, provider string, "
         "settlement_month date, effective_revenue double, create_time timestamp_ntz"
     ),
+    # The last four hold several kinds of record each, named by ``record``.
+    "account_amounts": (
+        "id bigint, record string, account_id bigint, card_id bigint, business_type string, status string, "
+        "origin_amount decimal(20,4), fee decimal(20,4), group_code string, original_amount decimal(20,4), "
+        "clearing_date date, amount_type string, usd_amount decimal(20,4), product_code string, profit_date date, "
+        "currency string, profit decimal(20,4), fees array<struct<type: string, amount: decimal(20,4)>>, "
+        "balance_date date, principal decimal(20,4), product_line string, tag string, statistics_time timestamp_ntz, "
+        "amount decimal(20,4), remarks string, wallet_type string, wallet_code string, balance decimal(20,4), "
+        "balance_id bigint, direction string, report_date date, sales_id bigint, am_id bigint, writer string, "
+        "event_cost decimal(20,4), volume_fee decimal(20,4), fixed_fee decimal(20,4), " + _MUTABLE
+    ),
+    "account_records": (
+        "id bigint, record string, account_id bigint, request_channel string, request_type string, "
+        "request_status string, provider string, currency string, status string, platform string, chain string, "
+        "address string, enabled boolean, business_type string, industry string, registry_country string, "
+        "entity_type string, workplace string, person_nationality array<string>, product array<string>, "
+        "tag_id bigint, tag_source string, " + _MUTABLE
+    ),
+    "linked_records": (
+        "id bigint, record string, transfer_id bigint, balance_id bigint, trade_id string, chain string, "
+        "address string, close_time timestamp_ntz, source_address string, destination_address string, "
+        "transaction_hash string, platform string, settlement_id bigint, reason string, "
+        "create_time timestamp_ntz, update_time timestamp_ntz, version int"
+    ),
+    "rule_lists": (
+        "id bigint, record string, apr_date date, apr decimal(20,8), factor string, answer string, score int, "
+        "parent_id bigint, name string, tag_id bigint, status string, logic string, " + _MUTABLE
+    ),
 }
 
 

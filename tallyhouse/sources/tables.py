@@ -7,8 +7,6 @@ Parquet. ``current`` reduces delivered versions to one row per id.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from .schemas import DDL, schema
 
 
 def table_path(root: str, name: str) -> str:
-    single = os.path.join(root, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in root else os.path.join(root, name)
+    """A table is one Parquet file or a folder of them, named ``<name>.parquet``."""
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,15 +36,6 @@ def live(df: DataFrame) -> DataFrame:
     return df.filter(F.col("delete_time").isNull())
 
 
-def window_scan(df: DataFrame, time_cols: list[str], start: str, end: str) -> DataFrame:
-    """Rows with any of ``time_cols`` in ``[start, end)``."""
-    cond = None
-    for c in time_cols:
-        hit = (F.col(c) >= F.lit(start).cast("timestamp_ntz")) & (F.col(c) < F.lit(end).cast("timestamp_ntz"))
-        cond = hit if cond is None else cond | hit
-    return df.filter(cond)
-
-
 class Tables:
     """Lazy access to the source tables of one folder.
 

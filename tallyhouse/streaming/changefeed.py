@@ -13,7 +13,6 @@ files being replaced.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -22,19 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import ensure_checkpoint_dir
+from ..session import shared_folder
 
 STATE_BUCKETS = 16
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream run under the shared checkpoint folder.
-
-    The session's ``spark.checkpoint.dir`` is used when set; a local
-    temporary folder is taken only when none is configured.
-    """
-    base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    return os.path.join(base, "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder for one stream run under the shared checkpoint folder."""
+    return os.path.join(shared_folder(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def bucket(key: str, buckets: int = STATE_BUCKETS):
@@ -111,7 +105,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         folder, name = os.path.split(path)
         return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)

@@ -92,13 +92,14 @@ def deposit_activation_stream(spark: SparkSession, root: str, folder: str | None
     accounts = Sources(spark, root).accounts
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.filter(F.col("business_type_detail").isin("DEPOSIT", "INBOUND") & (F.col("status") == "Closed"))
+        # Every version is stored: a deposit that later leaves Closed must stop counting.
+        rows = batch.filter(F.col("business_type_detail").isin("DEPOSIT", "INBOUND"))
         rows = top_level(rows, accounts).withColumn("part", bucket("customer_id"))
-        rows = rows.select("id", "customer_id", "create_time", "usd_amount", "delete_time", "version", "update_time", "part")
+        rows = rows.select("id", "customer_id", "status", "create_time", "usd_amount", "delete_time", "version", "update_time", "part")
         upsert_latest(rows, deposits, "id", "part")
         touched = rows.select("customer_id").distinct()
         stored = spark.read.parquet(deposits).join(F.broadcast(rows.select("part").distinct()), "part", "left_semi")
-        live = stored.join(touched, "customer_id", "left_semi").filter(F.col("delete_time").isNull())
+        live = stored.join(touched, "customer_id", "left_semi").filter(F.col("delete_time").isNull() & (F.col("status") == "Closed"))
         agg = live.groupBy("customer_id").agg(
             F.sum(F.coalesce(F.col("usd_amount"), F.lit(0))).cast("decimal(38,4)").alias("deposit_total"),
             F.min(F.struct("create_time", "id")).getField("create_time").alias("stream_activation_time"),

@@ -11,16 +11,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import checkpoint_dir
+from .session import shared_folder
 
 
 class Workspace:
     """A folder of this run's own under ``spark.checkpoint.dir``, removed when the application ends."""
 
     def __init__(self, spark: SparkSession):
-        base = checkpoint_dir(spark)
-        if not base:
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = shared_folder(spark)
         self.spark = spark
         self.folder = f"{base.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
         self._tables = 0
@@ -35,9 +33,3 @@ class Workspace:
         self._tables += 1
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, df: DataFrame) -> None:
-        """Remove a table that ``save`` returned, once nothing reads it any more."""
-        for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
-            if f"/{self.folder.rsplit('/', 1)[1]}/" in folder:
-                self._fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(folder), True)
