@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import SUM4, to_day
-from ..operators.refresh import in_window
 from ..operators.temporal import owner_timeline
 from ..sources.tables import current_rows
 from . import commission as CM
@@ -169,54 +168,70 @@ def partner_reconcile(src: Sources, tolerance: float = PARTNER_TOLERANCE) -> Dat
     return j.select("key", status.alias("status"), "our_amount", "partner_amount")
 
 
+def _monthly(rows: DataFrame, day: str, value: str, layer: str) -> DataFrame:
+    return rows.groupBy(F.trunc(day, "month").alias("month")).agg(F.coalesce(F.sum(value), F.lit(0)).cast(SUM4).alias(layer))
+
+
+def raw_net_volume(src: Sources) -> DataFrame:
+    """Net cleared network volume per settled transaction, joined straight from the source tables."""
+    t = N.network_transactions(src).filter(F.col("business_type").isin("Consumption", "Credit") & F.col("original_completion_time").isNotNull())
+    t = t.filter(~F.coalesce(F.col("merchant_name").startswith(N.EXCLUDED_MERCHANT_PREFIX), F.lit(False)))
+    schemes = src.raw("cards").filter(F.col("type").isin("MASTER", "VISA")).select(F.col("id").alias("card_id"))
+    cleared = F.col("transaction_type").isin("authorization.clearing", "refund.clearing") & (F.get_json_object("raw_data", "$.responseCode") == "APPROVE")
+    s = N.live_settlements(src).filter(cleared & ~F.col("raw_data").contains("\\u0000"))
+    s = s.select(F.col("card_transaction_id").alias("id"), (-F.col("billing_amount").cast("decimal(20,4)")).alias("net"))
+    return t.join(schemes, "card_id", "left_semi").join(s, "id").select(to_day("original_completion_time").alias("day"), "net")
+
+
 def layer_reconcile(src: Sources) -> DataFrame:
-    """Network spend per month from the raw, detail and daily layers, and revenue against
-    commission lines, side by side with the differences."""
-    raw = src.live("card_transactions").filter((F.col("provider") == "NETWORK") & F.col("business_type").isin("Consumption", "Credit"))
-    raw = raw.filter(F.col("original_completion_time").isNotNull())
-    raw_m = raw.groupBy(F.trunc(to_day("original_completion_time"), "month").alias("month")).agg(F.count(F.lit(1)).alias("raw_txns"))
-    det = N.network_txn_detail(src).filter(F.col("original_completion_time").isNotNull())
-    det_m = det.groupBy(F.trunc(to_day("original_completion_time"), "month").alias("month")).agg(
-        F.countDistinct("txn_id").alias("detail_txns"),
-        F.sum(F.when(F.col("match_type") == "card_transaction_id", -F.col("billing_amount"))).cast(SUM4).alias("detail_net"),
-    )
-    daily_m = N.network_net_volume(src).groupBy(F.trunc("report_date", "month").alias("month")).agg(F.sum("total_net_amount").cast(SUM4).alias("daily_net"))
-    card = raw_m.join(det_m, "month", "full_outer").join(daily_m, "month", "full_outer")
-    card = card.select(
-        F.lit("network_net_volume").alias("measure"), "month",
-        F.coalesce("raw_txns", F.lit(0)).cast("decimal(38,4)").alias("raw_value"),
-        F.coalesce("detail_net", F.lit(0)).alias("detail_value"),
-        F.coalesce("daily_net", F.lit(0)).alias("daily_value"),
+    """One measure per month as the raw tables, the detail layer and the last layer have it, with the differences.
+
+    Measures are the network's net cleared volume (source tables, transaction
+    detail, daily fact) and commissionable revenue, negative lines as 0 (revenue
+    lines, commission estimate, commission overview). Layers that agree differ by 0.
+    """
+    volume = [
+        _monthly(raw_net_volume(src), "day", "net", "raw_value"),
+        _monthly(N.volume_rows(N.network_txn_detail(src)), "report_date", "total_net_amount", "detail_value"),
+        _monthly(N.network_daily(src), "report_date", "total_net_amount", "daily_value"),
+    ]
+    revenue = [
+        _monthly(CM.revenue_lines(src).withColumn("rev", F.greatest("revenue", F.lit(0))), "line_month", "rev", "raw_value"),
+        _monthly(CM.commission_estimate(src), "line_month", "rev", "detail_value"),
+        _monthly(CM.commission_overview(src), "line_month", "revenue", "daily_value"),
+    ]
+    parts = []
+    for measure, (raw, detail, daily) in (("network_net_volume", volume), ("commission_revenue", revenue)):
+        parts.append(raw.join(detail, "month", "full_outer").join(daily, "month", "full_outer").na.fill(0).withColumn("measure", F.lit(measure)))
+    out = parts[0].unionByName(parts[1]).select("measure", "month", *[F.coalesce(c, F.lit(0)).cast(SUM4).alias(c) for c in ("raw_value", "detail_value", "daily_value")])
+    return out.withColumn("raw_minus_detail", (F.col("raw_value") - F.col("detail_value")).cast(SUM4)).withColumn(
+        "detail_minus_daily", (F.col("detail_value") - F.col("daily_value")).cast(SUM4)
     )
-    lines = CM.revenue_lines(src).groupBy(F.col("line_month").alias("month")).agg(F.sum("revenue").cast(SUM4).alias("rev"))
-    est = CM.commission_estimate(src).groupBy(F.col("line_month").alias("month")).agg(F.sum("rev").cast(SUM4).alias("est"))
-    rev = lines.join(est, "month", "full_outer").select(
-        F.lit("commission_revenue").alias("measure"), "month",
-        F.coalesce("rev", F.lit(0)).cast("decimal(38,4)").alias("raw_value"),
-        F.coalesce("est", F.lit(0)).cast(SUM4).alias("detail_value"),
-        F.coalesce("est", F.lit(0)).cast(SUM4).alias("daily_value"),
-    )
-    out = card.unionByName(rev)
-    return out.withColumn("detail_minus_daily", (F.col("detail_value") - F.col("daily_value")).cast(SUM4))
 
 
 def cost_jump_audit(src: Sources, since: str = RECENT_SINCE) -> DataFrame:
-    """Per month: network settlements by writer (provider), rows touched since a cut-off,
-    and the net cleared volume with and without those recently touched settlements."""
-    s = src.raw("settlements").filter(F.col("provider") == "NETWORK")
-    recent = s.filter(in_window(["create_time", "update_time", "delete_time"], since, "9999-12-31")).select("id").distinct()
-    excluded_detail = N.network_txn_detail(src).join(recent.withColumnRenamed("id", "settlement_id"), "settlement_id", "left_anti")
-    full = N.network_net_volume(src).groupBy(F.trunc("report_date", "month").alias("month")).agg(F.sum("total_net_amount").cast(SUM4).alias("net_all"))
-    kept = N.network_net_volume(src, excluded_detail).groupBy(F.trunc("report_date", "month").alias("month")).agg(F.sum("total_net_amount").cast(SUM4).alias("net_without_recent"))
-    touched = s.join(recent, "id", "left_semi").groupBy(F.col("settlement_day").cast("date").alias("_d")).agg(F.count(F.lit(1)).alias("n"))
-    touched = touched.groupBy(F.trunc("_d", "month").alias("month")).agg(F.sum("n").alias("recent_rows"))
-    j = full.join(kept, "month", "full_outer").join(touched, "month", "full_outer")
-    return j.select(
-        "month",
-        F.coalesce("net_all", F.lit(0)).cast(SUM4).alias("net_all"),
-        F.coalesce("net_without_recent", F.lit(0)).cast(SUM4).alias("net_without_recent"),
-        F.coalesce("recent_rows", F.lit(0)).cast("bigint").alias("recent_rows"),
-    ).withColumn("exclusion_effect", (F.col("net_all") - F.col("net_without_recent")).cast(SUM4))
+    """Stored network cost per month and writer, what was touched lately, and what exclusions take out.
+
+    ``recent_*`` count rows created or updated since ``since``. The settlements
+    on the exclusion list, and their net volume, are repeated on every writer's
+    row of their month.
+    """
+    cost = sum(F.coalesce(c, F.lit(0)) for c in ("event_cost", "volume_fee", "fixed_fee"))
+    recent = (F.col("create_time") >= F.lit(since).cast("timestamp_ntz")) | (F.col("update_time") >= F.lit(since).cast("timestamp_ntz"))
+    writes = src.records("account_amounts", "network_daily_writes").withColumn("cost", cost).withColumn("recent", recent)
+    totals = writes.groupBy(F.trunc("report_date", "month").alias("month"), "writer").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("cost").cast(SUM4).alias("cost"),
+        F.count_if("recent").alias("recent_rows"),
+        F.coalesce(F.sum(F.when(F.col("recent"), F.col("cost"))), F.lit(0)).cast(SUM4).alias("recent_cost"),
+    )
+    listed = src.records("linked_records", "settlement_exclusions").select(F.col("settlement_id").alias("id"))
+    left_out = src.live("settlements").filter(F.col("provider") == "NETWORK").join(listed, "id", "left_semi")
+    effect = left_out.groupBy(F.trunc("settlement_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("excluded_settlements"), F.sum(-F.col("billing_amount").cast("decimal(20,4)")).cast(SUM4).alias("excluded_volume")
+    )
+    j = totals.join(effect, "month", "full_outer")
+    return j.select("month", "writer", *[F.coalesce(c, F.lit(0)).cast(j.schema[c].dataType).alias(c) for c in j.columns if c not in ("month", "writer")])
 
 
 # Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.

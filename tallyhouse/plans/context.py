@@ -22,7 +22,8 @@ class Sources(Tables):
     """Source tables of one folder, with an optional cut-off for rebuilding an earlier state.
 
     ``cut_tables`` names the tables the ``as_of_update`` cut applies to; by
-    default it applies to all of them.
+    default it applies to all of them. ``settlement_window`` replaces the
+    creation dates between which network settlements are considered.
     """
 
     def __init__(
@@ -31,10 +32,12 @@ class Sources(Tables):
         root: str,
         as_of_update: str | None = None,
         cut_tables: Iterable[str] | None = None,
+        settlement_window: tuple[str, str] | None = None,
     ):
         super().__init__(spark, root, as_of_update)
         self.cut_tables = None if cut_tables is None else set(cut_tables)
         self._uncut = Tables(spark, root) if as_of_update is not None else None
+        self.settlement_window = settlement_window
         self._memo: dict = {}
         self._workspace: Workspace | None = None
 

@@ -325,6 +325,36 @@ GROUP BY ALL
 """
 
 
+CARD_WALLET_DAILY_SQL = """
+SELECT account_id, CAST(create_time AS DATE) AS create_date, business_type, status,
+       COALESCE(SUM(origin_amount), 0) AS origin_amount, COUNT(*) AS txn_count, COALESCE(SUM(fee), 0) AS fee
+FROM account_amounts WHERE record = 'card_wallet_transactions' AND delete_time IS NULL
+GROUP BY ALL
+"""
+
+FUND_SERVICE_FEES_SQL = """
+SELECT id AS fund_id, account_id, profit_date, currency, profit,
+       COALESCE(list_sum([f.amount FOR f IN fees IF f.type = 'SERVICE']), 0) AS service_fee
+FROM account_amounts WHERE record = 'fund_profits' AND delete_time IS NULL
+"""
+
+# Each owner of a transfer once: roles and own or parent intervals that name one person collapse.
+OWNER_TRANSFER_DAILY_SQL = """
+WITH reach AS (SELECT id AS account_id, id AS via FROM accounts UNION SELECT id, root_id FROM accounts WHERE root_id IS NOT NULL),
+spans AS (
+  SELECT r.account_id, u.owner_id, a.create_time AS valid_from, a.delete_time AS valid_to
+  FROM assignments a JOIN reach r ON r.via = a.account_id, LATERAL (SELECT unnest([a.sales_id, a.am_id]) AS owner_id) u
+  WHERE a.create_time IS NOT NULL AND u.owner_id IS NOT NULL
+), owned AS (
+  SELECT DISTINCT t.id, s.owner_id FROM transfers t JOIN spans s ON s.account_id = t.account_id
+  WHERE s.valid_from <= t.create_time AND (s.valid_to IS NULL OR t.create_time <= s.valid_to)
+)
+SELECT o.owner_id, account_id, CAST(create_time AS DATE) AS create_date, status, business_type_detail, business_code, currency, settlement_currency,
+       COALESCE(SUM(usd_amount), 0) AS usd_amount, COUNT(*) AS transfer_count, ROUND(COALESCE(SUM(fee * usd_rate), 0), 4) AS usd_fee
+FROM transfers JOIN owned o USING (id) WHERE delete_time IS NULL
+GROUP BY ALL
+"""
+
 TRANSFER_FX_DAILY_SQL = """
 SELECT account_id, CAST(create_time AS DATE) AS create_date, status,
   COALESCE(SUM(usd_amount) FILTER (WHERE business_type_detail = 'INBOUND' AND provider IN ('BANK_A', 'BANK_B', 'BANK_C', 'BANK_D')), 0) AS inbound_volume,

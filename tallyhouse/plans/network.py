@@ -75,24 +75,27 @@ def network_transactions(src: Sources) -> DataFrame:
 
 def live_settlements(src: Sources) -> DataFrame:
     s = src.live("settlements")
-    lo, hi = SETTLEMENT_WINDOW
+    lo, hi = src.settlement_window or SETTLEMENT_WINDOW
     return s.filter((F.col("create_time") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("create_time") < F.lit(hi).cast("timestamp_ntz")))
 
 
-def match_either_key(txns: DataFrame, settlements: DataFrame) -> DataFrame:
+def matched_pairs(txns: DataFrame, settlements: DataFrame) -> DataFrame:
     """(txn_id, settlement_id, match_type) for every pair matching on either key.
 
     The OR-join is split into two equi-joins; a pair found both ways is
-    labelled with the card-transaction id. Unmatched transactions keep one
-    row with null settlement id and match type.
+    labelled with the card-transaction id.
     """
     t = txns.select(F.col("id").alias("txn_id"), "source_id")
     s = settlements.select(F.col("id").alias("settlement_id"), F.col("transaction_id").alias("_s_tid"), "card_transaction_id")
     by_id = t.join(s, F.col("txn_id") == F.col("card_transaction_id")).select("txn_id", "settlement_id", F.lit(0).alias("_p"))
     by_source = t.join(s, F.col("source_id") == F.col("_s_tid")).select("txn_id", "settlement_id", F.lit(1).alias("_p"))
     pairs = by_id.unionByName(by_source).groupBy("txn_id", "settlement_id").agg(F.min("_p").alias("_p"))
-    pairs = pairs.withColumn("match_type", F.when(F.col("_p") == 0, F.lit("card_transaction_id")).otherwise(F.lit("source_id"))).drop("_p")
-    return t.select("txn_id").join(pairs, "txn_id", "left")
+    return pairs.withColumn("match_type", F.when(F.col("_p") == 0, F.lit("card_transaction_id")).otherwise(F.lit("source_id"))).drop("_p")
+
+
+def match_either_key(txns: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The matched pairs, and one row with null settlement id and match type for every unmatched transaction."""
+    return txns.select(F.col("id").alias("txn_id")).join(matched_pairs(txns, settlements), "txn_id", "left")
 
 
 def settlement_match(src: Sources) -> DataFrame:
@@ -110,7 +113,7 @@ def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -
     s = live_settlements(src).filter(~F.coalesce(F.col("raw_data").contains("\\u0000"), F.lit(False)))
     if excluded_settlements:
         s = s.filter(~F.col("id").isin(list(excluded_settlements)))
-    pairs = match_either_key(t, s)
+    pairs = matched_pairs(t, s)
     s_cols = s.select(
         F.col("id").alias("settlement_id"),
         "transaction_type",
@@ -120,7 +123,8 @@ def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -
         json_str("raw_data", "$.reasonCode").alias("reason_code"),
         F.expr("try_cast(substring(get_json_object(raw_data, '$.postDate'), 1, 10) AS date)").alias("post_date"),
     )
-    d = t.withColumnRenamed("id", "txn_id").join(pairs, "txn_id", "left").join(s_cols, "settlement_id", "left")
+    # Settlement columns join the pairs first: transactions without a settlement never meet on a null key.
+    d = t.withColumnRenamed("id", "txn_id").join(pairs.join(s_cols, "settlement_id"), "txn_id", "left")
     tt = F.col("transaction_type")
     return d.select(
         "txn_id",
@@ -219,7 +223,7 @@ def _refund_rows(detail: DataFrame) -> DataFrame:
     return _role_rows(d, "refund", F.col("source_id"), flags)
 
 
-def _volume_rows(detail: DataFrame) -> DataFrame:
+def volume_rows(detail: DataFrame) -> DataFrame:
     d = detail.filter(F.col("original_completion_time").isNotNull()).withColumn("report_date", to_day("original_completion_time"))
     ok = (
         F.col("business_type").isin("Consumption", "Credit")
@@ -257,7 +261,7 @@ def network_refund_counts(src: Sources, detail: DataFrame | None = None) -> Data
 
 def network_net_volume(src: Sources, detail: DataFrame | None = None) -> DataFrame:
     d = network_txn_detail(src) if detail is None else detail
-    return counted(_volume_rows(d), [], VOLUMES)
+    return counted(volume_rows(d), [], VOLUMES)
 
 
 @shared_layer(keep=False)
@@ -327,7 +331,7 @@ def network_daily(src: Sources, excluded_settlements: Sequence[int] = ()) -> Dat
     detail = network_txn_detail(src, excluded_settlements)
     auth_detail = network_auth_detail(src)
     # All five parts share one two-step aggregation over their role-tagged rows.
-    parts = [_auth_rows(detail), _refund_rows(detail), _volume_rows(detail), _decline_rows(auth_detail), _active_rows(src, auth_detail, OWNER_SNAPSHOT_AS_OF)]
+    parts = [_auth_rows(detail), _refund_rows(detail), volume_rows(detail), _decline_rows(auth_detail), _active_rows(src, auth_detail, OWNER_SNAPSHOT_AS_OF)]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)

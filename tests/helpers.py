@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "accounts", "assignments", "memberships", "monthly_ledger", "cards", "card_transactions", "settlements",
     "authorizations", "processor_messages", "transfers", "crypto_transfers", "revenue",
+    "account_amounts", "account_records", "linked_records", "rule_lists",
 ]
 
 

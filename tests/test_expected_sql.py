@@ -13,6 +13,9 @@ CASES = [
     ("crypto_daily", marts.q_crypto_daily, marts.CRYPTO_DAILY_SQL),
     ("physical_card_daily", marts.q_physical_card_daily, marts.PHYSICAL_CARD_DAILY_SQL),
     ("card_opening_daily", marts.q_card_opening_daily, marts.CARD_OPENING_DAILY_SQL),
+    ("card_wallet_daily", marts.q_card_wallet_daily, marts.CARD_WALLET_DAILY_SQL),
+    ("fund_service_fees", marts.q_fund_service_fees, marts.FUND_SERVICE_FEES_SQL),
+    ("owner_transfer_daily", marts.q_owner_transfer_daily, marts.OWNER_TRANSFER_DAILY_SQL),
     ("root_rollup", owners.q_root_rollup, owners.ROOT_ROLLUP_SQL),
     ("owner_timeline", owners.q_owner_timeline, owners.OWNER_TIMELINE_SQL),
     ("table_profile", audits.q_table_profile, audits.TABLE_PROFILE_SQL),

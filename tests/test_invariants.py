@@ -1,7 +1,10 @@
 """Invariants: incremental refresh equals full recompute, allocations reconcile, attribution keeps row counts."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import audits
 from tallyhouse.plans import issuer as I
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import owners as O
@@ -64,3 +67,16 @@ def test_channel_cost_backfill_sums_to_monthly_cost(spark, sf001):
     got = {(r["month"], r["channel"]): r["cost"] for r in per_month.join(monthly.select("month", "channel"), ["month", "channel"]).collect()}
     want = {(r["month"], r["channel"]): r["cost"] for r in monthly.collect()}
     assert got == want
+
+
+def test_layers_that_agree_differ_by_zero(spark, sf001):
+    rows = audits.layer_reconcile(Sources(spark, sf001)).collect()
+    assert {r.measure for r in rows} == {"network_net_volume", "commission_revenue"}
+    assert all(r.raw_minus_detail == r.detail_minus_daily == 0 for r in rows) and any(r.raw_value for r in rows)
+
+
+def test_separate_vendor_bills_are_allocated_in_full(spark, sf001):
+    src = Sources(spark, sf001)
+    for build in (V.acquiring_cost, V.identity_check_cost, V.subaccount_cost, V.wallet_hosting_cost):
+        months = build(src).groupBy(F.trunc("report_date", "month"), "provider", "bill").agg(F.sum("cost").alias("cost"), F.count("*").alias("n")).collect()
+        assert months and all(abs(r.bill - r.cost) <= r.n * Decimal("0.0001") for r in months)

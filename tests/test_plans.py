@@ -15,15 +15,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "raw_data" not in read_schema and "business_code" not in read_schema
 
 
-def test_version_reduction_is_computed_once_per_run(spark, sf001):
+def test_marts_rank_versions_on_used_columns_and_write_nothing(spark, sf001):
     src = Sources(spark, sf001)
-    live = src.live("card_transactions")
-    assert live is src.live("card_transactions")
-    # The layer was written as a table in the checkpoint folder: reading it back
-    # needs no ranking window, and its scan still prunes columns.
-    plan = _plan(live.select("id", "provider"))
-    assert "Window" not in plan and "FileScan parquet" in plan
-    assert "remarks" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+    plan = _plan(marts.card_daily(src))
+    scans = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert all(unused not in scan for scan in scans for unused in ("remarks", "special_source_data", "merchant_name", "raw_data"))
+    assert src._workspace is None
+    network.network_txn_detail(src)
+    assert src._workspace is not None
 
 
 def test_no_python_udf_or_cartesian_product(spark, sf001):

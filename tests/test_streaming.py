@@ -10,7 +10,7 @@ from tallyhouse.plans.context import Sources
 from tallyhouse.sources.schemas import schema
 from tallyhouse.streaming import jobs
 from helpers import spark_rows
-from tables import d, mutable, ts, write_tables
+from tables import d, money, mutable, ts, write_tables
 
 
 def _settlement(**kw):
@@ -26,7 +26,7 @@ def _settlement(**kw):
 def _feed(spark, batches):
     """A source folder holding one Parquet file per delivered batch, in delivery order."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    feed = os.path.join(root, "settlements")
+    feed = os.path.join(root, "settlements.parquet")
     sch = schema("settlements")
     for i, rows in enumerate(batches):
         data = [tuple(r.get(f.name) for f in sch.fields) for r in rows]
@@ -80,3 +80,14 @@ def test_deposit_stream_rule_differs_from_threshold(spark):
     out = jobs.deposit_activation_stream(spark, folder).collect()
     assert len(out) == 1 and out[0]["stream_activation_time"] == ts("2026-01-01 00:00:00")
     assert out[0]["deposit_total"] == Decimal("5001.0000")
+
+
+def test_deposit_that_leaves_closed_stops_counting(spark):
+    deposit = mutable(id=1, account_id=7, business_type_detail="DEPOSIT", provider="BANK_A", currency="USD", status="Closed", usd_amount=money(6000), fee=money(0), usd_rate=money(1))
+    other = {**deposit, "id": 2, "usd_amount": money(4000)}
+    root = write_tables(spark, {"accounts": [mutable(id=7)], "transfers": []})
+    feed, sch = os.path.join(root, "transfers.parquet"), schema("transfers")
+    for batch in ([deposit, other], [{**deposit, "status": "Failed", "version": 2, "update_time": ts("2026-02-01 00:00:00")}]):
+        spark.createDataFrame([tuple(r.get(f.name) for f in sch.fields) for r in batch], sch).coalesce(1).write.mode("append").parquet(feed)
+        found = jobs.deposit_activation_stream(spark, root, folder=os.path.join(root, "state")).collect()
+        assert [r.customer_id for r in found] == ([7] if len(batch) == 2 else [])
