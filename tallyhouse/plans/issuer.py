@@ -91,16 +91,24 @@ def issuer_txn_fees(src: Sources) -> DataFrame:
 
 
 @shared_layer(keep=False)
-def issuer_monthly_rates(src: Sources) -> DataFrame:
-    months = L.month_range(src.spark, *RATE_MONTHS)
+def issuer_monthly_rates(src: Sources, first: str = RATE_MONTHS[0], last: str = RATE_MONTHS[1]) -> DataFrame:
+    months = L.month_range(src.spark, first, last)
     return L.monthly_rates(src.raw("monthly_ledger"), months, [rate_tag(x) for x in ALL_FEES], "ISSUER")
 
 
+def _active_months(src: Sources) -> tuple[str, str]:
+    """First and last month with issuer transactions: every month gets its rates, not only reported ones."""
+    times = src.raw("card_transactions").filter(F.col("provider") == "ISSUER").agg(F.min("transaction_time").alias("first"), F.max("transaction_time").alias("last")).first()
+    if times["first"] is None:
+        return RATE_MONTHS
+    return times["first"].strftime("%Y-%m-01"), times["last"].strftime("%Y-%m-01")
+
+
 @shared_layer
 def issuer_daily(src: Sources) -> DataFrame:
     fees = _fees(issuer_txn_detail(src)).withColumn("report_date", to_day("transaction_time"))
     daily = fees.groupBy(*GRAIN).agg(*[half_up(F.sum(c), 4).alias(f"{x}_base") for x, c in zip(ALL_FEES, FEE_COLS)])
-    rates = issuer_monthly_rates(src)
+    rates = issuer_monthly_rates(src, *_active_months(src))
     wide = rates.groupBy("month").pivot("tag", [rate_tag(x) for x in ALL_FEES]).agg(F.first("rate"))
     for x in ALL_FEES:
         wide = wide.withColumnRenamed(rate_tag(x), f"{x}_rate")

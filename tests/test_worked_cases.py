@@ -267,3 +267,11 @@ def test_owner_fan_out_counts_each_person_once(spark):
     })
     rows = M.owner_card_daily(Sources(spark, folder)).collect()
     assert sorted((r["owner_id"], r["account_id"], r["txn_count"]) for r in rows) == [(7, 11, 1), (8, 11, 1)]
+
+
+def test_issuer_months_beyond_the_reported_ones_get_the_default_rate(spark):
+    default = mutable(id=1, product_line="CARD", provider="ISSUER", tag="ISSUER_VRM_RATE", statistics_time=ts("2099-01-01 00:00:00"), amount=money("0.5"), detail="default")
+    rows = [_card_txn(id=i, provider="ISSUER", usd_amount=money(20), transaction_time=ts(day)) for i, day in ((1, "2026-03-05 00:00:00"), (2, "2026-09-05 00:00:00"))]
+    folder = write_tables(spark, {"card_transactions": rows, "monthly_ledger": [default], "assignments": [], "accounts": []})
+    daily = {r.report_date.isoformat(): (r.vrm_rate, r.service_rate) for r in I.issuer_daily(Sources(spark, folder)).collect()}
+    assert daily == {"2026-03-05": (Decimal("0.5"), 1), "2026-09-05": (Decimal("0.5"), 1)}
