@@ -27,10 +27,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def zero_if_null(c: str | Column, dtype: str = MONEY) -> Column:
-    return F.coalesce(col(c).cast(dtype), F.lit(0).cast(dtype))
-
-
 def half_up(c: str | Column, scale: int = 4, dtype: str | None = SUM4) -> Column:
     """Round half away from zero (Spark's ``round`` on decimals is HALF_UP)."""
     out = F.round(col(c), scale)
@@ -78,10 +74,6 @@ def days_in_month(c: str | Column) -> Column:
     return F.dayofmonth(F.last_day(col(c)))
 
 
-def ntz(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def day(text: str) -> Column:
     return F.lit(text).cast("date")
 

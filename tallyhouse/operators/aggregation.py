@@ -1,25 +1,13 @@
-"""Aggregation building blocks: many conditional distinct counts at once, and
-aligning metric sets from several sources on one grain."""
+"""Aligning metric sets from several sources on one grain."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_flag_counts(rows: DataFrame, grain: Sequence[str], key: str, flags: dict[str, Column]) -> DataFrame:
-    """Per grain, the number of distinct ``key`` values with at least one row meeting each flag.
-
-    One row per (grain, key) with the maximum of each flag, then sums per
-    grain: two hash aggregations with map-side combine, instead of the row
-    expansion Spark uses for several ``count(distinct ...)`` columns.
-    """
-    per_key = rows.groupBy(*grain, key).agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()])
-    return per_key.groupBy(*grain).agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
-
-
 def merge_metrics(frames: Sequence[DataFrame], grain: Sequence[str], counts: Sequence[str], amounts: Sequence[str], amount_type: str = "decimal(38,4)") -> DataFrame:
     """Align metric sets on one grain by union and sum: absent metrics are 0 and null keys group together."""
     merged = frames[0]

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .schemas import schema
-
 AUTH_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 EXTRACT_COLUMNS = ["auth_txn_guid", "card_proxy", "request_description", "response_code", "reason_code", "merchant_country", "txn_amount"]
 
@@ -22,12 +20,6 @@ def period_union(frames: Mapping[str, DataFrame], origin: str = "extract_month")
     return out
 
 
-def read_extracts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read one Parquet extract per period with the declared schema and union them."""
-    declared = schema("authorizations")
-    return period_union({p: spark.read.schema(declared).parquet(path).drop("extract_month") for p, path in paths.items()})
-
-
 def parse_auth_time(c: str = "trans_date_time"):
     """12-hour US timestamps (``MM/dd/yyyy hh:mm:ss AM``); any other form is null."""
     return F.try_to_timestamp(F.col(c), F.lit(AUTH_TIME_FORMAT)).cast("timestamp_ntz")
