@@ -9,12 +9,12 @@ are joined to them once.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, SUM8, business_key, midnight
+from ..functions.columns import SUM4, SUM8, business_key, ledger_month, midnight
 from ..operators.sizing import bounded
 from ..operators.temporal import owner_ids, top_level
 from . import issuer as I
@@ -37,6 +37,13 @@ PAY_DAY = 12
 
 LINE_KEY = ["line_month", "customer_id", "category", "metric_code", "provider", "source_type", "payout_stage", "collection_month"]
 
+FROZEN = "frozen"
+SNAPSHOT_COLUMNS = ["snapshot_date", *LINE_KEY, "sales_id", "am_id", "rule_code", "rate", "rev", "profit", "commission"]
+SNAPSHOT_TYPES = {c: "string" for c in ["category", "metric_code", "provider", "source_type", "payout_stage", "rule_code", "batch"]}
+SNAPSHOT_TYPES |= {c: "date" for c in ["snapshot_date", "line_month", "collection_month"]}
+SNAPSHOT_TYPES |= {c: "bigint" for c in ["customer_id", "sales_id", "am_id", "owner_id", "line_count"]}
+SNAPSHOT_TYPES |= {c: "decimal(38,4)" for c in ["rev", "revenue", "profit", "commission"]} | {"rate": "decimal(10,6)"}
+
 # Rule templates: (kind, rule_code, product, item, base_type, age_min, age_max, rate, invite_type, priority)
 RULE_TEMPLATES = [
     ("ordinary", "gp_CARD_0_180", "CARD", None, "gp", 0, 180, 0.12, "all", 100),
@@ -260,49 +267,73 @@ def commission_estimate(src: Sources) -> DataFrame:
     )
 
 
-def commission_snapshot(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE) -> DataFrame:
+def snapshot_lines(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE) -> DataFrame:
+    """The commission lines of a month with their rule and rate, dated as a snapshot."""
     e = commission_estimate(src).filter(F.col("line_month") == F.lit(month).cast("date"))
-    return e.select(
-        F.lit(snapshot_date).cast("date").alias("snapshot_date"),
-        *LINE_KEY,
-        "sales_id",
-        "am_id",
-        "rule_code",
-        "rate",
-        "rev",
-        "profit",
-        "commission",
-    )
+    return e.select(F.lit(snapshot_date).cast("date").alias("snapshot_date"), *SNAPSHOT_COLUMNS[1:])
 
 
 def owner_totals(snapshot: DataFrame) -> DataFrame:
-    """Current-payout totals per owner; each distinct owner of a line gets full credit."""
-    s = snapshot.filter(F.col("payout_stage") == "current").withColumn("owner_id", F.explode(owner_ids("sales_id", "am_id")))
+    """Current-payout totals of every owner in a snapshot; each distinct owner of a line gets full credit."""
+    s = snapshot.withColumn("owner_id", F.explode(owner_ids("sales_id", "am_id")))
+    current = F.col("payout_stage") == "current"
     return s.groupBy("snapshot_date", "line_month", "owner_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.coalesce(F.sum("rev"), F.lit(0)).cast(SUM4).alias("revenue"),
-        F.coalesce(F.sum("commission"), F.lit(0)).cast(SUM4).alias("commission"),
+        F.count(F.when(current, F.lit(1))).alias("line_count"),
+        F.coalesce(F.sum(F.when(current, F.col("rev"))), F.lit(0)).cast(SUM4).alias("revenue"),
+        F.coalesce(F.sum(F.when(current, F.col("commission"))), F.lit(0)).cast(SUM4).alias("commission"),
     )
 
 
+class SnapshotStore:
+    """Frozen commission snapshots and their owner totals, stored in one folder.
+
+    Lines are partitioned by snapshot date, month and batch: the frozen lines
+    are one batch and every top-up is another. Writing a batch again replaces
+    it alone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.lines_path, self.totals_path = f"{folder}/commission_snapshot", f"{folder}/commission_by_owner"
+
+    def freeze(self, lines: DataFrame) -> None:
+        """Store a snapshot, then its owner totals from the stored lines."""
+        self._write(lines.withColumn("batch", F.lit(FROZEN)), self.lines_path, "batch")
+        dates = lines.select("snapshot_date", "line_month").distinct()
+        frozen = self.lines(FROZEN).join(F.broadcast(dates), ["snapshot_date", "line_month"], "left_semi")  # one row a snapshot
+        self._write(owner_totals(frozen), self.totals_path)
+
+    def add(self, lines: DataFrame, batch: str) -> None:
+        """Store late lines beside the frozen ones; owner totals stay as written."""
+        self._write(lines.withColumn("batch", F.lit(batch)), self.lines_path, "batch")
+
+    def lines(self, batch: str) -> DataFrame:
+        return self._read(self.lines_path, [*SNAPSHOT_COLUMNS, "batch"]).filter(F.col("batch") == batch).drop("batch")
+
+    def totals(self) -> DataFrame:
+        return self._read(self.totals_path, ["snapshot_date", "line_month", "owner_id", "line_count", "revenue", "commission"])
+
+    def _write(self, df: DataFrame, path: str, *more: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "line_month", *more).parquet(path)
+
+    def _read(self, path: str, columns: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(", ".join(f"{c} {SNAPSHOT_TYPES[c]}" for c in columns)).parquet(path).select(*columns)
+
+
+def stored_snapshot(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE) -> SnapshotStore:
+    store = SnapshotStore(src.spark, src.folder("commission"))
+    store.freeze(snapshot_lines(src, month, snapshot_date))
+    return store
+
+
+def commission_snapshot(src: Sources) -> DataFrame:
+    """Freeze a month's commission lines and return them as stored."""
+    return stored_snapshot(src).lines(FROZEN)
+
+
 def commission_by_owner(src: Sources) -> DataFrame:
-    return owner_totals(commission_snapshot(src))
-
-
-def write_commission_snapshot(snapshot: DataFrame, folder: str) -> None:
-    """Write a snapshot and its owner totals, replacing only that snapshot date's partition."""
-    spark = snapshot.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshot.write.mode("overwrite").partitionBy("snapshot_date").parquet(os.path.join(folder, "commission_snapshot"))
-        written = spark.read.parquet(os.path.join(folder, "commission_snapshot"))
-        dates = [r[0] for r in snapshot.select("snapshot_date").distinct().collect()]
-        owner_totals(written.filter(F.col("snapshot_date").isin(dates))).write.mode("overwrite").partitionBy("snapshot_date").parquet(
-            os.path.join(folder, "commission_by_owner")
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Owner totals of a frozen snapshot, as stored with it."""
+    return stored_snapshot(src).totals()
 
 
 def commission_overview(src: Sources) -> DataFrame:
@@ -330,12 +361,8 @@ def payout_schedule(src: Sources) -> DataFrame:
     )
 
 
-def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE, as_of: str = TOPUP_AS_OF) -> DataFrame:
-    """Price API bills that arrived after the snapshot and add them as future payouts.
-
-    Existing snapshot lines and owner totals are not touched: the added lines
-    are future payouts, and owner totals count current payouts only.
-    """
+def late_lines(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE, as_of: str = TOPUP_AS_OF) -> DataFrame:
+    """API bills of a month that arrived after its snapshot, priced as future payouts."""
     r = src.raw("revenue").filter(
         (F.col("category") == "API")
         & (F.trunc("settlement_month", "month") == F.lit(month).cast("date"))
@@ -357,11 +384,65 @@ def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date:
         F.lit(snapshot_date).cast("date").alias("snapshot_date"),
         "line_month",
         "customer_id",
+        "category",
         "metric_code",
+        F.lit(None).cast("string").alias("provider"),
+        F.lit("api_receivable").alias("source_type"),
         F.lit("future").alias("payout_stage"),
-        "sales_id",
-        "rev",
-        "commission",
+        F.lit(None).cast("date").alias("collection_month"),
+        *SNAPSHOT_COLUMNS[9:],
+    )
+
+
+def late_billing_topup(src: Sources, month: str = SNAPSHOT_MONTH, snapshot_date: str = SNAPSHOT_DATE, as_of: str = TOPUP_AS_OF) -> DataFrame:
+    """Add a month's late API bills to its frozen snapshot and return the added lines.
+
+    The snapshot is built from the revenue known on its date. Its lines and
+    owner totals are left as written.
+    """
+    known = Sources(src.spark, src.root, as_of_update=snapshot_date, cut_tables=["revenue"])
+    store, batch = stored_snapshot(known, month, snapshot_date), f"late_until_{as_of}"
+    store.add(late_lines(src, month, snapshot_date, as_of), batch)
+    return store.lines(batch).select("snapshot_date", "line_month", "customer_id", "metric_code", "payout_stage", "sales_id", "rev", "commission")
+
+
+# Hand-entered amounts of a customer: (tag, measure, sign).
+ADJUSTMENT_TAGS = [
+    ("OFFLINE_API_INCOME", "offline_income", 1),
+    ("OFFLINE_PHYSICAL_CARD_FEE", "offline_income", 1),
+    ("OFFLINE_REFUND", "refund", 1),
+    ("INCOME_ADJUSTMENT_INCREASE", "income_correction", 1),
+    ("INCOME_ADJUSTMENT_DECREASE", "income_correction", -1),
+    ("CASHBACK_ADJUSTMENT_INCREASE", "cashback_correction", 1),
+    ("CASHBACK_ADJUSTMENT_DECREASE", "cashback_correction", -1),
+]
+
+
+def ledger_adjustments(src: Sources) -> DataFrame:
+    """Revenue and cashback of each top-level customer, month and product line after hand-entered amounts.
+
+    Offline income and income corrections add to revenue and refunds reduce
+    it; cashback corrections change cashback alone. A customer with ledger rows
+    but no revenue in a month has a row as well.
+    """
+    tags = F.broadcast(src.spark.createDataFrame(ADJUSTMENT_TAGS, "tag string, measure string, sign int"))
+    entries = src.records("account_amounts", "customer_ledger").join(tags, "tag")
+    entries = entries.select(ledger_month().alias("month"), "account_id", "product_line", "measure", (F.col("amount") * F.col("sign")).cast(SUM4).alias("amount"))
+    kind = F.when(F.col("metric_code") == "CARD_CASHBACK", F.lit("cashback")).otherwise(F.lit("revenue"))
+    billed = src.raw("revenue").select(
+        F.trunc("stat_date", "month").alias("month"), "account_id", F.col("category").alias("product_line"), kind.alias("measure"), _revenue_value().cast(SUM4).alias("amount")
+    )
+    rows = top_level(billed.unionByName(entries), src.accounts)
+
+    def total(measure: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("measure") == measure, F.col("amount"))), F.lit(0)).cast(SUM4).alias(measure)
+
+    measures = ["revenue", "offline_income", "income_correction", "refund", "cashback", "cashback_correction"]
+    out = rows.groupBy("month", "customer_id", "product_line").agg(*[total(m) for m in measures])
+    return out.select(
+        "*",
+        (F.col("revenue") + F.col("offline_income") + F.col("income_correction") - F.col("refund")).cast(SUM4).alias("adjusted_revenue"),
+        (F.col("cashback") + F.col("cashback_correction")).cast(SUM4).alias("adjusted_cashback"),
     )
 
 
@@ -422,3 +503,4 @@ q_commission_overview = _q(commission_overview)
 q_payout_schedule = _q(payout_schedule)
 q_late_billing_topup = _q(late_billing_topup)
 q_crypto_acceptance_cost = _q(crypto_acceptance_cost)
+q_ledger_adjustments = _q(ledger_adjustments)

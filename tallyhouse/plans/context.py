@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 import functools
+import inspect
 import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import midnight
 from ..operators.temporal import attribute_owners, candidate_lists, owner_candidates, owner_timeline
+from ..sources.stored import MonthTable
 from ..sources.tables import Tables, current_rows, live
 from ..workspace import Workspace
 
@@ -39,6 +42,7 @@ class Sources(Tables):
         self._uncut = Tables(spark, root) if as_of_update is not None else None
         self.settlement_window = settlement_window
         self._memo: dict = {}
+        self._given: dict[str, DataFrame] = {}
         self._workspace: Workspace | None = None
 
     def memo(self, key, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
@@ -49,13 +53,38 @@ class Sources(Tables):
         """
         if key not in self._memo:
             df = build()
-            if keep:
-                self._workspace = self._workspace or Workspace(self.spark)
-                df = self._workspace.save(df, _layer_name(key))
-            self._memo[key] = df
+            self._memo[key] = self.save(df, _layer_name(key)) if keep else df
         return self._memo[key]
 
+    @property
+    def workspace(self) -> Workspace:
+        self._workspace = self._workspace or Workspace(self.spark)
+        return self._workspace
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table of this run and return it as read back."""
+        return self.workspace.save(df, name)
+
+    def folder(self, name: str) -> str:
+        """Where jobs that get no folder of the caller's store their tables: they last as long as the application."""
+        return f"{self.workspace.folder}/stored/{name}"
+
+    def month_table(self, name: str, day: str, month: str = "month") -> MonthTable:
+        return MonthTable(self.spark, self.folder(name), day, month)
+
+    def with_table(self, name: str, rows: DataFrame) -> Sources:
+        """The same sources with other rows in one table, for computing a part of a layer."""
+        part = copy.copy(self)
+        part._memo, part._given = {}, {**self._given, name: rows}
+        return part
+
+    def keep_live(self, name: str, columns: Sequence[str]) -> None:
+        """Rank the versions of a table once, on the given columns, for a job that reads them many times."""
+        self._memo[("live", name)] = self.save(self.live(name).select(*columns), f"live_{name}")
+
     def raw(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         if self._uncut is not None and self.cut_tables is not None and name not in self.cut_tables:
             return self._uncut.raw(name)
         return super().raw(name)
@@ -119,10 +148,14 @@ def shared_layer(fn=None, *, keep: bool = True):
     """
 
     def decorate(f):
+        signature = inspect.signature(f)
+
         @functools.wraps(f)
         def wrapper(src: Sources, *args, **kwargs):
+            given = signature.bind(src, *args, **kwargs)
+            given.apply_defaults()
             try:
-                key = (f.__module__, f.__qualname__, args, tuple(sorted(kwargs.items())))
+                key = (f.__module__, f.__qualname__, *list(given.arguments.values())[1:])
                 hash(key)
             except TypeError:
                 return f(src, *args, **kwargs)

@@ -230,7 +230,6 @@ def _q(fn):
     return run
 
 
-q_card_channel_cost_backfill = _q(card_channel_cost_backfill)
 q_total_cost_daily = _q(total_cost_daily)
 q_gross_profit_daily = _q(gross_profit_daily)
 q_channel_cost_summary = _q(channel_cost_summary)

@@ -254,7 +254,3 @@ def q_issuer_fixed_fee(spark: SparkSession, root: str) -> DataFrame:
 
 def q_issuer_cost_daily(spark: SparkSession, root: str) -> DataFrame:
     return issuer_cost_daily(Sources(spark, root))
-
-
-def q_issuer_gross_profit_daily(spark: SparkSession, root: str) -> DataFrame:
-    return issuer_gross_profit_daily(Sources(spark, root))

@@ -102,8 +102,15 @@ def settlement_match(src: Sources) -> DataFrame:
     return match_either_key(network_transactions(src), live_settlements(src))
 
 
+def without_settlements(settlements: DataFrame, excluded: Sequence[int] | DataFrame) -> DataFrame:
+    """Leave out the settlements that a list of ids, or a table with a column settlement_id, names."""
+    if isinstance(excluded, DataFrame):
+        return settlements.join(excluded.select(F.col("settlement_id").alias("id")), "id", "left_anti")
+    return settlements.filter(~F.col("id").isin(list(excluded))) if excluded else settlements
+
+
 @shared_layer
-def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -> DataFrame:
+def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] | DataFrame = ()) -> DataFrame:
     t = network_transactions(src).filter(F.col("business_type").isin("Consumption", "Credit"))
     t = t.filter(~F.coalesce(F.col("merchant_name").startswith(EXCLUDED_MERCHANT_PREFIX), F.lit(False)))
     cards = src.raw("cards").select(F.col("id").alias("_card_id"), F.col("type").alias("card_org"))
@@ -111,8 +118,7 @@ def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] = ()) -
     t = t.withColumn("txn_time", F.coalesce("transaction_time", "original_completion_time"))
     t = src.attribute(t, "txn_time")
     s = live_settlements(src).filter(~F.coalesce(F.col("raw_data").contains("\\u0000"), F.lit(False)))
-    if excluded_settlements:
-        s = s.filter(~F.col("id").isin(list(excluded_settlements)))
+    s = without_settlements(s, excluded_settlements)
     pairs = matched_pairs(t, s)
     s_cols = s.select(
         F.col("id").alias("settlement_id"),
@@ -327,7 +333,7 @@ def active_cards_monthly(src: Sources, auth_detail: DataFrame | None = None, as_
 
 
 @shared_layer
-def network_daily(src: Sources, excluded_settlements: Sequence[int] = ()) -> DataFrame:
+def network_daily(src: Sources, excluded_settlements: Sequence[int] | DataFrame = ()) -> DataFrame:
     detail = network_txn_detail(src, excluded_settlements)
     auth_detail = network_auth_detail(src)
     # All five parts share one two-step aggregation over their role-tagged rows.
@@ -359,8 +365,8 @@ def network_fixed_fee(src: Sources, daily: DataFrame | None = None) -> DataFrame
 
 
 @shared_layer(keep=False)
-def network_cost_daily(src: Sources) -> DataFrame:
-    daily = network_daily(src)
+def network_cost_daily(src: Sources, excluded_settlements: Sequence[int] | DataFrame = ()) -> DataFrame:
+    daily = network_daily(src, excluded_settlements)
     fixed = network_fixed_fee(src, daily).select(*GRAIN, "fixed_fee")
     event = F.col("active_card_count") * F.lit(ACTIVE_CARD_RATE).cast("decimal(10,4)")
     for c, r in EVENT_RATES.items():

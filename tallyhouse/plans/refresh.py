@@ -1,9 +1,9 @@
 """Incremental refresh jobs, raw mirrors and ledger revisions.
 
-Each refresh rebuilds the earlier state of a target from the versions that
-existed at a cut-off, derives the scopes that later changes touch, and
-replaces exactly those scopes with freshly computed rows. The refreshed
-target must equal a full recompute.
+A refresh derives the scopes that changes touch, computes fresh rows from the
+source rows inside them and replaces exactly these scopes in a stored table,
+which then equals a full recompute. The jobs here first store the target as
+it stood at a cut-off and then refresh it with the changes since.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import SUM4, ledger_month, to_day
 from ..operators.refresh import in_window, null_safe_match, preview_scopes, replace_period, replace_scopes
 from ..sources import ledger as L
-from ..sources.tables import current_rows
+from ..sources.stored import MonthTable, in_months, months_between, months_of
+from ..sources.tables import current_rows, live
 from . import costs as C
 from . import issuer as I
 from . import marts as M
@@ -24,8 +25,7 @@ from .context import GRAIN, Sources
 
 CUT = "2026-06-15 00:00:00"
 WINDOW = ("2026-06-15", "2026-07-01")
-# Changes after the cut-off with no upper bound: every version the earlier state lacks.
-SINCE_CUT = ("2026-06-15", "9999-12-31")
+OPEN_END = "9999-12-31"
 SCOPE_WINDOW = ("2026-06-01", "2026-07-01")
 AS_OF = "2026-07-01 00:00:00"
 REPORT_MONTHS = ("2025-07-01", "2026-06-01")
@@ -61,15 +61,39 @@ def ledger_scopes(src: Sources, window: tuple[str, str] = SCOPE_WINDOW) -> DataF
     return ledger_scopes_of(src.raw("monthly_ledger"), src.spark, *window)
 
 
-def card_mart_key_refresh(src: Sources, cut: str = CUT) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    target = M.card_daily(before)
+def _before(src: Sources, cut: str, *tables: str) -> Sources:
+    """The sources as they stood at ``cut``, in the named tables or, without names, in all."""
+    return Sources(src.spark, src.root, as_of_update=cut, cut_tables=tables or None)
+
+
+def _card_mart_rows(src: Sources, near: DataFrame) -> DataFrame:
+    """Card mart groups from the transactions with an id in ``near``, all versions of each considered."""
+    versions = src.raw("card_transactions").join(near.distinct(), "id", "left_semi")
+    return M.card_daily_from(M.card_rows(src, live(current_rows(versions))))
+
+
+def refresh_card_mart(src: Sources, mart: MonthTable, since: str) -> None:
+    """Replace the groups of a stored card mart that versions stamped from ``since`` on touch.
+
+    A changed id touches the groups of its old and new versions. Only ids with a
+    version in a touched group are ranked and aggregated, and only months with
+    such a group are rewritten.
+    """
     raw = src.raw("card_transactions")
-    changed_ids = raw.filter(F.col("update_time") >= F.lit(cut).cast("timestamp_ntz")).select("id").distinct()
-    versions = raw.join(changed_ids, "id", "left_semi")
-    keys = M.card_rows(src, versions).select(*M.CARD_KEYS)
-    fresh = M.card_daily(src)
-    return replace_scopes(target, fresh, keys, M.CARD_KEYS)
+    changed = raw.filter(F.col("update_time") >= F.lit(since).cast("timestamp_ntz")).select("id").distinct()
+    keys = M.card_rows(src, raw.join(changed, "id", "left_semi")).select(*M.CARD_KEYS).distinct()
+    keys = src.save(keys, "touched_card_groups")
+    dated = raw.withColumn("create_date", to_day("create_time"))
+    near = null_safe_match(dated, keys, [k for k in M.CARD_KEYS if k != "first_six"], "left_semi").select("id")
+    months = months_of(keys, "create_date")
+    mart.replace(replace_scopes(mart.read(months), _card_mart_rows(src, near), keys, M.CARD_KEYS), months)
+
+
+def card_mart_key_refresh(src: Sources, cut: str = CUT) -> DataFrame:
+    """The card mart as built at ``cut``, stored, then refreshed with the changes since."""
+    mart = src.month_table("card_daily", "create_date").write(M.card_daily(_before(src, cut, "card_transactions")))
+    refresh_card_mart(src, mart, cut)
+    return mart.read()
 
 
 def _issuer_scopes(src: Sources, window: tuple[str, str] = WINDOW) -> tuple[DataFrame, DataFrame]:
@@ -82,66 +106,76 @@ def _month_key(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc("report_date", "month"))
 
 
-def issuer_daily_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
-    """Refresh the issuer daily fact built before ``cut`` so that it equals a full recompute.
+def refresh_issuer_daily(src: Sources, daily: MonthTable, fixed: MonthTable, window: tuple[str, str]) -> None:
+    """Bring the stored issuer fact and its fixed-fee rows up to date with the changes in ``window``.
 
-    Scopes come from every change since the cut-off, including changes
-    stamped after the reporting window, which would otherwise leave stale rows.
+    Changed (day, customer) scopes and months with a changed ledger row are
+    computed anew from the transactions that have a version in them. One change
+    moves every share of a month's bill, so fixed fees are replaced by whole
+    months, from the refreshed fact.
     """
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    days, months = _issuer_scopes(src, SINCE_CUT)
-    target = _month_key(I.issuer_daily(before))
-    fresh = _month_key(I.issuer_daily(src))
-    # Day scopes replace daily rows; reopened ledger months replace whole months.
-    step = replace_scopes(target, fresh, days, ["report_date", "account_id"])
-    step = replace_scopes(step, fresh, months, ["month"])
-    return step.select(*GRAIN, "reimbursement_base", "service_base", "incentive_rebate_base")
-
-
-def issuer_fixed_fee_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
-    """Fixed-fee rows: one change moves every share of its month, so scopes widen to months."""
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    days, months = _issuer_scopes(src, SINCE_CUT)
-    all_months = days.select(F.trunc("report_date", "month").alias("month")).unionByName(months).distinct()
-    target = _month_key(I.issuer_fixed_fee(before))
-    fresh = _month_key(I.issuer_fixed_fee(src))
-    return replace_scopes(target, fresh, all_months, ["month"]).drop("month")
+    days, ledger_months = _issuer_scopes(src, window)
+    days = src.save(days, "touched_issuer_days")
+    reopened = months_of(ledger_months, "month")
+    if reopened and default_rates_changed(src, window):
+        reopened = sorted({*reopened, *months_of(daily.read(), "report_date")})
+    raw = src.raw("card_transactions")
+    dated = raw.filter(F.col("provider") == "ISSUER").withColumn("report_date", to_day("transaction_time"))
+    in_days = null_safe_match(dated, days, ["report_date", "account_id"], "left_semi").select("id")
+    in_reopened = _month_key(dated).filter(in_months("month", reopened)).select("id")
+    near = in_days.unionByName(in_reopened).distinct()
+    fresh = _month_key(I.issuer_daily(src.with_table("card_transactions", raw.join(near, "id", "left_semi"))))
+    touched = sorted({*months_of(days, "report_date"), *reopened})
+    months = src.spark.createDataFrame([(m,) for m in reopened], "month date")
+    step = replace_scopes(_month_key(daily.read(touched)), fresh, days, ["report_date", "account_id"])
+    daily.replace(replace_scopes(step, fresh, months, ["month"]).drop("month"), touched)
+    fixed.replace(I.issuer_fixed_fee(src, daily.read(touched)), touched)
+
+
+def default_rates_changed(src: Sources, window: tuple[str, str], provider: str = "ISSUER") -> bool:
+    """Whether a default rate row changed, which reopens every month."""
+    rows = src.raw("monthly_ledger").filter((F.col("provider") == provider) & (F.year("statistics_time") == L.DEFAULT_YEAR))
+    return not rows.filter(in_window(["create_time", "update_time", "delete_time"], *window)).isEmpty()
+
+
+def issuer_daily_scope_refresh(src: Sources, cut: str = CUT) -> DataFrame:
+    """The issuer fact as built at ``cut``, stored, then refreshed with every change since."""
+    before = _before(src, cut, "card_transactions")
+    daily = src.month_table("issuer_daily", "report_date").write(I.issuer_daily(before))
+    fixed = src.month_table("issuer_fixed_fee", "report_date").write(I.issuer_fixed_fee(before))
+    refresh_issuer_daily(src, daily, fixed, (cut, OPEN_END))
+    return daily.read().select(*GRAIN, "reimbursement_base", "service_base", "incentive_rebate_base")
 
 
 def refresh_preview(src: Sources, cut: str = CUT) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
     days, _ = _issuer_scopes(src)
-    target = I.issuer_daily(before)
+    target = I.issuer_daily(_before(src, cut, "card_transactions"))
     hit = preview_scopes(target, days, ["report_date", "account_id"])
     rows = hit.groupBy(F.trunc("report_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("rows_to_replace"))
     scopes = days.groupBy(F.trunc("report_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("scope_count"))
     return rows.join(scopes, "month", "left").select("month", F.coalesce("scope_count", F.lit(0)).cast("bigint").alias("scope_count"), "rows_to_replace")
 
 
+def backfill_card_mart(src: Sources, mart: MonthTable, period: tuple[str, str]) -> None:
+    """Replace a period of the stored card mart, reading only transactions with a version created in it."""
+    start, end = (F.lit(d).cast("date") for d in period)
+    day = to_day("create_time")
+    near = src.raw("card_transactions").filter((day >= start) & (day < end)).select("id")
+    months = months_between(*period)
+    mart.replace(replace_period(mart.read(months), _card_mart_rows(src, near), "create_date", *period), months)
+
+
 def period_backfill(src: Sources, period: tuple[str, str] = PERIOD, cut: str = PERIOD_CUT) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    target = M.card_daily(before)
-    fresh = M.card_daily(src)
-    out = replace_period(target, fresh, "create_date", *period)
-    lo, hi = F.lit(period[0]).cast("date"), F.lit(period[1]).cast("date")
-    out = out.filter((F.col("create_date") >= lo) & (F.col("create_date") < hi))
-    return out.select("account_id", "create_date", "status", "provider", "first_six", "business_type", "original_amount", "txn_count")
-
-
-def write_period(df: DataFrame, folder: str, partition_col: str = "create_month") -> None:
-    """Overwrite only the month partitions present in ``df`` (backfill and month-end close)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn(partition_col, F.trunc("create_date", "month")).write.mode("overwrite").partitionBy(partition_col).parquet(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """One period of the card mart as built at ``cut``, stored, then replaced by a recompute of that period."""
+    mart = src.month_table("card_daily_backfilled", "create_date").write(M.card_daily(_before(src, cut, "card_transactions")))
+    backfill_card_mart(src, mart, period)
+    start, end = (F.lit(d).cast("date") for d in period)
+    out = mart.read(months_between(*period)).filter((F.col("create_date") >= start) & (F.col("create_date") < end))
+    return out.select(*M.CARD_KEYS, "original_amount", "txn_count")
 
 
 def retire_obsolete_fees(src: Sources, cut: str = CUT, as_of: str = AS_OF) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions", "settlements"])
-    old = N.network_fixed_fee(before)
+    old = N.network_fixed_fee(_before(src, cut, "card_transactions", "settlements"))
     fresh = N.network_fixed_fee(src)
     gone = null_safe_match(old, fresh.select(*GRAIN), GRAIN, "left_anti")
     return gone.select(*GRAIN, F.lit(0).cast(SUM4).alias("fixed_fee"), F.lit(as_of).cast("timestamp_ntz").alias("delete_time"))
@@ -171,13 +205,20 @@ def affected_months(src: Sources, start: str, end: str) -> DataFrame:
     return months.unionByName(ledger).distinct()
 
 
+def refresh_cost_profit(src: Sources, cost: MonthTable, profit: MonthTable, months: list) -> None:
+    """Replace the given months of the stored total cost and gross profit."""
+    for table, fresh in ((cost, C.total_cost_daily(src)), (profit, C.gross_profit_daily(src))):
+        table.replace(_month_key(fresh).filter(in_months("month", months)).drop("month"), months)
+
+
 def cost_profit_refresh(src: Sources, cut: str = CUT) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut)
-    months = affected_months(src, *WINDOW)
-    target = _month_key(C.gross_profit_daily(before))
-    fresh = _month_key(C.gross_profit_daily(src))
-    refreshed = replace_scopes(target, fresh, months, ["month"])
-    return null_safe_match(refreshed, months, ["month"], "left_semi").drop("month")
+    """Total cost and gross profit as built at ``cut``, stored, then brought up to date; returns the profit of the months that moved."""
+    before = _before(src, cut)
+    cost = src.month_table("total_cost_daily", "report_date").write(C.total_cost_daily(before))
+    profit = src.month_table("gross_profit_daily", "report_date").write(C.gross_profit_daily(before))
+    months = months_of(affected_months(src, *WINDOW), "month")
+    refresh_cost_profit(src, cost, profit, months)
+    return profit.read(months)
 
 
 def mirror_rows(txns: DataFrame) -> DataFrame:
@@ -191,38 +232,35 @@ def mirror_rows(txns: DataFrame) -> DataFrame:
     ).select(*MIRROR_COLUMNS, "is_deleted", "dt")
 
 
-def card_transaction_mirror(src: Sources) -> DataFrame:
-    return mirror_rows(src.raw("card_transactions"))
+def card_transaction_mirror(src: Sources, folder: str | None = None) -> DataFrame:
+    """Upsert every card transaction into the mirror table in ``folder`` and return the mirror."""
+    folder = folder or src.folder("card_transaction_mirror")
+    upsert_mirror(mirror_rows(src.raw("card_transactions")), folder)
+    return src.spark.read.parquet(folder).select(*MIRROR_COLUMNS, "is_deleted", "dt")
 
 
 def upsert_mirror(fresh: DataFrame, folder: str, key: str = "id") -> None:
     """Upsert mirror rows by key into a dt-partitioned table, rewriting only touched partitions.
 
     A row replaces the stored row of its key when its (version, update time)
-    is not lower, so replays and reruns leave the table unchanged.
+    is not lower, so replays and reruns leave the table unchanged. A key keeps
+    its creation date, and with it its partition.
     """
     spark = fresh.sparkSession
-    merged = fresh
+    rows = fresh
     try:
-        stored = spark.read.parquet(folder)
+        stored = spark.read.parquet(folder).select(*fresh.columns)
     except AnalysisException:
         stored = None
     if stored is not None:
-        dts = fresh.select("dt").distinct()
-        merged = stored.join(F.broadcast(dts), "dt", "left_semi").select(*fresh.columns).unionByName(fresh)
-    merged = current_rows(merged, key).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("dt").parquet(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows = current_rows(null_safe_match(stored, fresh.select("dt"), ["dt"], "left_semi").unionByName(fresh), key)
+    spread = rows.hint("rebalance", F.col("dt"))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(folder)
 
 
 def mirror_field_diff(src: Sources, cut: str = CUT) -> DataFrame:
-    before = Sources(src.spark, src.root, as_of_update=cut, cut_tables=["card_transactions"])
-    target = card_transaction_mirror(before)
-    source = card_transaction_mirror(src).filter(F.col("update_time") >= F.lit(cut).cast("timestamp_ntz"))
+    target = mirror_rows(_before(src, cut, "card_transactions").raw("card_transactions"))
+    source = mirror_rows(src.raw("card_transactions")).filter(F.col("update_time") >= F.lit(cut).cast("timestamp_ntz"))
     fields = ["status", "usd_amount", "is_deleted", "version"]
     t = target.select("id", *[F.col(c).alias(f"_t_{c}") for c in fields], F.lit(True).alias("_present"))
     j = source.join(t, "id", "left")

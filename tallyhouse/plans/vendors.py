@@ -204,6 +204,7 @@ SEPARATE_RULES = [
     VendorRule("subaccount_cost", "BANKING", ("CHANNEL_COST",), "spread", subaccount_members),
     VendorRule("wallet_hosting_cost", "CRYPTO", ("CHANNEL_COST",), "spread", wallet_hosting_members),
 ]
+SEPARATE_PROVIDERS = ["ACQ_A", "ACQ_B", "IDCHECK", "SUBACCT", "WALLETHOST"]
 VENDOR_PROVIDERS = ["HOSTCO", "CARDBANK", "PLASTIC", "PAYOUTCO", "FXBANK", "EXCHANGE", "CUSTODY", "WIRE_A", "WIRE_B", "WIRE_B-usdt", "WIRE_B-usdc"]
 
 
@@ -214,8 +215,7 @@ def _tagged(rule: VendorRule, rows: DataFrame) -> DataFrame:
 
 def allocate_vendors(src: Sources, rules: Sequence[VendorRule]) -> DataFrame:
     """Allocate every rule's bills in one pass and attach owners at midnight of each day."""
-    providers = sorted({*VENDOR_PROVIDERS, "ACQ_A", "ACQ_B", "IDCHECK", "SUBACCT", "WALLETHOST"})
-    bills = F.broadcast(L.summed_bills(src.raw("monthly_ledger"), providers, L.COST_TAGS))
+    bills = F.broadcast(L.summed_bills(src.raw("monthly_ledger"), VENDOR_PROVIDERS + SEPARATE_PROVIDERS, L.COST_TAGS))
     daily, spread = None, None
     for rule in rules:
         rows = _tagged(rule, rule.rows(src))
@@ -332,8 +332,12 @@ def vendor_cost(src: Sources) -> DataFrame:
 
 
 def vendor_bill_reconcile(src: Sources) -> DataFrame:
-    bills = L.summed_bills(src.raw("monthly_ledger"), VENDOR_PROVIDERS, L.COST_TAGS)
-    alloc = vendor_cost(src).withColumn("month", F.trunc("report_date", "month")).groupBy("month", "provider", "tag").agg(
+    return reconcile_bills(L.summed_bills(src.raw("monthly_ledger"), VENDOR_PROVIDERS, L.COST_TAGS), vendor_cost(src))
+
+
+def reconcile_bills(bills: DataFrame, costs: DataFrame) -> DataFrame:
+    """What of each (month, provider, tag) bill the allocated daily costs carry, and what is left."""
+    alloc = costs.withColumn("month", F.trunc("report_date", "month")).groupBy("month", "provider", "tag").agg(
         F.sum("cost").alias("allocated"), F.count(F.lit(1)).alias("_rows")
     )
     j = bills.join(alloc, ["month", "provider", "tag"], "left")
