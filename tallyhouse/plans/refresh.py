@@ -99,7 +99,7 @@ def card_mart_key_refresh(src: Sources, cut: str = CUT) -> DataFrame:
 def _issuer_scopes(src: Sources, window: tuple[str, str] = WINDOW) -> tuple[DataFrame, DataFrame]:
     days = changed_scopes(src, window)
     months = ledger_scopes(src, window).filter(F.col("provider") == "ISSUER").select("month")
-    return days, months
+    return days, months.filter(F.col("month").isNotNull())
 
 
 def _month_key(df: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def test_activity_marts_are_stored_and_reported_by_month(src):
     plain = Sources(src.spark, src.root)
     empty = {build.__name__ for build in backfill.ACTIVITY_MARTS if build(plain).isEmpty()}
     assert {r[0] for r in report} == {build.__name__ for build in backfill.ACTIVITY_MARTS} - empty and len(empty) < 3
-    for build in (M.card_fee_daily, M.owner_card_opening_daily, M.physical_card_daily, M.owner_card_daily):
+    for build in (M.card_fee_daily, M.card_opening_daily, M.transfer_daily, M.owner_card_daily):
         stored = MonthTable(src.spark, f"{folder}/{build.__name__}", "create_date").read()
         assert spark_rows(stored) == spark_rows(build(plain))
         assert stored.count() == sum(r[2] for r in report if r[0] == build.__name__)
