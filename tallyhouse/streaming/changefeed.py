@@ -48,13 +48,7 @@ def read_state(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(folder)
 
 
 def upsert_latest(batch: DataFrame, folder: str, key: str, partition_col: str, order: Sequence[str] = ("version", "update_time")) -> None:
