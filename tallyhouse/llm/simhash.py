@@ -113,9 +113,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``, with all its columns."""
-    kept = near_duplicate_groups(docs, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """One row of each near-duplicate group, with all its columns: the one with the smallest ``doc_id``.
+
+    Every row counts as a document, also if it repeats a ``doc_id`` or has none.
+    One without is kept only if its whole group has none.
+    """
+    work = Workspace(docs.sparkSession)
+    # Row numbers may change when a plan runs again, so they are written with the rows.
+    rows = work.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, max_bits)
+    placed = rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    kept = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("least")).select("least.row")
+    return rows.join(work.save(kept, "kept"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

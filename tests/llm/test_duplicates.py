@@ -61,6 +61,15 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_each_group(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("alone")), (None, text("both")), (None, text("both")), (None, text("named")), (7, text("named")), (9, text("named")), *[(3, text("again"))] * 50, (3, text("other"))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, row string").repartition(5)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted((r.text.split()[0], r.doc_id) for r in kept.collect()) == [("again0", 3), ("alone0", None), ("both0", None), ("named0", 7), ("other0", 3)]
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_lines_within_edits_share_a_key(edits):
     rng = random.Random(edits)
