@@ -1,10 +1,11 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Every vector is at home in the cell of its nearest centroid, and a guest in
-each cell whose border it lies close to, so that near pairs meet although a
-border parts them. Inside a cell, blocks of bounded size are multiplied; a
-block reports how many links each vector has and a few links that keep linked
-vectors connected, never all pairs.
+each cell whose border it lies close to. Of two near vectors that a border
+parts, one at least lies within half their distance of it, so they meet in the
+other's cell, whatever the shape of the data. Inside a cell, blocks of bounded
+size are multiplied; a block reports how many links each vector has and a few
+links that keep linked vectors connected, never all pairs.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ MIN_COSINE = 0.93
 SAMPLE, CELL_SIZE, MAX_CELLS = 20_000, 2_000, 512
 #: Vectors of a cell that one task multiplies with as many others.
 BLOCK = 4_096
-#: Width of the border, in standard deviations of where a vector at the least cosine lies across it.
-BORDER = 4.0
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -45,27 +44,22 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 10, seed: int = 3) -
     return centres
 
 
-def _border(centres: np.ndarray, min_cosine: float) -> float:
-    """How far from a border between cells a vector is still a guest beyond it.
+def _in_cells(distinct: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
+    """A row for each cell a vector is in: ``label, rep, copies, embedding, cell, home, visits``.
 
-    Two vectors at the least cosine are ``chord`` apart; across a border their
-    distance varies by ``chord / sqrt(dimensions)``, and never exceeds ``chord``.
+    ``home`` is the vector's home cell. ``visits`` has a bit for every cell the
+    vector is in; only its row at home has it.
     """
-    chord = np.sqrt(2 - 2 * min_cosine)
-    return float(chord * min(1.0, BORDER / np.sqrt(centres.shape[1])))
-
-
-def _in_cells(distinct: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
-    """A row for each cell a vector is in: ``label, size, cell, home, rep, copies, embedding``."""
-    border = _border(centres, min_cosine)
+    border = np.sqrt(2 - 2 * min_cosine) / 2  # half the distance of two vectors at the least cosine
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
 
-    def cells_of(v: list[float]) -> list[tuple[int, bool]]:
+    def cells_of(v: list[float]) -> list[tuple[int, int, bytes | None]]:
         if len(v) != centres.shape[1]:
-            return [(-1, True)]  # vectors of another length share one cell
+            return [(-1, -1, b"")]  # vectors of another length share one cell
         near = centres @ _unit(np.array([v], float))[0]
         home = int(near.argmax())
-        return [(int(c), int(c) == home) for c in np.flatnonzero(near[home] - near <= border * apart[home])]
+        inside = near[home] - near <= border * apart[home] + 1e-9  # for rounding
+        return [(int(c), home, np.packbits(inside).tobytes() if c == home else None) for c in np.flatnonzero(inside)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -73,23 +67,34 @@ def _in_cells(distinct: DataFrame, centres: np.ndarray, min_cosine: float) -> Da
             rows = pa.array(np.repeat(np.arange(len(cells)), [len(c) for c in cells]))
             flat = [x for c in cells for x in c]
             taken = b.take(rows)
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([c for c, _ in flat], pa.int32()), pa.array([h for _, h in flat], pa.bool_())], ["label", "rep", "copies", "embedding", "cell", "home"])
+            places = [pa.array([x[i] for x in flat], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*taken.columns, *places], ["label", "rep", "copies", "embedding", "cell", "home", "visits"])
 
     rows = distinct.select(F.col("label").cast("string"), "rep", "copies", "embedding")
-    return rows.mapInArrow(run, "label string, rep long, copies long, embedding array<float>, cell int, home boolean")
+    return rows.mapInArrow(run, "label string, rep long, copies long, embedding array<float>, cell int, home int, visits binary")
 
 
 def _block_links(group: pa.Table, min_cosine: float) -> pa.Table:
-    """Links between the home rows (side 0) and the members (side 1) of a block: counts, and a star per connected part."""
+    """Links between the home rows (side 0) and the members (side 1) of a block: counts, and a star per connected part.
+
+    A link counts for its home row. It counts for a guest too if the home row is
+    not in the guest's home cell, where the two would meet again.
+    """
     side = group.column("side").to_numpy()
     ids, copies = group.column("rep").to_numpy(), group.column("copies").to_numpy()
     vectors = _unit(np.array(group.column("embedding").to_pylist(), float).reshape(len(ids), -1)) if len(ids) else np.zeros((0, 1))
     home, member = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    counts, pairs = np.zeros(len(home), np.int64), []
+    home_cell = group.column("home").to_numpy()[member]
+    guest = np.flatnonzero(home_cell != group.column("cell").to_numpy()[member])
+    visits = group.column("visits").take(pa.array(home)).to_pylist() if len(guest) else []
+    counts, guest_counts, pairs = np.zeros(len(home), np.int64), np.zeros(len(member), np.int64), []
     for k in range(0, len(home), 512):
         rows = home[k : k + 512]
         near = (vectors[rows] @ vectors[member].T >= min_cosine) & (ids[rows, None] != ids[None, member])
         counts[k : k + 512] = near @ copies[member]
+        if len(guest):
+            met_again = np.unpackbits(np.frombuffer(b"".join(visits[k : k + 512]), np.uint8).reshape(len(rows), -1), axis=1)[:, home_cell[guest]]
+            guest_counts[guest] += copies[rows] @ (near[:, guest] & (met_again == 0))
         pairs.append(near)
     near = np.concatenate(pairs) if pairs else np.zeros((0, len(member)), bool)
     rows, columns = near.any(1), near.any(0)
@@ -103,7 +108,7 @@ def _block_links(group: pa.Table, min_cosine: float) -> pa.Table:
             least_b[k : k + 512] = np.minimum(least_b[k : k + 512], np.where(near[:, k : k + 512], least_a[:, None], nobody).min(0))
         if (was[0] == least_a).all() and (was[1] == least_b).all():
             break
-    return pa.table({"a": np.concatenate([a, b]), "b": np.concatenate([least_a, least_b]), "links": np.concatenate([counts, np.zeros(len(b), np.int64)])})
+    return pa.table({"a": np.concatenate([a, b]), "b": np.concatenate([least_a, least_b]), "links": np.concatenate([counts, guest_counts[columns]])})
 
 
 def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -134,11 +139,11 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     key = ["label", "size", "cell"]
     placed = work.save(_in_cells(distinct, centres, min_cosine).withColumn("size", F.size("embedding")), "in-cells")
     # Cells larger than a block are cut into blocks, and every home block meets every block of members.
-    blocks = work.save(placed.groupBy(key).agg(F.ceil(F.count_if("home") / BLOCK).alias("homes"), F.ceil(F.count("*") / BLOCK).alias("members")), "blocks")
+    blocks = work.save(placed.groupBy(key).agg(F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK).alias("homes"), F.ceil(F.count("*") / BLOCK).alias("members")), "blocks")
     dealt = placed.join(blocks, key)
     part = F.xxhash64("rep")
-    home = dealt.filter("home").select(*key, F.pmod(part, "homes").alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("members") - 1)).alias("j"), F.lit(0).alias("side"), "rep", "copies", "embedding")
-    member = dealt.filter("homes > 0").select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1)).alias("i"), F.pmod(part, "members").alias("j"), F.lit(1).alias("side"), "rep", "copies", "embedding")
+    home = dealt.filter("home = cell").select(*key, F.pmod(part, "homes").alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("members") - 1)).alias("j"), F.lit(0).alias("side"), "rep", "copies", "embedding", "home", "visits")
+    member = dealt.filter("homes > 0").select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1)).alias("i"), F.pmod(part, "members").alias("j"), F.lit(1).alias("side"), "rep", "copies", "embedding", "home", F.lit(None).cast("binary").alias("visits"))
     links = home.union(member).groupBy(*key, "i", "j").applyInArrow(lambda t: _block_links(t, min_cosine), "a long, b long, links long")
     links = work.save(links, "block-links")
 

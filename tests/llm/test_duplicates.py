@@ -119,3 +119,20 @@ def test_vector_groups_equal_all_pairs(spark):
         assert found[i] == (sum(i in p for p in links), least[i], least[i] == i)
     assert all(found[i] == (0, i, True) for i in range(900, 906)) and found[906] == (1, 906, True) and found[907] == (1, 906, False)
     assert vectors.vector_groups(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("dimensions, effective", [(64, 4), (384, 12), (32, 32)])
+def test_vector_links_across_cells(spark, monkeypatch, dimensions, effective):
+    # Vectors and their near copies vary in the same few directions, which also part the cells.
+    monkeypatch.setattr(vectors, "CELL_SIZE", 200)
+    rng = np.random.default_rng(effective)
+    directions = rng.normal(size=(effective, dimensions))
+    base = rng.normal(size=(1200, effective))
+    near = base + rng.normal(size=base.shape) * 0.36
+    table = np.float32(np.concatenate([base, near]) @ directions)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.vector_groups(spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(table)], "vec_id long, label int, embedding array<float>")).collect()}
+    unit = table.astype(float) / np.linalg.norm(table.astype(float), axis=1, keepdims=True)
+    linked = np.triu(unit @ unit.T >= 0.93, 1)
+    least = smallest_reachable(range(len(table)), np.argwhere(linked).tolist())
+    assert linked.sum() > 300
+    assert found == {i: (n, least[i]) for i, n in enumerate((linked.sum(0) + linked.sum(1)).tolist())}
