@@ -3,8 +3,8 @@
 Matches of four fixed formats are seeds. The words before a seed form lexical
 patterns ("reach me at ..."). Patterns and the identifier-like tokens they
 introduce make a graph, which Spark scores in rounds: a pattern is as good as
-the share of its tokens known to be of one kind, and tokens introduced by good
-patterns become known in turn. So a phone number in an unusual format is found
+its known tokens agree on one kind, and tokens introduced by good patterns
+become known in turn. So a phone number in an unusual format is found
 where phone numbers usually stand.
 """
 
@@ -21,8 +21,10 @@ from ..workspace import Workspace
 from .corpus import read_corpus
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern counts from this many distinct known tokens of one kind, and this share among all its tokens.
+#: A pattern counts from this many distinct known tokens of one kind, and this share among its known tokens.
 MIN_SUPPORT, MIN_SHARE, ROUNDS = 8, 0.9, 3
+#: Known tokens of that kind are at least this share of all its tokens; otherwise it mostly introduces other things.
+MIN_KNOWN = 0.5
 #: Tokens with a digit or @ of these lengths can be identifiers.
 TOKEN_LENGTHS = range(6, 65)
 
@@ -122,8 +124,9 @@ def score_patterns(graph: DataFrame, work: Workspace, rounds: int = ROUNDS) -> D
     for _ in range(rounds):
         known = graph if found is None else graph.join(found.withColumnRenamed("kind", "new_kind"), "token", "left").select("pattern", "token", F.coalesce("new_kind", "kind").alias("kind"))
         by_kind = [F.count(F.when(F.col("kind") == k, 1)) for k in range(len(KINDS))]
-        scores = known.groupBy("pattern").agg(F.count("*").alias("n"), F.array(*by_kind).alias("of"))
-        best = scores.withColumn("support", F.array_max("of")).filter((F.col("support") >= MIN_SUPPORT) & (F.col("support") >= MIN_SHARE * F.col("n")))
+        scores = known.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if(F.col("kind") >= 0).alias("n_known"), F.array(*by_kind).alias("of"))
+        agree = (F.col("support") >= MIN_SHARE * F.col("n_known")) & (F.col("support") >= MIN_KNOWN * F.col("n"))
+        best = scores.withColumn("support", F.array_max("of")).filter((F.col("support") >= MIN_SUPPORT) & agree)
         good = best.select("pattern", (F.array_position("of", F.col("support")) - 1).cast("int").alias("good_kind"), (F.col("support") / F.col("n")).alias("share"))
         fresh = known.filter("kind = -1").join(good, "pattern").groupBy("token").agg(F.max_by("good_kind", "share").alias("kind"))
         fresh = work.save(fresh, "found-tokens")

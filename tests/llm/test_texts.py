@@ -193,6 +193,15 @@ def test_context_finds_unusual_identifiers(spark, odd_docs):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_finds_many_unusual_identifiers(spark):
+    # Invented numbers: a third of those after the same words have an unusual format; other words mostly introduce sizes.
+    rows = [f"w{i} please ring me on +1 555 010 {1000 + i} soon" for i in range(12)] + [f"or ring me on 555/010/{70 + i} now" for i in range(6)]
+    rows += [f"v{i} about +1 555 020 {1000 + i} soon" for i in range(9)] + [f"v{i} about {1000 + i}x1000 wide" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, rows[r.doc_id][s.start : s.end]) for s in r.found] for r in pii.find_personal_data(docs).collect()}
+    assert found == {i: [(3, f"555/010/{58 + i}")] if 12 <= i < 18 else [] for i in range(len(rows))}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     entries = [("spam", "Example.com", "add", day(5)), ("spam", "example.com", "add", day(6)), ("spam", "example.com", "remove", day(10)), ("spam", "example.com", "add", day(20)), ("adult", "other.org/x", "add", day(1)), ("adult", None, "add", day(1))]
