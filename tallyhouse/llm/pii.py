@@ -36,6 +36,7 @@ _NUMBERS = re.compile(r"[0-9+][0-9 .()+-]{5,}")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_GROUPS = re.compile(r"(?<!\w)\(?[0-9]++(?:(?=[ .()-])\)?[ .-]?\(?[0-9]++)+")
 
 
 def luhn(digits: str) -> bool:
@@ -94,17 +95,28 @@ def _identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple
             yield start, start + len(core)
 
 
+def _grouped_numbers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Digit groups with single spaces between some of them, each run as a whole, outside the fixed formats."""
+    at = 0
+    for start, end in [*sorted((s, e) for _, s, e in taken), (len(text), len(text))]:
+        for run in _NUMBERS.finditer(text, at, max(at, start)):
+            for m in _GROUPS.finditer(text, max(at, run.start() - 1), run.end()):
+                if " " in m.group() and len(m.group()) in TOKEN_LENGTHS:
+                    yield m.span()
+        at = max(at, end)
+
+
 SPAN = "struct<kind:int,start:long,end:long>"
 MENTION = "struct<kind:int,start:long,end:long,token:string,patterns:array<string>>"
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, mentions``: fixed-format matches, and other identifier-like tokens with kind -1."""
+    """``row, doc_id, mentions``: fixed-format matches, and other identifier-like tokens and grouped numbers with kind -1."""
     kind = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("token", pa.string()), ("patterns", pa.list_(pa.string()))])
 
     def mentions(text: str) -> list[dict]:
         fixed = fixed_formats(text)
-        spans = fixed + [(-1, s, e) for s, e in _identifiers(text, fixed)]
+        spans = fixed + [(-1, s, e) for found in (_identifiers, _grouped_numbers) for s, e in found(text, fixed)]
         return [{"kind": k, "start": s, "end": e, "token": text[s:e].lower(), "patterns": _patterns(text, s)} for k, s, e in spans]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +159,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, fixed, found``, one row per input row: arrays of ``kind``
     (its place in ``KINDS``), ``start`` and ``end`` in code points, for the fixed
-    formats and for tokens that context gave away. Null and empty texts have
-    none. Repeated rows are searched each; further columns are ignored.
+    formats and for tokens and grouped numbers that context gave away; spans can
+    overlap. Null and empty texts have none. Repeated rows are searched each; further columns are ignored.
     """
     work = Workspace(docs.sparkSession)
     rows = work.save(_scanned(docs), "mentions")

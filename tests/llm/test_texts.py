@@ -202,6 +202,15 @@ def test_context_finds_many_unusual_identifiers(spark):
     assert found == {i: [(3, f"555/010/{58 + i}")] if 12 <= i < 18 else [] for i in range(len(rows))}
 
 
+def test_context_finds_numbers_in_groups(spark):
+    # Invented numbers, written in groups of digits.
+    numbers = ["(020) 7946 0958", "555 010 7788", "030 12345678", "1 (555) 010-7799"]
+    rows = [f"w{i} please ring me on +1 555 010 {1000 + i} soon" for i in range(12)] + [f"10.0.0.1 or ring me on {n}, or not" for n in numbers] + ["paid 555 010 99 coins"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, rows[r.doc_id][s.start : s.end]) for s in r.found] for r in pii.find_personal_data(docs).collect()}
+    assert found == {i: [(3, numbers[i - 12])] if 12 <= i < 16 else [] for i in range(len(rows))}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     entries = [("spam", "Example.com", "add", day(5)), ("spam", "example.com", "add", day(6)), ("spam", "example.com", "remove", day(10)), ("spam", "example.com", "add", day(20)), ("adult", "other.org/x", "add", day(1)), ("adult", None, "add", day(1))]
