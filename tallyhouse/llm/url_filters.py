@@ -21,11 +21,11 @@ def host_of(url: Column) -> Column:
 
 
 def lookup_keys(url: Column) -> Column:
-    """Everything a list may name to cover a URL: its host, the domains above it, and the host with each leading part of the path."""
+    """Everything a list may name to cover a URL, in lower case: its host, the domains above it, and the host with each leading part of the path."""
     host = host_of(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.regexp_extract(url, r"^[^:]*://[^/?#]*/([^?#]*)", 1)
+    path = F.lower(F.regexp_extract(url, r"^[^:]*://[^/?#]*/([^?#]*)", 1))
     steps = F.filter(F.split(path, "/"), lambda s: s != "")
     prefixes = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.concat_ws("/", host, F.slice(steps, 1, i)))
     return F.when(host.isNull(), F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, prefixes)))
@@ -53,7 +53,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``captures`` has ``page_id, url, fetched_at``. Returns these with ``lists``
     (names in order, empty if none) and ``blocked``, one row per input row. An
-    entry covers its host with all subdomains, or the paths below it. Captures
+    entry covers its host with all subdomains, or the paths below it; upper and lower case are the same. Captures
     without a URL, host or fetch time are covered by none. Further columns are ignored.
     """
     rows = captures.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "fetched_at")

@@ -213,8 +213,8 @@ def test_context_finds_numbers_in_groups(spark):
 
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2025, 1, d)
-    entries = [("spam", "Example.com", "add", day(5)), ("spam", "example.com", "add", day(6)), ("spam", "example.com", "remove", day(10)), ("spam", "example.com", "add", day(20)), ("adult", "other.org/x", "add", day(1)), ("adult", None, "add", day(1))]
-    captures = [(1, "https://www.example.com/a", day(4)), (2, "https://www.example.com/a", day(5)), (3, "http://EXAMPLE.com:80", day(10)), (4, "http://u@example.com./", day(25)), (5, "http://notexample.com/", day(25)), (6, "http://other.org/x/y?z", day(2)), (7, "http://other.org/xy", day(2)), (8, None, day(2)), (9, "nonsense", None), (2, "https://www.example.com/a", day(5))]
+    entries = [("spam", "Example.com", "add", day(5)), ("spam", "example.com", "add", day(6)), ("spam", "example.com", "remove", day(10)), ("spam", "example.com", "add", day(20)), ("adult", "other.org/x", "add", day(1)), ("adult", None, "add", day(1)), ("ads", "HTTP://Third.org/Ads/", "add", day(1))]
+    captures = [(1, "https://www.example.com/a", day(4)), (2, "https://www.example.com/a", day(5)), (3, "http://EXAMPLE.com:80", day(10)), (4, "http://u@example.com./", day(25)), (5, "http://notexample.com/", day(25)), (6, "http://other.org/x/y?z", day(2)), (7, "http://other.org/xy", day(2)), (8, None, day(2)), (9, "nonsense", None), (10, "http://third.org/Ads/x", day(2)), (11, "http://third.org/ads", day(2)), (12, "http://third.org/Adsx", day(2)), (2, "https://www.example.com/a", day(5))]
     found = url_filters.judge_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp_ntz"), spark.createDataFrame(entries, "list_name string, entry string, action string, listed_at timestamp_ntz")
     ).collect()
