@@ -51,13 +51,14 @@ class WordTokenizer:
     tokenizer itself. tiktoken knows no end marks, but the text is in lower
     case: a capital stands for a letter that ends its piece, a control character
     for such a punctuation mark, and digits always stand alone. Lines with any
-    other character go to the tokenizer.
+    other character go to the tokenizer, and so do whole texts that name a
+    special token, which has an id of its own.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.merger = self._merger(self.tokenizer.get_vocab(with_added_tokens=False))
@@ -93,6 +94,8 @@ class WordTokenizer:
         return self.merger.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
+        if any(name in text for name in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         try:
             codes = np.frombuffer(text.lower().encode("latin-1"), np.uint8)
             if not (_KIND[codes] == OTHER).any():

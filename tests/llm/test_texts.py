@@ -59,7 +59,7 @@ def test_packing_round_trip(spark, odd_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    texts = ["Größe, it's 12 o'clock!!  'Sound' we'll see...", "été à l'École ß", "中文 mixed\nwith lines; İ.", "don''t ''s", "a" * 5000, "x y " * 3000]
+    texts = ["Größe, it's 12 o'clock!!  'Sound' we'll see...", "été à l'École ß", "中文 mixed\nwith lines; İ.", "don''t ''s", "a" * 5000, "x y " * 3000, "end <|endoftext|> start", "é\n<|startoftext|>\nplain<|endoftext|>中"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("length", packing.F.lit("clash"))
     pieces = defaultdict(list)
     filled = defaultdict(list)
@@ -219,4 +219,4 @@ def test_lists_apply_as_of_the_fetch(spark):
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp_ntz"), spark.createDataFrame(entries, "list_name string, entry string, action string, listed_at timestamp_ntz")
     ).collect()
     assert len(found) == len(captures)
-    assert {r.page_id: r.lists for r in found} == {1: [], 2: ["spam"], 3: [], 4: ["spam"], 5: [], 6: ["adult"], 7: [], 8: [], 9: []}
+    assert {r.page_id: r.lists for r in found} == {1: [], 2: ["spam"], 3: [], 4: ["spam"], 5: [], 6: ["adult"], 7: [], 8: [], 9: [], 10: ["ads"], 11: ["ads"], 12: []}
