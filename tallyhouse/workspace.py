@@ -22,6 +22,7 @@ class Workspace:
         self.spark = spark
         self.folder = f"{base.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
         self._tables = 0
+        self._latest: dict[str, str] = {}
         path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._fs.mkdirs(path)
@@ -32,4 +33,9 @@ class Workspace:
         path = f"{self.folder}/{self._tables:03d}-{name}"
         self._tables += 1
         df.write.option("compression", "zstd").parquet(path)
+        self._latest[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Delete the latest table saved under that name, once nothing will read it again."""
+        self._fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(self._latest.pop(name)), True)
