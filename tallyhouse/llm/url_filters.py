@@ -20,14 +20,18 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
 
-def lookup_keys(url: Column) -> Column:
-    """Everything a list may name to cover a URL, in lower case: its host, the domains above it, and the host with each leading part of the path."""
+def lookup_keys(url: Column, labels: int, steps: int) -> Column:
+    """Everything a list may name to cover a URL, in lower case: its host, the domains above it, and the host with each leading part of the path.
+
+    Names of more than ``labels`` domain labels or ``steps`` path parts are left out.
+    """
     host = host_of(url)
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    parts = F.split(host, r"\.")
+    last = F.size(parts)
+    domains = F.transform(F.sequence(F.greatest(last - labels + 1, F.lit(1)), last), lambda i: F.array_join(F.slice(parts, i, last), "."))
     path = F.lower(F.regexp_extract(url, r"^[^:]*://[^/?#]*/([^?#]*)", 1))
-    steps = F.filter(F.split(path, "/"), lambda s: s != "")
-    prefixes = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.concat_ws("/", host, F.slice(steps, 1, i)))
+    first = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, steps)
+    prefixes = F.transform(F.sequence(F.lit(0), F.size(first)), lambda i: F.concat_ws("/", host, F.slice(first, 1, i)))
     return F.when(host.isNull(), F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, prefixes)))
 
 
@@ -53,12 +57,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``captures`` has ``page_id, url, fetched_at``. Returns these with ``lists``
     (names in order, empty if none) and ``blocked``, one row per input row. An
-    entry covers its host with all subdomains, or the paths below it; upper and lower case are the same. Captures
-    without a URL, host or fetch time are covered by none. Further columns are ignored.
+    entry covers its host with all subdomains, or the paths below it; upper and
+    lower case are the same. No name deeper than the deepest entry is looked up,
+    so very long URLs cost no more than others. Captures without a URL, host or
+    fetch time are covered by none. Further columns are ignored.
     """
     rows = captures.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "fetched_at")
-    keys = rows.select("row", "page_id", "url", "fetched_at", F.explode_outer(lookup_keys(F.col("url"))).alias("entry")).withColumn("copy", F.pmod(F.xxhash64("row"), F.lit(COPIES)))
-    spans = validity_intervals(entries).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))))
+    spans = validity_intervals(entries)
+    steps, labels = F.size(F.split("entry", "/")) - 1, F.size(F.split(F.substring_index("entry", "/", 1), r"\."))
+    deepest = spans.agg(F.coalesce(F.max(labels), F.lit(1)).alias("labels"), F.coalesce(F.max(steps), F.lit(0)).alias("steps")).first()
+    names = F.explode_outer(lookup_keys(F.col("url"), deepest.labels, deepest.steps))
+    keys = rows.select("row", "page_id", "url", "fetched_at", names.alias("entry")).withColumn("copy", F.pmod(F.xxhash64("row"), F.lit(COPIES)))
+    spans = spans.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))))
     active = (F.col("fetched_at") >= F.col("active_from")) & (F.col("active_to").isNull() | (F.col("fetched_at") < F.col("active_to")))
     same = (F.col("k.entry") == F.col("s.entry")) & (F.col("k.copy") == F.col("s.copy"))
     met = keys.alias("k").join(spans.alias("s"), same & active, "left")

@@ -220,3 +220,14 @@ def test_lists_apply_as_of_the_fetch(spark):
     ).collect()
     assert len(found) == len(captures)
     assert {r.page_id: r.lists for r in found} == {1: [], 2: ["spam"], 3: [], 4: ["spam"], 5: [], 6: ["adult"], 7: [], 8: [], 9: [], 10: ["ads"], 11: ["ads"], 12: []}
+
+
+def test_very_long_urls_and_odd_captures(spark):
+    at = dt.datetime(2026, 1, 1)
+    captures = [(1, "http://a.b.example.org/" + "x/" * 40_000, at), (2, "http://" + "y." * 20_000 + "example.org/", at), (3, None, at), (4, "not a url", at), (5, "http://example.org/x/y", None)]
+    table = spark.createDataFrame([(*c, "copy", [1]) for c in captures], "page_id long, url string, fetched_at timestamp_ntz, entry string, lists array<int>")
+    entries = spark.createDataFrame([("deep", "a.b.example.org/x/x", "add", at), ("wide", "example.org", "add", at), (None, "example.org", "add", at)], "list_name string, entry string, action string, listed_at timestamp_ntz")
+    found = {r.page_id: r.lists for r in url_filters.judge_captures(table, entries).collect()}
+    assert found == {1: ["deep", "wide"], 2: ["wide"], 3: [], 4: [], 5: []}
+    assert url_filters.judge_captures(table.limit(0), entries).count() == 0
+    assert not any(r.blocked for r in url_filters.judge_captures(table, entries.limit(0)).collect())
