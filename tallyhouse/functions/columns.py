@@ -83,6 +83,11 @@ def json_str(c: str | Column, path: str) -> Column:
     return F.get_json_object(col(c), path)
 
 
+def json_day(c: str | Column, path: str) -> Column:
+    """Date at the start of the text at a JSON path; null if there is none."""
+    return F.substring(json_str(c, path), 1, 10).try_cast("date")
+
+
 def json_decimal(c: str | Column, path: str, dtype: str = MONEY) -> Column:
     """Decimal at a JSON path; 0 for missing, JSON null, unparseable or non-numeric."""
     return F.coalesce(F.expr(f"try_cast(get_json_object({_sql(c)}, '{path}') AS {dtype})"), F.lit(0).cast(dtype))

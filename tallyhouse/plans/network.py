@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, half_up, json_str, month_start, to_day
+from ..functions.columns import SUM4, half_up, json_day, json_str, month_start, to_day
 from ..functions.pricing import graduated
 from ..operators.allocation import allocate_by_day
 from ..operators.sizing import bounded
@@ -127,7 +127,7 @@ def network_txn_detail(src: Sources, excluded_settlements: Sequence[int] | DataF
         F.substring(json_str("raw_data", "$.txnLocation"), -2, 2).alias("settle_country"),
         json_str("raw_data", "$.responseCode").alias("resp_code"),
         json_str("raw_data", "$.reasonCode").alias("reason_code"),
-        F.expr("try_cast(substring(get_json_object(raw_data, '$.postDate'), 1, 10) AS date)").alias("post_date"),
+        json_day("raw_data", "$.postDate").alias("post_date"),
     )
     # Settlement columns join the pairs first: transactions without a settlement never meet on a null key.
     d = t.withColumnRenamed("id", "txn_id").join(pairs.join(s_cols, "settlement_id"), "txn_id", "left")

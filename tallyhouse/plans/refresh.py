@@ -22,10 +22,10 @@ from . import issuer as I
 from . import marts as M
 from . import network as N
 from .context import GRAIN, Sources
+from .months import OPEN_END, month_slice, touched_fact_months, touched_months
 
 CUT = "2026-06-15 00:00:00"
 WINDOW = ("2026-06-15", "2026-07-01")
-OPEN_END = "9999-12-31"
 SCOPE_WINDOW = ("2026-06-01", "2026-07-01")
 AS_OF = "2026-07-01 00:00:00"
 REPORT_MONTHS = ("2025-07-01", "2026-06-01")
@@ -174,51 +174,49 @@ def period_backfill(src: Sources, period: tuple[str, str] = PERIOD, cut: str = P
     return out.select(*M.CARD_KEYS, "original_amount", "txn_count")
 
 
+def retire_fees(src: Sources, fees: MonthTable, since: str, as_of: str = AS_OF) -> None:
+    """Bring stored network fixed fees up to date after changes of transactions and settlements.
+
+    Only months that the changes touch are read and computed. Their fresh fees
+    replace the stored ones; a grain that no longer gets a fee stays with fee 0
+    and a deletion time.
+    """
+    months = touched_fact_months(src, since)
+    fresh = N.network_fixed_fee(month_slice(src, months, months_of(fees.read(), "report_date"))).select(*GRAIN, "fixed_fee", F.lit(None).cast("timestamp_ntz").alias("delete_time"))
+    fresh = src.save(_month_key(fresh).filter(in_months("month", months)).drop("month"), "fresh_fees")
+    gone = null_safe_match(fees.read(months), fresh, GRAIN, "left_anti")
+    retired = gone.select(*GRAIN, F.lit(0).cast(SUM4).alias("fixed_fee"), F.coalesce("delete_time", F.lit(as_of).cast("timestamp_ntz")).alias("delete_time"))
+    fees.replace(fresh.unionByName(retired), months)
+
+
 def retire_obsolete_fees(src: Sources, cut: str = CUT, as_of: str = AS_OF) -> DataFrame:
+    """Network fixed fees as built at ``cut``, stored, then refreshed; returns the rows that no longer get a fee."""
     old = N.network_fixed_fee(_before(src, cut, "card_transactions", "settlements"))
-    fresh = N.network_fixed_fee(src)
-    gone = null_safe_match(old, fresh.select(*GRAIN), GRAIN, "left_anti")
-    return gone.select(*GRAIN, F.lit(0).cast(SUM4).alias("fixed_fee"), F.lit(as_of).cast("timestamp_ntz").alias("delete_time"))
-
-
-def affected_months(src: Sources, start: str, end: str) -> DataFrame:
-    """Months whose cost or profit may move after changes in ``[start, end)`` in any source."""
-    w = ["create_time", "update_time", "delete_time"]
-    parts = []
-    t = src.raw("card_transactions")
-    touched = t.filter(in_window(w, start, end)).select("id").distinct()
-    rows = t.join(touched, "id", "left_semi")
-    parts += [rows.select(to_day("transaction_time").alias("d")), rows.select(to_day("original_completion_time").alias("d"))]
-    s = src.raw("settlements")
-    st = s.join(s.filter(in_window(w, start, end)).select("id").distinct(), "id", "left_semi")
-    parts += [st.select(F.col("settlement_day").alias("d")), st.select(to_day("create_time").alias("d"))]
-    for name in ("transfers", "crypto_transfers", "cards", "assignments", "accounts"):
-        df = src.raw(name).filter(in_window(w, start, end))
-        parts.append(df.select(to_day("create_time").alias("d")))
-    parts.append(src.raw("revenue").filter(in_window(["create_time"], start, end)).select(F.col("stat_date").alias("d")))
-    parts.append(src.raw("processor_messages").filter(in_window(["create_time"], start, end)).select(to_day("message_time").alias("d")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    months = u.filter(F.col("d").isNotNull()).select(F.trunc("d", "month").alias("month"))
-    ledger = ledger_scopes_of(src.raw("monthly_ledger"), src.spark, start, end).select("month")
-    return months.unionByName(ledger).distinct()
-
-
-def refresh_cost_profit(src: Sources, cost: MonthTable, profit: MonthTable, months: list) -> None:
-    """Replace the given months of the stored total cost and gross profit."""
-    for table, fresh in ((cost, C.total_cost_daily(src)), (profit, C.gross_profit_daily(src))):
-        table.replace(_month_key(fresh).filter(in_months("month", months)).drop("month"), months)
+    fees = src.month_table("network_fixed_fee", "report_date").write(old.select(*GRAIN, "fixed_fee", F.lit(None).cast("timestamp_ntz").alias("delete_time")))
+    retire_fees(src, fees, cut, as_of)
+    return fees.read().filter(F.col("delete_time").isNotNull())
+
+
+def refresh_cost_profit(src: Sources, cost: MonthTable, profit: MonthTable, since: str) -> list:
+    """Bring the stored total cost and gross profit up to date with all changes since then; returns the months replaced.
+
+    Both then equal a full recompute in every month. Only facts that count in
+    the replaced months are read.
+    """
+    months = touched_months(src, since, cost.read())
+    part = month_slice(src, months, months_of(cost.read(), "report_date"))
+    cost.replace(_month_key(C.total_cost_daily(part)).filter(in_months("month", months)).drop("month"), months)
+    fresh = C.gross_profit_from(src.raw("revenue").filter(F.trunc("stat_date", "month").isin(months)), cost.read(months))
+    profit.replace(fresh, months)
+    return months
 
 
 def cost_profit_refresh(src: Sources, cut: str = CUT) -> DataFrame:
     """Total cost and gross profit as built at ``cut``, stored, then brought up to date; returns the profit of the months that moved."""
     before = _before(src, cut)
     cost = src.month_table("total_cost_daily", "report_date").write(C.total_cost_daily(before))
-    profit = src.month_table("gross_profit_daily", "report_date").write(C.gross_profit_daily(before))
-    months = months_of(affected_months(src, *WINDOW), "month")
-    refresh_cost_profit(src, cost, profit, months)
-    return profit.read(months)
+    profit = src.month_table("gross_profit_daily", "report_date").write(C.gross_profit_from(before.raw("revenue"), cost.read()))
+    return profit.read(refresh_cost_profit(src, cost, profit, cut))
 
 
 def mirror_rows(txns: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import backfill, closing
 from tallyhouse.plans import commission as S
+from tallyhouse.plans import costs as C
 from tallyhouse.plans import issuer as I
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import network as N
 from tallyhouse.plans import refresh as R
 from tallyhouse.plans import vendors as V
 from tallyhouse.plans.context import Sources
+from tallyhouse.plans.months import month_slice
 from tallyhouse.sources.stored import MonthTable
 from helpers import spark_rows
 from tables import d
@@ -125,3 +127,28 @@ def test_activity_marts_are_stored_and_reported_by_month(src):
         stored = MonthTable(src.spark, f"{folder}/{build.__name__}", "create_date").read()
         assert spark_rows(stored) == spark_rows(build(plain))
         assert stored.count() == sum(r[2] for r in report if r[0] == build.__name__)
+
+
+def test_refreshed_cost_and_profit_equal_a_recompute_in_every_month(src):
+    before = Sources(src.spark, src.root, as_of_update=R.CUT)
+    cost = src.month_table("moved_cost", "report_date").write(C.total_cost_daily(before))
+    profit = src.month_table("moved_profit", "report_date").write(C.gross_profit_from(before.raw("revenue"), cost.read()))
+    R.refresh_cost_profit(src, cost, profit, R.CUT)
+    plain = Sources(src.spark, src.root)
+    assert spark_rows(cost.read()) == spark_rows(C.total_cost_daily(plain))
+    assert spark_rows(profit.read()) == spark_rows(C.gross_profit_daily(plain))
+
+
+def test_months_cut_from_the_sources_give_the_same_cost(src):
+    months = [d("2025-11-01"), d("2026-03-01")]
+    inside = F.trunc("report_date", "month").isin(months)
+    part = C.total_cost_daily(month_slice(src, months)).filter(inside)
+    assert spark_rows(part) == spark_rows(C.total_cost_daily(src).filter(inside)) and not part.isEmpty()
+
+
+def test_retired_fees_equal_a_comparison_of_two_full_builds(src):
+    before = Sources(src.spark, src.root, as_of_update=R.CUT, cut_tables=["card_transactions", "settlements"])
+    key = lambda df: {tuple(r) for r in spark_rows(df.select("report_date", "account_id", "sales_id", "am_id"))}
+    gone = key(N.network_fixed_fee(before)) - key(N.network_fixed_fee(src))
+    found = R.retire_obsolete_fees(src)
+    assert key(found) == gone and found.filter("fixed_fee <> 0 or delete_time is null").isEmpty()
