@@ -76,6 +76,8 @@ class Sources(Tables):
         """The same sources with other rows in one table, for computing a part of a layer."""
         part = copy.copy(self)
         part._memo, part._given = {}, {**self._given, name: rows}
+        for derived in ("timeline", "accounts", "candidate_lists"):
+            part.__dict__.pop(derived, None)
         return part
 
     def keep_live(self, name: str, columns: Sequence[str]) -> None:
