@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import Workspace
-from .corpus import read_corpus
+from .corpus import numbered, read_corpus
 
 MAX_EDITS = 2
 #: Shorter lines only match when equal: in them, a few edits make another line.
 MIN_CHARS = 20
-#: Up to so many candidate documents are broadcast to fetch their lines; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Where a line stands. Lines are earlier in the order of these fields.
+PLACE = ["doc_id", "row", "line"]
 
 
 def text_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -112,62 +112,61 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     return distance <= edits
 
 
-def _all_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, a, b``: the number and 128-bit hash of every line that is not blank."""
+def _all_lines(rows: DataFrame) -> DataFrame:
+    """The place and 128-bit hash (``a, b``) of every line that is not blank."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = []
+            for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for number, line in text_lines(text.as_py() or ""):
                     h = xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass"))
-                    rows.append((doc_id, number, (h >> 64) - (1 << 63), (h & (1 << 64) - 1) - (1 << 63)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["doc_id", "line", "a", "b"])
+                    found.append((doc_id, row, number, (h >> 64) - (1 << 63), (h & (1 << 64) - 1) - (1 << 63)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))], [*PLACE, "a", "b"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, a long, b long")
+    return rows.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "text").mapInArrow(run, "doc_id long, row long, line int, a long, b long")
 
 
-def _keyed_lines(docs: DataFrame, edits: int) -> DataFrame:
+def _keyed_lines(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``a, parity, keys``: letter parity and the index and probe keys of every line long enough for edits, once for each task that reads it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {}
+            found = {}
             for text in batch.column(0):
                 for _, line in text_lines(text.as_py() or ""):
-                    if len(line) >= MIN_CHARS and line not in rows:
+                    if len(line) >= min_chars and line not in found:
                         index, probe = line_keys(line, edits)
-                        rows[line] = (xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass")) >> 64) - (1 << 63), letter_parity(line), index + probe
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows.values()), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["a", "parity", "keys"])
+                        found[line] = (xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass")) >> 64) - (1 << 63), letter_parity(line), index + probe
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found.values()), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["a", "parity", "keys"])
 
-    return docs.select("text").mapInArrow(run, "a long, parity long, keys array<long>")
+    return rows.select("text").mapInArrow(run, "a long, parity long, keys array<long>")
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, line, content`` of the ``wanted`` lines (``doc_id, line``)."""
-    per_doc = wanted.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_set("line").alias("wanted_lines"))
-    if wanted.count() <= BROADCAST_ROWS:
-        per_doc = F.broadcast(per_doc)
+def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``at, content`` of the ``wanted`` lines (``doc_id, row, line``)."""
+    per_row = wanted.groupBy(F.col("row").alias("wanted_row")).agg(F.first("doc_id").alias("id"), F.collect_set("line").alias("wanted_lines"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(i, n, s) for i, t, want in zip(b.column(0).to_pylist(), b.column(1), b.column(2).to_pylist()) for want in [set(want)] for n, s in text_lines(t.as_py() or "") if n in want]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string()))], ["doc_id", "line", "content"])
+            columns = zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), b.column(3).to_pylist())
+            found = [(i, r, n, s) for i, r, t, want in columns for want in [set(want)] for n, s in text_lines(t.as_py() or "") if n in want]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.string()))], [*PLACE, "content"])
 
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(per_doc, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "wanted_lines")
-    return joined.mapInArrow(run, "doc_id long, line int, content string").dropDuplicates(["doc_id", "line"])
+    joined = rows.join(per_row, F.col("row") == F.col("wanted_row")).select("id", "row", "text", "wanted_lines")
+    return joined.mapInArrow(run, "doc_id long, row long, line int, content string").select(F.struct(*PLACE).alias("at"), "content")
 
 
-def close_lines(docs: DataFrame, first: DataFrame, work: Workspace, edits: int = MAX_EDITS) -> DataFrame:
-    """First occurrences (``doc_id, line``) that are within ``edits`` of a line that occurs earlier.
+def close_lines(rows: DataFrame, first: DataFrame, work: Workspace, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """First occurrences (``doc_id, row, line``) that are within ``edits`` of a line that occurs earlier.
 
     ``first`` holds the first occurrence of every distinct line. Keys of equal
     lines are merged before they are spread out, so a frequent line is indexed once.
     """
-    keyed = _keyed_lines(docs, edits).groupBy("a").agg(F.first("parity").alias("parity"), F.first("keys").alias("keys"))
+    keyed = _keyed_lines(rows, edits, min_chars).groupBy("a").agg(F.first("parity").alias("parity"), F.first("keys").alias("keys"))
     keys = keyed.select("a", "parity", F.posexplode("keys").alias("place", "key"))
     indexed, probing = keys.filter(F.col("place") <= edits).alias("i"), keys.filter(F.col("place") > edits).alias("p")
     # Lines that share a segment but differ in more letters than the edits can change are not worth fetching.
@@ -175,11 +174,11 @@ def close_lines(docs: DataFrame, first: DataFrame, work: Workspace, edits: int =
     met = indexed.join(probing, (F.col("i.key") == F.col("p.key")) & (F.col("i.a") != F.col("p.a")) & possible)
     pairs = work.save(met.select(F.least("i.a", "p.a").alias("x"), F.greatest("i.a", "p.a").alias("y")).distinct(), "line-pairs")
 
-    place = first.select("a", F.struct("doc_id", "line").alias("at"))
+    place = first.select("a", F.struct(*PLACE).alias("at"))
     placed = pairs.join(place.toDF("x", "x_at"), "x").join(place.toDF("y", "y_at"), "y")
     placed = work.save(placed.select(F.least("x_at", "y_at").alias("early"), F.greatest("x_at", "y_at").alias("late")), "placed-pairs")
     wanted = work.save(placed.select(F.explode(F.array("early", "late")).alias("at")).select("at.*").distinct(), "wanted-lines")
-    content = work.save(_texts_of(docs, wanted).select(F.struct("doc_id", "line").alias("at"), "content"), "line-texts")
+    content = work.save(_texts_of(rows, wanted), "line-texts")
 
     @F.arrow_udf("boolean")
     def close(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -189,49 +188,50 @@ def close_lines(docs: DataFrame, first: DataFrame, work: Workspace, edits: int =
     return both.filter(close("early_text", "late_text")).select("late.*").distinct()
 
 
-def new_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """``doc_id, kept_lines`` of every document with a new line.
+def new_lines(rows: DataFrame, work: Workspace, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``kept_row, kept_lines`` of every row with a new line.
 
-    ``kept_lines`` are the numbers (from 0) of the lines that neither equal nor
-    nearly equal an earlier line of the corpus, in order of ``doc_id`` and
-    line. Rows that repeat a ``doc_id`` count as one document.
+    ``rows`` has ``row`` (a number of its own for each), ``doc_id`` and
+    ``text``. ``kept_lines`` are the numbers (from 0) of the lines that neither
+    equal nor nearly equal an earlier line, in order of ``doc_id``, row and line;
+    rows without a ``doc_id`` come last.
     """
-    work = Workspace(docs.sparkSession)
-    docs = docs.filter(F.col("doc_id").isNotNull())
-    lines = _all_lines(docs)
-    first = work.save(lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("a", "at.*"), "first-lines")
-    close = close_lines(docs, first, work, edits)
-    kept = first.join(close, ["doc_id", "line"], "left_anti")
-    return kept.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("kept_lines"))
+    lines = _all_lines(rows)
+    first = work.save(lines.groupBy("a", "b").agg(F.min(F.struct(*PLACE)).alias("at")).select("a", "at.*"), "first-lines")
+    close = close_lines(rows, first, work, edits, min_chars)
+    kept = first.join(close.select("row", "line"), ["row", "line"], "left_anti")
+    return kept.groupBy(F.col("row").alias("kept_row")).agg(F.array_sort(F.collect_list("line")).alias("kept_lines"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines of every document that say nothing new.
 
     Returns ``doc_id, n_lines, repeated``, one row per document: how many lines
     are not blank, and the numbers (from 0) of those that equal, or with at
-    least 20 characters are within ``edits`` of, an earlier line of the corpus.
-    White space around a line does not count. Null and empty texts have no
-    lines. Rows that repeat a ``doc_id`` each get a row; a null ``doc_id`` is
-    neither compared nor compared with. Further columns are ignored.
+    least ``min_chars`` characters are within ``edits`` of, an earlier line of
+    the corpus. White space around a line does not count. Null and empty texts
+    have no lines. Every row is a document of its own, also if it repeats a
+    ``doc_id`` or has none; those without come last in order. Further columns are ignored.
     """
-    kept = new_lines(docs, edits).withColumnRenamed("doc_id", "kept_id")
+    work = Workspace(docs.sparkSession)
+    rows = numbered(docs.select("doc_id", "text"), work).select("row", "doc.*")
+    kept = new_lines(rows, work, edits, min_chars)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            numbers = [[n for n, _ in text_lines(t.as_py() or "")] for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(numbers, pa.list_(pa.int32()))], ["doc_id", "lines"])
+            numbers = [[n for n, _ in text_lines(t.as_py() or "")] for t in b.column(2)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(numbers, pa.list_(pa.int32()))], ["row", "doc_id", "lines"])
 
-    lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lines array<int>")
-    repeated = F.when(F.col("doc_id").isNull(), F.array().cast("array<int>")).otherwise(F.array_except("lines", F.coalesce("kept_lines", F.array().cast("array<int>"))))
-    return lines.join(kept, F.col("doc_id") == F.col("kept_id"), "left").select("doc_id", F.size("lines").cast("long").alias("n_lines"), repeated.alias("repeated"))
+    lines = rows.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(run, "row long, doc_id long, lines array<int>")
+    repeated = F.array_except("lines", F.coalesce("kept_lines", F.array().cast("array<int>")))
+    return lines.join(kept, F.col("row") == F.col("kept_row"), "left").select("doc_id", F.size("lines").cast("long").alias("n_lines"), repeated.alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents without their repeated lines, with all their columns.
 
-    Blank lines stay where they are. A document that loses every line stays
-    with an empty text; null texts and documents without ``doc_id`` stay as they are.
+    Lines are compared as by ``repeated_lines``. Blank lines stay where they
+    are. A document that loses every line stays with an empty text; null texts stay null.
     """
 
     @F.arrow_udf("string")
@@ -242,10 +242,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
             out.append("\n".join(line for n, line in enumerate(t.split("\n")) if n not in gone) if gone else t)
         return pa.array(out, pa.string())
 
-    kept = new_lines(docs, edits).select(F.col("doc_id").alias("kept_id"), "kept_lines")
-    joined = docs.alias("d").join(kept.alias("k"), F.col("d.doc_id") == F.col("k.kept_id"), "left")
-    text = F.when(F.col("d.doc_id").isNull(), F.col("d.text")).otherwise(cleaned("d.text", "k.kept_lines"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    work = Workspace(docs.sparkSession)
+    rows = numbered(docs, work)
+    kept = new_lines(rows.select("row", "doc.doc_id", "doc.text"), work, edits, min_chars)
+    joined = rows.join(kept, F.col("row") == F.col("kept_row"), "left")
+    return joined.select(*[cleaned("doc.text", "kept_lines").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def corpus_line_repeats(spark: SparkSession, folder: str) -> DataFrame:

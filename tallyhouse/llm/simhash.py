@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..workspace import Workspace
 from .components import connected_components
-from .corpus import read_corpus
+from .corpus import numbered, read_corpus
 
 BITS = 64
 
@@ -119,12 +119,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     One without is kept only if its whole group has none.
     """
     work = Workspace(docs.sparkSession)
-    # Row numbers may change when a plan runs again, so they are written with the rows.
-    rows = work.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    rows = numbered(docs, work)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, max_bits)
-    placed = rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
-    kept = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("least")).select("least.row")
-    return rows.join(work.save(kept, "kept"), "row", "left_semi").select("doc.*")
+    placed = work.save(rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row"), "placed")
+    kept = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("least")).select("component_id", F.col("least.row").alias("kept"))
+    # Few rows go, so their numbers are the smaller table to hold against the texts.
+    gone = placed.join(kept, "component_id").filter("row != kept").select("row")
+    return rows.join(work.save(gone, "gone"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ mark toxic texts. All terms share one trie, and a Levenshtein automaton runs
 through it: a state is the set of trie nodes that the letters read so far can
 reach within the allowed number of edits. States are worked out once each, so
 a word costs one table look-up per letter until no term can match any more.
-Words around a match tell a quoted or reported term from one used as abuse.
+Words and marks around a match tell a quoted or reported term from one used as
+abuse: how much each of these signs excuses is learned from the labelled
+documents as well, starting from a guess for common signs of quotation.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +33,14 @@ MAX_EDITS = 1
 THRESHOLD = 0.3
 #: Words on each side of a match that are searched for signs of quotation or report.
 CONTEXT = 4
-QUOTED_WEIGHT = 0.5
+#: How often a match with a sign of quotation is abuse, and as how many texts this guess counts.
+QUOTED_SHARE, GUESSED_TEXTS = 0.1, 4
+#: As how many texts it counts that any other word says nothing.
+NEUTRAL_TEXTS = 20
 QUOTE_MARKS = "\"“”„«»‘‹›"
 REPORTING = frozenset("said says called quote quoted wrote word term meaning disse dijo llamó palabra écrit disait mot sagte nannte wort zitat".split())
+#: The sign that quotation marks enclose a match.
+QUOTED = "\""
 #: Distinct words whose match a task remembers.
 REMEMBERED_WORDS = 1_000_000
 
@@ -160,6 +168,8 @@ class Lexicon:
     automaton: TrieAutomaton
     weights: dict[tuple[str, int], float]
     base: float
+    #: For each sign around a match, the share of its weight that is left.
+    excuses: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[int]) -> Lexicon:
@@ -181,7 +191,9 @@ class Lexicon:
             if cost == 0:
                 for c in range(1, MAX_EDITS + 1):
                     weights.setdefault((term, c), w * 0.5**c)
-        return cls(automaton, weights, 0.5 * min(share, 0.2))
+        lexicon = cls(automaton, weights, 0.5 * min(share, 0.2))
+        lexicon.excuses = learn_excuses(lexicon, texts, labels)
+        return lexicon
 
     def term_weight(self, word: str) -> float:
         hit = self.automaton.match(word) if len(word) > 2 else None
@@ -189,11 +201,32 @@ class Lexicon:
         return weight if weight > 2 * self.base else 0.0
 
 
-def quoted(words: list[str], at: int) -> bool:
-    """Whether the words around a match, or marks on the match itself, show it as quoted or reported."""
+def signs(words: list[str], at: int) -> set[str]:
+    """What stands around a match: the words nearby, and ``QUOTED`` if quotation marks enclose it."""
     before, after = words[max(0, at - CONTEXT) : at + 1], words[at : at + CONTEXT + 1]
     marks = any(w[0] in QUOTE_MARKS for w in before) and any(w.rstrip(".,;:!?")[-1:] in tuple(QUOTE_MARKS) for w in after)
-    return marks or any(core(w) in REPORTING for w in before[:-1])
+    return {core(w) for w in before[:-1] + after[1:]} | ({QUOTED} if marks else set())
+
+
+def learn_excuses(lexicon: Lexicon, texts: list[str], labels: list[int]) -> dict[str, float]:
+    """How much of a match's weight is left beside each sign: the share of abuse with the sign against that of all matches."""
+    seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    matched, weigh = [0, 0], lru_cache(REMEMBERED_WORDS)(lexicon.term_weight)
+    for text, toxic in zip(texts, labels):
+        words = text.split()
+        at = [i for i, w in enumerate(words) if weigh(core(w))]
+        matched[bool(toxic)] += bool(at)
+        for sign in set().union(*(signs(words, i) for i in at)):
+            seen[sign][bool(toxic)] += 1
+    usual = (matched[1] + 1) / (sum(matched) + 1)
+    excuses = {}
+    for sign in {*seen, QUOTED, *REPORTING}:
+        clean, toxic = seen.get(sign, (0, 0))
+        guess, texts_guessed = (QUOTED_SHARE, GUESSED_TEXTS) if sign == QUOTED or sign in REPORTING else (usual, NEUTRAL_TEXTS)
+        left = (toxic + guess * texts_guessed) / (clean + toxic + texts_guessed) / usual
+        if left < 1:
+            excuses[sign] = left
+    return excuses
 
 
 class Scorer:
@@ -214,7 +247,7 @@ class Scorer:
         if not self.marked.keys().isdisjoint(distinct):
             for i, w in enumerate(words):
                 if w in self.marked:
-                    innocent *= 1 - self.marked[w] * (QUOTED_WEIGHT if quoted(words, i) else 1)
+                    innocent *= 1 - self.marked[w] * min((self.lexicon.excuses.get(s, 1.0) for s in signs(words, i)), default=1.0)
         if len(self.checked) > REMEMBERED_WORDS:
             self.checked, self.marked = set(), {}
         return 1 - innocent

@@ -94,12 +94,12 @@ def test_repeated_lines(spark):
         "doc_id long, text string, kept_id string",
     )
     found = {r.doc_id: (r.n_lines, r.repeated) for r in lines.repeated_lines(docs).collect()}
-    assert found == {1: (2, []), 2: (3, [0]), 3: (3, [0, 1]), 4: (0, []), 5: (0, []), None: (1, []), 6: (1, [0])}
+    assert found == {1: (2, []), 2: (3, [0]), 3: (3, [0, 1]), 4: (0, []), 5: (0, []), None: (1, [0]), 6: (1, [0])}
     cleaned = lines.drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     texts = {r.doc_id: r.text for r in cleaned.collect()}
     assert texts[1].startswith(long) and texts[2] == "No.\nsecond text, quite another" and texts[3] == "Nu."
-    assert texts[4] is None and texts[5] == "" and texts[None] == long and texts[6] == ""
+    assert texts[4] is None and texts[5] == "" and texts[None] == "" and texts[6] == ""
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -136,3 +136,37 @@ def test_vector_links_across_cells(spark, monkeypatch, dimensions, effective):
     least = smallest_reachable(range(len(table)), np.argwhere(linked).tolist())
     assert linked.sum() > 300
     assert found == {i: (n, least[i]) for i, n in enumerate((linked.sum(0) + linked.sum(1)).tolist())}
+
+
+@pytest.mark.parametrize("unique_first", [True, False])
+def test_lines_of_rows_that_share_an_id_stay_apart(spark, unique_first):
+    shared = [(1, "a line that nobody else has"), (1, "first line of all")]
+    rows = [(0, "first line of all")] + (shared if unique_first else shared[::-1]) + [(None, "without an id but new"), (None, "first line of all\nand more of it"), (2, None)]
+    docs = spark.createDataFrame([(*r, 5, "x") for r in rows], "doc_id long, text string, row int, line string").coalesce(1)
+    found = [(r.doc_id, r.text) for r in lines.drop_repeated_lines(docs).collect()]
+    expected = [(0, "first line of all"), (1, "a line that nobody else has"), (1, ""), (None, "without an id but new"), (None, "and more of it"), (2, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert lines.drop_repeated_lines(docs).columns == docs.columns
+
+
+def test_repeated_lines_of_a_small_corpus_equal_brute_force(spark):
+    rng = random.Random(9)
+    base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(5, 40))).strip() or "x" for _ in range(60)]
+
+    def changed(line):
+        for _ in range(rng.choice([0, 0, 1, 2, 3, 4])):
+            at = rng.randrange(len(line) + 1)
+            line = rng.choice([line[:at] + "q" + line[at:], line[:at] + line[at + 1 :], line[:at] + "z" + line[at + 1 :]])
+        return line
+
+    texts = ["\n".join(changed(rng.choice(base)) for _ in range(rng.randint(0, 6))) for _ in range(80)]
+    found = {r.doc_id: r.repeated for r in lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    earlier = []
+    for i, text in enumerate(texts):
+        expected = []
+        for n, line in lines.text_lines(text):
+            near = lambda other: len(line) >= lines.MIN_CHARS <= len(other) and edit_distance(line, other) <= lines.MAX_EDITS
+            if any(line == other or near(other) for other in earlier):
+                expected.append(n)
+            earlier.append(line)
+        assert found[i] == expected

@@ -231,3 +231,32 @@ def test_very_long_urls_and_odd_captures(spark):
     assert found == {1: ["deep", "wide"], 2: ["wide"], 3: [], 4: [], 5: []}
     assert url_filters.judge_captures(table.limit(0), entries).count() == 0
     assert not any(r.blocked for r in url_filters.judge_captures(table, entries.limit(0)).collect())
+
+
+def test_source_of_identical_rows_meets_its_target(spark):
+    rows = [(1, "ten words of a text that is always the same", "a")] * 1000 + [(i, "word " * 7, "b") for i in range(2, 1002)] + [(5, "", "a")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    found = mixing.mix_sizes(docs).collect()
+    taken, target = Counter(), {}
+    for r in found:
+        source = "a" if r.source_size == 10_000 else "b"
+        taken[source] += r.taken
+        target[source] = r.target
+    assert len(found) == len(rows) and all(abs(taken[s] - target[s]) <= 10 for s in target) and target["a"] < 10_000
+    mixed = Counter(r.source for r in mixing.mix_documents(docs).filter("text != ''").collect())
+    assert {s: n * {"a": 10, "b": 7}[s] for s, n in mixed.items()} == taken
+
+
+def test_context_excuses_quoted_abuse():
+    # Invented words; "zorbling" stands for an insult.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aeilmnrst", k=7)) for _ in range(200)]
+    text = lambda *extra: " ".join(rng.sample(words, 12) + list(extra) + rng.sample(words, 12))
+    toxic, clean = [text("zorbling") for _ in range(300)], [text() for _ in range(300)]
+    lexicon = toxicity.Lexicon.fit(toxic + clean, [1] * 300 + [0] * 300)
+    score = toxicity.Scorer(lexicon).score
+    assert score(text("you", "zorbling")) > 0.8
+    assert score(text("she", "called", "him", "a", "zorbling")) < 0.3 and score(text('"you', 'zorbling",')) < 0.3
+    # Where labelled abuse often stands in quotation marks, these excuse nothing.
+    lexicon = toxicity.Lexicon.fit(toxic + [text('"zorbling"') for _ in range(60)] + clean, [1] * 360 + [0] * 300)
+    assert toxicity.Scorer(lexicon).score(text('"zorbling"')) > 0.8
