@@ -71,37 +71,40 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 def _patterns(text: str, start: int) -> list[str]:
     """The last word before a position, and the last two."""
-    words = text[max(0, start - 60) : start].lower().split()[-2:]
+    size = 64
+    while len(before := text[max(0, start - size) : start].split()) < 3 and size < start:
+        size *= 2
+    words = [w.lower() for w in before[-2:]]
     return [" ".join(words[k:]) for k in range(len(words))]
 
 
-def _identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+def _identifiers(text: str, taken: list[tuple[int, int, int]], lengths: range = TOKEN_LENGTHS) -> Iterator[tuple[int, int]]:
     """Tokens with a digit or @ that no fixed format touches."""
     spans, k, end = sorted((s, e) for _, s, e in taken), 0, 0
     for hit in re.finditer(r"[0-9@]", text):
         if hit.start() < end:
             continue
-        left = text[max(end, hit.start() - TOKEN_LENGTHS.stop) : hit.start()]
+        left = text[max(end, hit.start() - lengths.stop) : hit.start()]
         start = hit.start() - len((left.split()[-1:] or [""])[0] if left and not left[-1].isspace() else "")
-        token = text[start : start + TOKEN_LENGTHS.stop].split(None, 1)[0]
+        token = text[start : start + lengths.stop].split(None, 1)[0]
         end = start + len(token)
         while k < len(spans) and spans[k][1] <= start:
             k += 1
         if k < len(spans) and spans[k][0] < end:
             continue
         core = token.strip(".,;:!?()[]{}<>\"'")
-        if len(core) in TOKEN_LENGTHS:
+        if len(core) in lengths:
             start += token.index(core)
             yield start, start + len(core)
 
 
-def _grouped_numbers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+def _grouped_numbers(text: str, taken: list[tuple[int, int, int]], lengths: range = TOKEN_LENGTHS) -> Iterator[tuple[int, int]]:
     """Digit groups with single spaces between some of them, each run as a whole, outside the fixed formats."""
     at = 0
     for start, end in [*sorted((s, e) for _, s, e in taken), (len(text), len(text))]:
         for run in _NUMBERS.finditer(text, at, max(at, start)):
             for m in _GROUPS.finditer(text, max(at, run.start() - 1), run.end()):
-                if " " in m.group() and len(m.group()) in TOKEN_LENGTHS:
+                if " " in m.group() and len(m.group()) in lengths:
                     yield m.span()
         at = max(at, end)
 
@@ -110,13 +113,13 @@ SPAN = "struct<kind:int,start:long,end:long>"
 MENTION = "struct<kind:int,start:long,end:long,token:string,patterns:array<string>>"
 
 
-def _scanned(docs: DataFrame) -> DataFrame:
+def _scanned(docs: DataFrame, lengths: range) -> DataFrame:
     """``row, doc_id, mentions``: fixed-format matches, and other identifier-like tokens and grouped numbers with kind -1."""
     kind = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("token", pa.string()), ("patterns", pa.list_(pa.string()))])
 
     def mentions(text: str) -> list[dict]:
         fixed = fixed_formats(text)
-        spans = fixed + [(-1, s, e) for found in (_identifiers, _grouped_numbers) for s, e in found(text, fixed)]
+        spans = fixed + [(-1, s, e) for found in (_identifiers, _grouped_numbers) for s, e in found(text, fixed, lengths)]
         return [{"kind": k, "start": s, "end": e, "token": text[s:e].lower(), "patterns": _patterns(text, s)} for k, s, e in spans]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +133,8 @@ def score_patterns(graph: DataFrame, work: Workspace, rounds: int = ROUNDS) -> D
     """Grow the known tokens over the pattern graph.
 
     ``graph`` has distinct ``pattern, token, kind`` rows, kind -1 for unknown.
-    Returns ``token, kind`` of the tokens that good patterns introduce.
+    Returns ``token, kind`` of the tokens that good patterns introduce; of kinds
+    that claim a token equally, the first in ``KINDS``.
     """
     found = None
     for _ in range(rounds):
@@ -140,7 +144,7 @@ def score_patterns(graph: DataFrame, work: Workspace, rounds: int = ROUNDS) -> D
         agree = (F.col("support") >= MIN_SHARE * F.col("n_known")) & (F.col("support") >= MIN_KNOWN * F.col("n"))
         best = scores.withColumn("support", F.array_max("of")).filter((F.col("support") >= MIN_SUPPORT) & agree)
         good = best.select("pattern", (F.array_position("of", F.col("support")) - 1).cast("int").alias("good_kind"), (F.col("support") / F.col("n")).alias("share"))
-        fresh = known.filter("kind = -1").join(good, "pattern").groupBy("token").agg(F.max_by("good_kind", "share").alias("kind"))
+        fresh = known.filter("kind = -1").join(good, "pattern").groupBy("token").agg(F.max_by("good_kind", F.struct("share", -F.col("good_kind"))).alias("kind"))
         fresh = work.save(fresh, "found-tokens")
         if fresh.isEmpty():
             break
@@ -154,16 +158,16 @@ def _listed(spans: str) -> F.Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start, s.end)), ",")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, lengths: range = TOKEN_LENGTHS) -> DataFrame:
     """Personal data in every document.
 
     Returns ``doc_id, fixed, found``, one row per input row: arrays of ``kind``
     (its place in ``KINDS``), ``start`` and ``end`` in code points, for the fixed
     formats and for tokens and grouped numbers that context gave away; spans can
-    overlap. Null and empty texts have none. Repeated rows are searched each; further columns are ignored.
+    overlap. ``lengths`` are those that the latter may have. Null and empty texts have none. Repeated rows are searched each; further columns are ignored.
     """
     work = Workspace(docs.sparkSession)
-    rows = work.save(_scanned(docs), "mentions")
+    rows = work.save(_scanned(docs, lengths), "mentions")
     mentions = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     graph = work.save(mentions.select(F.explode("patterns").alias("pattern"), "token", "kind").distinct(), "pattern-graph")
     tokens = score_patterns(graph, work)
