@@ -98,19 +98,22 @@ def processor_message_counts(src: Sources) -> DataFrame:
 
 
 def card_inventory_monthly(src: Sources) -> DataFrame:
-    lo, hi = INVENTORY_MONTHS
+    """Cards created on each day, and cards still open at the start of each later month.
+
+    Cards are counted by their first and last month before months are filled in
+    between, so no row is made for each card and month.
+    """
+    lo, hi = (F.lit(d).cast("date") for d in INVENTORY_MONTHS)
     c = src.raw("cards").filter((F.col("provider") == "PROCESSOR") & F.col("delete_time").isNull())
-    first = F.greatest(F.trunc(to_day("create_time"), "month"), F.lit(lo).cast("date"))
-    last = F.least(F.coalesce(F.trunc(to_day("delete_card_time"), "month"), F.lit(hi).cast("date")), F.lit(hi).cast("date"))
-    c = c.withColumn("_first", first).withColumn("_last", last).filter(F.col("_first") <= F.col("_last"))
-    c = c.withColumn("month", F.explode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))))
-    c = c.withColumn("report_date", F.greatest(to_day("create_time"), F.col("month")))
-    created_here = F.trunc(to_day("create_time"), "month") == F.col("month")
-    counts = c.groupBy("report_date", "account_id", "month").agg(
-        count_if(created_here).alias("new_card_count"), F.count(F.lit(1)).alias("live_card_count")
-    )
-    out = src.attribute(counts, midnight(F.col("month")))
-    return out.select(*GRAIN, "new_card_count", "live_card_count")
+    day = to_day("create_time")
+    c = c.select("account_id", F.greatest(day, lo).alias("report_date"), F.greatest(F.trunc(day, "month"), lo).alias("first"), (day >= lo).alias("is_new"), F.least(F.coalesce(F.trunc(to_day("delete_card_time"), "month"), hi), hi).alias("last"))
+    c = c.filter(F.col("first") <= F.col("last"))
+    started = c.groupBy("report_date", "account_id", F.col("first").alias("month")).agg(count_if(F.col("is_new")).alias("new_card_count"), F.count(F.lit(1)).alias("live_card_count"))
+    spans = c.groupBy("account_id", "first", "last").agg(F.count(F.lit(1)).alias("live_card_count")).filter(F.col("first") < F.col("last"))
+    month = F.explode(F.sequence(F.add_months("first", 1), F.col("last"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    kept = spans.select("account_id", month, "live_card_count").select(F.col("month").alias("report_date"), "account_id", "month", F.lit(0).cast("bigint").alias("new_card_count"), "live_card_count")
+    counts = started.unionByName(kept).groupBy("report_date", "account_id", "month").agg(F.sum("new_card_count").alias("new_card_count"), F.sum("live_card_count").alias("live_card_count"))
+    return src.attribute(counts, midnight(F.col("month"))).select(*GRAIN, "new_card_count", "live_card_count")
 
 
 @shared_layer

@@ -123,10 +123,10 @@ def card_hosting_members(src: Sources) -> DataFrame:
         return src.spark.createDataFrame([], "month date, account_id bigint, provider string, numerator bigint")
     cards = src.raw("cards").filter((F.col("provider") == "ISSUER") & F.col("delete_time").isNull())
     last = F.least(F.coalesce(F.trunc(to_day("delete_card_time"), "month"), F.lit(bounds["hi"])), F.lit(bounds["hi"]))
-    cards = cards.withColumn("_last", last).filter(F.col("_last") >= F.lit(bounds["lo"]))
-    cards = cards.withColumn("month", F.explode(F.sequence(F.lit(bounds["lo"]), F.col("_last"), F.expr("INTERVAL 1 MONTH"))))
-    cards = cards.filter(F.col("delete_card_time").isNull() | (F.col("delete_card_time") >= F.col("month").cast("timestamp_ntz")))
-    return cards.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("numerator")).withColumn("provider", F.lit("HOSTCO"))
+    # Cards are counted by their last month before the months up to it are filled in.
+    counts = cards.withColumn("_last", last).filter(F.col("_last") >= F.lit(bounds["lo"])).groupBy("account_id", "_last").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.withColumn("month", F.explode(F.sequence(F.lit(bounds["lo"]), F.col("_last"), F.expr("INTERVAL 1 MONTH"))))
+    return months.groupBy("month", "account_id").agg(F.sum("n").alias("numerator")).withColumn("provider", F.lit("HOSTCO"))
 
 
 def card_production_members(src: Sources) -> DataFrame:
