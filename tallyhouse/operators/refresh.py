@@ -37,9 +37,14 @@ def replace_scopes(target: DataFrame, fresh: DataFrame, scopes: DataFrame, cols:
     return kept.unionByName(added)
 
 
+def missing_rows(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fresh rows whose keys the target does not hold yet."""
+    return null_safe_match(fresh, target.select(*keys), keys, "left_anti")
+
+
 def insert_missing(target: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target plus the fresh rows whose keys it does not hold yet; existing rows are kept as they are."""
-    return target.unionByName(null_safe_match(fresh, target.select(*keys), keys, "left_anti"))
+    return target.unionByName(missing_rows(target, fresh, keys))
 
 
 def replace_period(target: DataFrame, fresh: DataFrame, col: str, start: str, end: str) -> DataFrame:

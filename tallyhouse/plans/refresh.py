@@ -9,12 +9,13 @@ it stood at a cut-off and then refresh it with the changes since.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM4, ledger_month, to_day
-from ..operators.refresh import in_window, null_safe_match, preview_scopes, replace_period, replace_scopes
+from ..functions.columns import LEDGER_OFFSET_HOURS, SUM4, ledger_month, to_day
+from ..operators.refresh import in_window, missing_rows, null_safe_match, preview_scopes, replace_period, replace_scopes
 from ..sources import ledger as L
+from ..sources.schemas import schema
 from ..sources.stored import MonthTable, in_months, months_between, months_of
 from ..sources.tables import current_rows, live
 from . import costs as C
@@ -278,6 +279,38 @@ def ledger_revise_job(src: Sources, as_of: str = AS_OF) -> DataFrame:
     return out.select("id", "provider", "tag", "detail", "amount", F.col("delete_time").isNull().alias("is_live"), "delete_time")
 
 
+def seed_rates(spark: SparkSession, ledger_path: str, as_of: str = AS_OF) -> DataFrame:
+    """Add the issuer rates that months lack to the stored ledger, and return the added rows.
+
+    A month without a live row of a tag gets one with the rate that counts for
+    it now: the tag's default, else 1. New rows are appended under new ids;
+    what is stored stays as it is, and a rerun adds nothing.
+    """
+    ledger = spark.read.schema(schema("monthly_ledger")).parquet(ledger_path)
+    tags = [I.rate_tag(fee) for fee in I.ALL_FEES]
+    wanted = L.monthly_rates(ledger, L.month_range(spark, *REPORT_MONTHS), tags)
+    held = L.live_ledger(ledger).filter((F.col("provider") == "ISSUER") & (F.year("statistics_time") != L.DEFAULT_YEAR))
+    last = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    now = F.lit(as_of).cast("timestamp_ntz")
+    added = missing_rows(held, wanted, ["month", "tag"]).select(
+        (F.row_number().over(Window.orderBy("month", "tag")) + F.lit(last)).alias("id"),  # a few rows for each month
+        F.lit("CARD").alias("product_line"), F.lit("ISSUER").alias("provider"), "tag",
+        (F.col("month").cast("timestamp_ntz") - F.expr(f"INTERVAL {LEDGER_OFFSET_HOURS} HOURS")).alias("statistics_time"),
+        F.col("rate").cast("decimal(20,4)").alias("amount"), F.date_format("month", "yyyy-MM").alias("detail"), F.lit("seeded").alias("remarks"),
+        now.alias("create_time"), now.alias("update_time"), F.lit(None).cast("timestamp_ntz").alias("delete_time"), F.lit(1).alias("version"),
+    )
+    added = spark.createDataFrame(added.collect(), schema("monthly_ledger"))  # fixed before the ledger grows
+    added.write.mode("append").parquet(ledger_path)
+    return added.select(F.to_date(F.concat("detail", F.lit("-01"))).alias("month"), "tag", "amount", "detail", "statistics_time")
+
+
+def ledger_rate_seed(src: Sources) -> DataFrame:
+    """A stored copy of the ledger, seeded with the issuer rates that months lack; returns the added rows."""
+    path = src.folder("monthly_ledger")
+    src.raw("monthly_ledger").write.parquet(path)
+    return seed_rates(src.spark, path)
+
+
 # Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 CHANGED_SCOPES_SQL = """
 WITH touched AS (
@@ -342,3 +375,4 @@ q_cost_profit_refresh = _q(cost_profit_refresh)
 q_card_transaction_mirror = _q(card_transaction_mirror)
 q_mirror_field_diff = _q(mirror_field_diff)
 q_ledger_revise = _q(ledger_revise_job)
+q_ledger_rate_seed = _q(ledger_rate_seed)

@@ -45,6 +45,10 @@ class MonthTable:
         self.spark, self.path, self.day, self.month = spark, path, day, month
         self._schema = None
 
+    def exists(self) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def write(self, df: DataFrame) -> MonthTable:
         """Replace the whole table."""
         return self._save(self._placed(df), "static")
