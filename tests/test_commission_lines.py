@@ -92,3 +92,13 @@ def test_commission_by_age_and_item(ordinary):
 def test_special_department_is_paid_by_who_referred_the_customer(spark, referrer, rule, commission):
     got = lines(M.commission_estimate(sources(spark, M.SPECIAL_DEPARTMENT, referrer)), "rule_code", "commission")
     assert got["CARD_FEE", "current"] == (rule, commission)
+
+
+def test_payouts_of_every_owner_and_source(ordinary):
+    got = {(r["owner_id"], str(r["line_month"]), r["source_type"]): (r["commission"], str(r["pay_date"])) for r in M.payout_schedule(ordinary).collect()}
+    april, may = "2026-04-01", "2026-05-01"
+    want = {
+        (april, "revenue"): (Decimal("39.6"), "2026-05-12"), (april, "api_receipt"): (18, "2026-05-12"), (april, "api_receivable"): (0, "2026-05-12"),
+        (may, "revenue"): (0, "2026-06-12"), (may, "api_receipt"): (0, "2026-06-12"), (may, "api_receivable"): (9, "2026-06-12"),
+    }
+    assert got == {(owner, *key): value for owner in (7, 8) for key, value in want.items()}
