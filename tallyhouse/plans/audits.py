@@ -1,6 +1,6 @@
 """Reconciliation and data-quality checks: profiles, missing keys, duplicates,
-timeline overlaps, count gaps, grain conflicts, late writes, divergence and
-layer-by-layer comparisons.
+timeline overlaps, count gaps, grain conflicts, late writes, divergence,
+layer-by-layer comparisons, and a run of all checks whose findings are kept.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from ..operators.temporal import owner_timeline
 from ..sources.tables import current_rows
 from . import commission as CM
 from . import network as N
+from . import vendors as V
 from .context import Sources
 
 DUPLICATE_TOP_K = 100
@@ -20,6 +21,7 @@ ROLLUP_TIME = "2026-06-15 00:00:00"
 INFLATION_LIMIT = 1.05
 PARTNER_TOLERANCE = 0.01
 RECENT_SINCE = "2026-06-15 00:00:00"
+RUN_DATE = "2026-07-01"
 
 
 def table_profile_of(df: DataFrame, by: str) -> DataFrame:
@@ -51,17 +53,22 @@ def settlement_missing_keys(src: Sources) -> DataFrame:
     return only_t.unionByName(only_s).distinct()
 
 
-def duplicate_keys(src: Sources, k: int = DUPLICATE_TOP_K) -> DataFrame:
-    raw = src.raw("card_transactions")
-    per = raw.groupBy("id").agg(
+def repeated_keys(src: Sources) -> DataFrame:
+    """Every card transaction id that has more than one row."""
+    per = src.raw("card_transactions").groupBy("id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("version").alias("version_count"),
         F.array_sort(F.collect_set("account_id")).alias("_accounts"),
-    ).filter(F.col("row_count") > 1)
-    top = per.orderBy(F.col("row_count").desc(), F.col("id").asc()).limit(k)
+    )
+    accounts = F.array_join(F.transform("_accounts", lambda x: x.cast("string")), ",").alias("accounts")
+    return per.filter(F.col("row_count") > 1).select("id", "row_count", "version_count", accounts)
+
+
+def duplicate_keys(src: Sources, k: int = DUPLICATE_TOP_K) -> DataFrame:
+    top = repeated_keys(src).orderBy(F.col("row_count").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("row_count").desc(), F.col("id").asc())
     top = top.withColumn("rank", F.row_number().over(w).cast("int"))
-    return top.select("rank", "id", "row_count", "version_count", F.array_join(F.transform("_accounts", lambda x: x.cast("string")), ",").alias("accounts"))
+    return top.select("rank", "id", "row_count", "version_count", "accounts")
 
 
 def timeline_overlaps(src: Sources) -> DataFrame:
@@ -234,6 +241,44 @@ def cost_jump_audit(src: Sources, since: str = RECENT_SINCE) -> DataFrame:
     return j.select("month", "writer", *[F.coalesce(c, F.lit(0)).cast(j.schema[c].dataType).alias(c) for c in j.columns if c not in ("month", "writer")])
 
 
+# The checks of a full run; each gives its findings as rows.
+CHECKS = {
+    "settlement_missing_keys": settlement_missing_keys,
+    "duplicate_keys": repeated_keys,
+    "timeline_overlaps": timeline_overlaps,
+    "grain_conflicts": grain_conflicts,
+    "rebate_sign_audit": CM.rebate_sign_audit,
+    "daily_count_gap": lambda src: daily_count_gap(src).filter(F.col("gap") != 0),
+    "vendor_bill_reconcile": lambda src: V.vendor_bill_reconcile(src).filter(F.col("status") == "mismatch"),
+    "partner_reconcile": lambda src: partner_reconcile(src).filter(F.col("status") != "matched"),
+    "divergence_report": lambda src: divergence_report(src).filter((F.col("level") == "day") & (F.col("flag") != "ok")),
+}
+
+
+def run_checks(src: Sources, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Run every check, store all findings under their check and run date, and report from what is stored.
+
+    A finding is kept as JSON with the columns of its check. Each check also
+    stores one row without a finding, so that a rerun for the same date clears
+    findings that are gone, and a check that finds nothing is in the report.
+    """
+    found = src.spark.createDataFrame([(name, None) for name in CHECKS], "check_name string, finding string")
+    for name, check in CHECKS.items():
+        rows = check(src)
+        found = found.unionByName(rows.select(F.lit(name).alias("check_name"), F.to_json(F.struct(*rows.columns)).alias("finding")))
+    day = F.lit(run_date).cast("date")
+    spread = found.withColumn("run_date", day).hint("rebalance", F.col("check_name"))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "check_name").parquet(folder)
+    stored = src.spark.read.schema("finding string, run_date date, check_name string").parquet(folder).filter(F.col("run_date") == day)
+    report = stored.groupBy("check_name").agg(F.count("finding").alias("findings"))
+    return report.withColumn("passed", F.col("findings") == 0)
+
+
+def warehouse_audit(src: Sources) -> DataFrame:
+    """All checks over sources, layers and bills: how much each finds, and whether it passes."""
+    return run_checks(src, src.folder("audit_findings"))
+
+
 # Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 TABLE_PROFILE_SQL = """
 SELECT COALESCE(provider, 'ALL') AS provider, COUNT(*) AS row_count, COUNT(DISTINCT id) AS distinct_ids,
@@ -329,3 +374,4 @@ q_divergence_report = _q(divergence_report)
 q_partner_reconcile = _q(partner_reconcile)
 q_layer_reconcile = _q(layer_reconcile)
 q_cost_jump_audit = _q(cost_jump_audit)
+q_warehouse_audit = _q(warehouse_audit)

@@ -31,6 +31,7 @@ RULES_VALID = ("2026-01-01 00:00:00", "2099-01-01 00:00:00")
 COMMISSION_CASHBACK_RATE = 0.021195
 SNAPSHOT_MONTH = "2026-05-01"
 SNAPSHOT_DATE = "2026-06-08"
+SNAPSHOT_DAY = 8
 TOPUP_AS_OF = "2026-06-21"
 SOURCE_TYPES = ["revenue", "api_receipt", "api_receivable"]
 PAY_DAY = 12
@@ -189,6 +190,13 @@ def _ratio_share(amount: str, weight: str, total: str) -> Column:
     return F.coalesce(F.round(F.col(amount).cast("decimal(18,4)") * ratio, 8), F.lit(0)).cast(SUM8)
 
 
+def _commissionable(profit: Column) -> Column:
+    """A line's profit in whole money; only the special department carries losses."""
+    rounded = F.round(profit, 4).cast(SUM4)
+    special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
+    return F.when(special, rounded).otherwise(F.greatest(rounded, F.lit(0).cast(SUM4))).cast(SUM4)
+
+
 @shared_layer
 def line_profit(src: Sources) -> DataFrame:
     lines = revenue_lines(src).withColumn("rev", F.greatest(F.col("revenue"), F.lit(0)).cast(SUM4))
@@ -210,9 +218,7 @@ def line_profit(src: Sources) -> DataFrame:
     )
     depts = owner_department(src).select(F.col("user_id").alias("sales_id"), "department_id")
     lines = lines.join(depts, "sales_id", "left")
-    raw = F.round(F.col("rev") - F.col("cost_share") + F.col("rebate_share") - F.col("cashback_share"), 4).cast(SUM4)
-    special = F.coalesce(F.col("department_id") == SPECIAL_DEPARTMENT, F.lit(False))
-    lines = lines.withColumn("profit", F.when(special, raw).otherwise(F.greatest(raw, F.lit(0).cast(SUM4))).cast(SUM4))
+    lines = lines.withColumn("profit", _commissionable(F.col("rev") - F.col("cost_share") + F.col("rebate_share") - F.col("cashback_share")))
     return lines.select(*LINE_KEY, "sales_id", "am_id", "department_id", "rev", "cost_share", "rebate_share", "cashback_share", "profit")
 
 
@@ -473,6 +479,59 @@ def crypto_acceptance_cost(src: Sources, rate: float = 0.0009) -> DataFrame:
     )
 
 
+def profit_corrections(src: Sources) -> DataFrame:
+    """What the estimate leaves out of a customer's profit, per month and category.
+
+    Hand-entered income, refunds and corrections of revenue and cashback, and
+    for crypto the acceptance cost.
+    """
+    a = ledger_adjustments(src)
+    entered = (F.col("adjusted_revenue") - F.col("revenue")) - (F.col("adjusted_cashback") - F.col("cashback"))
+    entered = a.select(F.col("month").alias("line_month"), "customer_id", F.col("product_line").alias("category"), entered.alias("correction"))
+    accepted = crypto_acceptance_cost(src).select(
+        F.col("month").alias("line_month"), "customer_id", F.lit("CRYPTO").alias("category"), (-F.col("cost")).alias("correction")
+    )
+    return entered.unionByName(accepted).groupBy("line_month", "customer_id", "category").agg(F.sum("correction").cast(SUM4).alias("correction"))
+
+
+@shared_layer
+def closed_lines(src: Sources) -> DataFrame:
+    """Commission lines of the last months with all corrections shared by revenue, as snapshots dated the 8th of the next month."""
+    key = ["line_month", "customer_id", "category"]
+    lines = line_profit(src).withColumn("_all_rev", F.sum("rev").over(Window.partitionBy(*key)))
+    lines = lines.join(profit_corrections(src), key, "left")
+    profit = F.col("rev") - F.col("cost_share") + F.col("rebate_share") - F.col("cashback_share") + _ratio_share("correction", "rev", "_all_rev")
+    priced = price_lines(src, lines.withColumn("profit", _commissionable(profit)))
+    return priced.select(F.date_add(F.add_months("line_month", 1), SNAPSHOT_DAY - 1).alias("snapshot_date"), *SNAPSHOT_COLUMNS[1:])
+
+
+def close_months(src: Sources, store: SnapshotStore) -> DataFrame:
+    """Freeze the lines of every closed month and total them per owner, beside what the estimate had promised.
+
+    Only lines due for payout count. Each distinct owner of a line gets full
+    credit. Other snapshots in the store stay as they are.
+    """
+    lines = closed_lines(src)
+    store.freeze(lines)
+    dates = lines.select("snapshot_date", "line_month").distinct()
+    frozen = store.lines(FROZEN).join(F.broadcast(dates), ["snapshot_date", "line_month"], "left_semi")  # one row a month
+    columns = ["line_month", "payout_stage", "sales_id", "am_id"]
+    zero = F.lit(0).cast(SUM4)
+    rows = frozen.select(*columns, F.lit(1).alias("line"), "profit", "commission", zero.alias("estimated_commission")).unionByName(
+        commission_estimate(src).select(*columns, F.lit(0).alias("line"), zero.alias("profit"), zero.alias("commission"), F.col("commission").alias("estimated_commission"))
+    )
+    due = rows.filter(F.col("payout_stage") == "current").withColumn("owner_id", F.explode(owner_ids("sales_id", "am_id")))
+    return due.groupBy("line_month", "owner_id").agg(
+        F.sum("line").alias("line_count"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM4).alias(c) for c in ("profit", "commission", "estimated_commission")],
+    )
+
+
+def commission_month_close(src: Sources) -> DataFrame:
+    """Close the last months' commission with everything the estimate leaves out; totals per owner."""
+    return close_months(src, SnapshotStore(src.spark, src.folder("closed_commission")))
+
+
 # Expected-result SQL (DuckDB) stating what the queries above return; the tests compare against it.
 OWNER_DEPARTMENT_SQL = """
 SELECT user_id, department_id, id AS membership_id FROM memberships WHERE delete_time IS NULL
@@ -504,3 +563,4 @@ q_payout_schedule = _q(payout_schedule)
 q_late_billing_topup = _q(late_billing_topup)
 q_crypto_acceptance_cost = _q(crypto_acceptance_cost)
 q_ledger_adjustments = _q(ledger_adjustments)
+q_commission_month_close = _q(commission_month_close)

@@ -32,6 +32,7 @@ AS_OF = "2026-07-01 00:00:00"
 REPORT_MONTHS = ("2025-07-01", "2026-06-01")
 PERIOD = ("2026-05-01", "2026-06-01")
 PERIOD_CUT = "2026-05-20 00:00:00"
+OWNERS_AT = "2026-01-01 00:00:00"
 MIRROR_REMARKS_LIMIT = 2000
 MIRROR_COLUMNS = ["id", "account_id", "card_id", "status", "business_type", "provider", "usd_amount", "remarks", "version", "update_time"]
 
@@ -220,6 +221,48 @@ def cost_profit_refresh(src: Sources, cut: str = CUT) -> DataFrame:
     return profit.read(refresh_cost_profit(src, cost, profit, cut))
 
 
+def assignments_at(assignments: DataFrame, at: str) -> DataFrame:
+    """Owner assignments as they stood at ``at``: later ones are absent, and those ended since then are open."""
+    at = F.lit(at).cast("timestamp_ntz")
+    return assignments.filter(F.col("create_time") < at).withColumn("delete_time", F.when(F.col("delete_time") < at, F.col("delete_time")))
+
+
+def moved_customers(before: Sources, after: Sources) -> DataFrame:
+    """Customers whose own or inherited owner intervals differ between two states."""
+    old = before.candidate_lists.withColumnRenamed("_cands", "_old")
+    both = old.join(after.candidate_lists, "_cand_account", "full_outer")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_cands"))).select(F.col("_cand_account").alias("account_id"))
+
+
+def _sales_months(cost: DataFrame, name: str) -> DataFrame:
+    return cost.groupBy(F.trunc("report_date", "month").alias("month"), "account_id", "sales_id").agg(F.sum("total_cost").cast(SUM4).alias(name))
+
+
+def move_cost(before: Sources, after: Sources, cost: MonthTable) -> DataFrame:
+    """Give stored daily cost to the owners of today; returns who gained and lost by month and customer.
+
+    All stored rows of a customer whose owners changed are replaced together,
+    so no day stays with the old owners; other customers' rows stay as stored.
+    Facts outside the months with cost of such customers are not read.
+    """
+    moved = after.save(moved_customers(before, after), "moved_customers")
+    held = after.save(null_safe_match(cost.read(), moved, ["account_id"], "left_semi"), "cost_before")
+    months = months_of(held, "report_date")
+    part = month_slice(after, months, months_of(cost.read(), "report_date"))
+    fresh = _month_key(C.total_cost_daily(part)).filter(in_months("month", months)).drop("month")
+    fresh = after.save(null_safe_match(fresh, moved, ["account_id"], "left_semi"), "cost_after")
+    cost.replace(null_safe_match(cost.read(months), moved, ["account_id"], "left_anti").unionByName(fresh), months)
+    both = _sales_months(held, "cost_before").unionByName(_sales_months(fresh, "cost_after"), allowMissingColumns=True)
+    out = both.groupBy("month", "account_id", "sales_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(SUM4).alias(c) for c in ("cost_before", "cost_after")])
+    return out.withColumn("change", (F.col("cost_after") - F.col("cost_before")).cast(SUM4)).filter(F.col("change") != 0)
+
+
+def owner_change_refresh(src: Sources, at: str = OWNERS_AT) -> DataFrame:
+    """Total cost with the owners known at ``at``, stored, then moved to the owners of today; returns what moved."""
+    before = src.with_table("assignments", assignments_at(src.raw("assignments"), at))
+    return move_cost(before, src, src.month_table("owned_cost_daily", "report_date").write(C.total_cost_daily(before)))
+
+
 def mirror_rows(txns: DataFrame) -> DataFrame:
     """One current row per id with a deletion flag, creation date and remarks cut to 2,000 characters."""
     cur = current_rows(txns)
@@ -372,6 +415,7 @@ q_refresh_preview = _q(refresh_preview)
 q_period_backfill = _q(period_backfill)
 q_retire_obsolete_fees = _q(retire_obsolete_fees)
 q_cost_profit_refresh = _q(cost_profit_refresh)
+q_owner_change_refresh = _q(owner_change_refresh)
 q_card_transaction_mirror = _q(card_transaction_mirror)
 q_mirror_field_diff = _q(mirror_field_diff)
 q_ledger_revise = _q(ledger_revise_job)

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.plans import commission as M
 from tallyhouse.plans.context import Sources
+from tallyhouse.sources.schemas import schema
 from tables import d, money, mutable, ts, write_tables
 
 APRIL = ts("2026-03-31 16:00:00")  # the first instant of April at UTC+8
@@ -102,3 +103,32 @@ def test_payouts_of_every_owner_and_source(ordinary):
         (may, "revenue"): (0, "2026-06-12"), (may, "api_receipt"): (0, "2026-06-12"), (may, "api_receivable"): (9, "2026-06-12"),
     }
     assert got == {(owner, *key): value for owner in (7, 8) for key, value in want.items()}
+
+
+def table(spark, name, *rows):
+    sch = schema(name)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in sch.fields) for r in rows], sch)
+
+
+def test_closing_a_month_takes_in_what_the_estimate_leaves_out(spark, ordinary):
+    def entered(id, line, tag, amount):
+        return mutable(id=id, record="customer_ledger", account_id=11, product_line=line, tag=tag, statistics_time=APRIL, amount=money(amount))
+
+    ledger = [entered(1, "BANKING", "OFFLINE_REFUND", 40), entered(2, "CARD", "INCOME_ADJUSTMENT_INCREASE", 20), entered(3, "CARD", "CASHBACK_ADJUSTMENT_INCREASE", 10)]
+    deposit = mutable(id=1, account_id=11, action="DEPOSIT", status="Closed", origin_amount=money(100000), usd_rate=money(1), fee=money(1), create_time=ts("2026-04-10 00:00:00"))
+    sale = dict(id=99, stat_date=d("2026-04-10"), account_id=11, category="CRYPTO", metric_code="SALE", provider="CHAIN", effective_revenue=200.0)
+    src = ordinary.with_table("account_amounts", table(spark, "account_amounts", *ledger)).with_table("crypto_transfers", table(spark, "crypto_transfers", deposit))
+    src = src.with_table("revenue", ordinary.raw("revenue").unionByName(table(spark, "revenue", sale)))
+    store = M.SnapshotStore(spark, src.folder("closing"))
+    other = M.snapshot_lines(ordinary, "2026-04-01", "2026-06-08")
+    store.freeze(other)
+    for _ in range(2):
+        got = {(r["owner_id"], str(r["line_month"])): tuple(r)[2:] for r in M.close_months(src, store).collect()}
+        # Card 180 + 20 - 10, bank 225 - 30 and 75 - 10, API 50, crypto 200 - 90; too young for a crypto rule.
+        due = (6, 610, Decimal("45.9"), Decimal("47.1"))
+        assert got == {(7, "2026-04-01"): due, (8, "2026-04-01"): due}
+    frozen = {str(r["snapshot_date"]): r["count"] for r in store.lines(M.FROZEN).groupBy("snapshot_date").count().collect()}
+    # April's lines are dated May 8th; the one of May, due later, and the earlier snapshot stand beside them.
+    assert frozen == {"2026-05-08": 7, "2026-06-08": other.count() + 1}
+    totals = {(r["owner_id"], str(r["snapshot_date"])): r["commission"] for r in store.totals().filter("line_month = '2026-04-01'").collect()}
+    assert totals[7, "2026-05-08"] == Decimal("45.9") and totals[7, "2026-06-08"] == Decimal("47.1")
