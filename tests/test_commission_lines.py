@@ -132,3 +132,18 @@ def test_closing_a_month_takes_in_what_the_estimate_leaves_out(spark, ordinary):
     assert frozen == {"2026-05-08": 7, "2026-06-08": other.count() + 1}
     totals = {(r["owner_id"], str(r["snapshot_date"])): r["commission"] for r in store.totals().filter("line_month = '2026-04-01'").collect()}
     assert totals[7, "2026-05-08"] == Decimal("45.9") and totals[7, "2026-06-08"] == Decimal("47.1")
+
+
+def test_bills_after_the_snapshot_are_priced_as_future_payouts(spark, ordinary):
+    def billed(id, item, amount, created, settled="2026-05-01", category="API"):
+        return dict(id=id, stat_date=d("2026-06-10"), account_id=11, category=category, metric_code=item, provider="API", effective_revenue=float(amount),
+                    settlement_month=d(settled), create_time=ts(f"{created} 00:00:00"))
+
+    rows = [
+        billed(1, "API_ONE_OFF", 60, "2026-06-08"), billed(2, "API_ONE_OFF", 40, "2026-06-20"), billed(3, "API_MONTHLY", 30, "2026-06-10"),
+        # Known at the snapshot, too late, of another month, and no API bill.
+        billed(4, "API_ONE_OFF", 1000, "2026-06-07"), billed(5, "API_ONE_OFF", 1000, "2026-06-21"),
+        billed(6, "API_ONE_OFF", 1000, "2026-06-10", "2026-04-01"), billed(7, "API_ONE_OFF", 1000, "2026-06-10", category="CARD"),
+    ]
+    got = lines(M.late_lines(ordinary.with_table("revenue", table(spark, "revenue", *rows))), "customer_id", "sales_id", "rev", "rule_code", "commission")
+    assert got == {("API_ONE_OFF", "future"): (10, 7, 100, "api_one_off", 15), ("API_MONTHLY", "future"): (10, 7, 30, None, None)}

@@ -99,3 +99,21 @@ def test_findings_are_kept_by_date_and_replaced_by_a_rerun(spark):
     assert {(str(r["run_date"]), r["check_name"]) for r in stored.collect()} == {("2026-07-02", name) for name in found}
     overlap = stored.filter("check_name = 'timeline_overlaps'").select(F.get_json_object("finding", "$.next_assignment_id").alias("next")).first()
     assert overlap["next"] == "2"
+
+
+def test_preview_and_differences_of_late_changes(spark):
+    def txn(id, account=10, day="2026-04-10", changed="2026-01-01", **kw):
+        return mutable(**{**dict(id=id, account_id=account, provider="ISSUER", business_type="Consumption", status="Closed", usd_amount=money(100), country="FR",
+                                 transaction_time=ts(f"{day} 12:00:00"), update_time=ts(f"{changed} 00:00:00")), **kw})
+
+    late = "2026-06-20"
+    src = sources(spark, accounts=[mutable(id=10), mutable(id=20)], card_transactions=[
+        txn(1), txn(1, day="2026-04-11", changed=late, version=2, status="Failed", usd_amount=money(90)),  # moves to another day
+        txn(2, account=20), txn(2, account=20, changed="2026-06-10", version=2),  # changed before the cut
+        txn(3, day="2026-05-02", changed=late, create_time=ts(f"{late} 00:00:00")),  # new
+        txn(4, account=20, day="2026-04-12"), txn(4, account=20, day="2026-04-12", changed=late, version=2, delete_time=ts(f"{late} 00:00:00")),
+        txn(5, account=20, day="2026-04-13"), txn(5, account=20, day="2026-04-13", changed=late),  # delivered again as it was
+    ])
+    # The 10th and 11th of one customer, the 12th and 13th of the other; nothing is stored yet for the 11th, nor in May.
+    assert spark_rows(R.refresh_preview(src)) == [("2026-04-01", 4, 3)]
+    assert spark_rows(R.mirror_field_diff(src)) == [(1, "mismatched", "status,usd_amount,version"), (3, "missing", ""), (4, "mismatched", "is_deleted,version")]
