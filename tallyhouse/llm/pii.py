@@ -181,8 +181,12 @@ def find_personal_data(docs: DataFrame, lengths: range = TOKEN_LENGTHS) -> DataF
     return rows.join(found, "row", "left").select("doc_id", fixed.alias("fixed"), F.coalesce("found", F.array().cast(f"array<{SPAN}>")).alias("found"))
 
 
+def _count(spans: str, kind: int) -> F.Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents: counts and a checksum of the fixed formats, and all spans."""
     found = find_personal_data(read_corpus(spark, folder))
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [_count("fixed", k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("fixed"), 256).alias("base_sha256"), _listed(F.concat("fixed", "found")).alias("spans"))

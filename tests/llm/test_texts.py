@@ -1,6 +1,7 @@
 """Mixing, packing, languages, quality, toxicity, personal data and URL lists on small made-up tables."""
 
 import datetime as dt
+import hashlib
 import os
 import random
 import re
@@ -182,6 +183,17 @@ def test_fixed_formats_equal_plain_expressions(spark):
     assert all(pii.fixed_formats(t) == sorted(brute_formats(t)) for t in texts)
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Invented identifiers.
+    texts = ["a@b.co, c@d.org, +1 555 010 9999", "+1 555 010 9999 or +1 555 010 8888", "10.0.0.1 or 4539148803436467 or 10.0.0.2 e@f.net", None, "nothing"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in rows.items()} == {0: (2, 0, 0, 1), 1: (0, 0, 0, 2), 2: (1, 2, 1, 0), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+    for i, r in rows.items():
+        listed = ",".join(f"{pii.KINDS[k]}:{s}:{e}" for k, s, e in sorted(brute_formats(texts[i] or "")))
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans == listed
+
+
 def test_context_finds_unusual_identifiers(spark, odd_docs):
     # Invented numbers: one is written in a format of its own, after words that usually introduce phone numbers.
     rows = [(i, f"w{i} please ring me on +1 555 010 {1000 + i} soon") for i in range(12)] + [(50, "or ring me on 555/010/77 now"), (51, "paid 555/010/88 coins")]
