@@ -86,7 +86,8 @@ def _signatures(distinct: DataFrame, max_bits: int) -> DataFrame:
 def fingerprint_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     """All pairs of distinct fingerprints at most ``max_bits`` apart, as pairs of their representatives (``a``, ``b``)."""
     rows = _signatures(distinct, max_bits)
-    left, right = rows.filter("side != 1").alias("l"), rows.filter("side != 0").alias("r")
+    # Sizes are planned without the rows that the signatures add, so a side could be taken for small enough to broadcast.
+    left, right = rows.filter("side != 1").alias("l").hint("merge"), rows.filter("side != 0").alias("r")
     # Signatures are hashes; a false match fails the check of all 64 bits like any other.
     near = F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= max_bits
     once = (F.col("l.side") == F.col("r.side")) & (F.col("l.fp") < F.col("r.fp")) | (F.col("l.side") == 0) & (F.col("r.side") == 1)
