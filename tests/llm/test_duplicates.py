@@ -61,6 +61,14 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_signatures_are_never_broadcast(spark, tmp_path, capsys):
+    # A small file, from which the planner cannot tell that each row gives 66 signatures.
+    spark.range(1000).select(F.xxhash64("id").alias("fp"), F.col("id").alias("rep")).write.parquet(str(tmp_path / "distinct"))
+    simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "distinct"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_is_kept_of_each_group(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(None, text("alone")), (None, text("both")), (None, text("both")), (None, text("named")), (7, text("named")), (9, text("named")), *[(3, text("again"))] * 50, (3, text("other"))]
