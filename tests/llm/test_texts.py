@@ -154,6 +154,14 @@ def test_quality_counts(spark, odd_docs):
     assert odd[900].n_words == 0 and odd[904].base_failed and quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_few_common_words_leave_references_whole(spark):
+    docs = spark.createDataFrame([("en", "a b b c c c d d d d longer words"), ("en", "A 1, 2; é\n#")], "lang string, text string")
+    reference = quality.language_references(docs, common=2)["en"]
+    assert reference.classes.tolist() == [21, 1, 2, 15, 2, 1, 2]
+    # d, c, and all other words together
+    assert list(reference.places) == [b"d", b"c"] and reference.words.tolist() == [4, 3, 10]
+
+
 def test_quality_keeps_prose_and_drops_symbol_soup(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = {r.doc_id: r.quality for r in read_corpus(spark, folder, "labels").collect()}
