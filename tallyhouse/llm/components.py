@@ -3,7 +3,8 @@
 Each round links every node's larger neighbours to the smallest node it knows,
 then every node to the smallest below it. The links shrink to one star per
 component in a number of rounds that grows with the logarithm of its size, and
-no step gathers a component in one task.
+no step gathers a component in one task. All joins are merge joins: links of
+repeated ids take little room in a file, so Spark would broadcast very many.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from ..workspace import Workspace
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """``links`` point from a larger to a smaller node."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(least.hint("merge"), "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b")))
 
 

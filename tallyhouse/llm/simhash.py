@@ -109,8 +109,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     fps = work.save(fingerprints(docs, shingle), "fingerprints")
     distinct = work.save(fps.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct")
     groups = connected_components(fingerprint_links(distinct.filter("rep is not null"), max_bits), work)
-    classes = distinct.join(groups, distinct.rep == groups.node, "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    return fps.join(classes, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    # Tables with a row per document or link are never broadcast, as the driver would have to hold them.
+    classes = distinct.join(groups.hint("merge"), distinct.rep == groups.node, "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
+    return fps.join(classes.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
@@ -122,10 +123,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     work = Workspace(docs.sparkSession)
     rows = numbered(docs, work)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, max_bits)
-    placed = work.save(rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row"), "placed")
+    placed = work.save(rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id").hint("merge"), "row"), "placed")
     kept = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("least")).select("component_id", F.col("least.row").alias("kept"))
     # Few rows go, so their numbers are the smaller table to hold against the texts.
-    gone = placed.join(kept, "component_id").filter("row != kept").select("row")
+    gone = placed.join(kept.hint("merge"), "component_id").filter("row != kept").select("row")
     return rows.join(work.save(gone, "gone"), "row", "left_anti").select("doc.*")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import lines, simhash, vectors
+from tallyhouse.llm import components, lines, simhash, vectors
 from tallyhouse.llm.components import connected_components
 from tallyhouse.workspace import Workspace
 
@@ -178,3 +178,11 @@ def test_repeated_lines_of_a_small_corpus_equal_brute_force(spark):
                 expected.append(n)
             earlier.append(line)
         assert found[i] == expected
+
+
+def test_documents_and_links_are_never_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, f"sentence {i // 2} made up for this test") for i in range(40)], "doc_id long, text string")
+    simhash.near_duplicate_groups(docs).explain()
+    components._small_star(components._large_star(spark.range(1, 4).selectExpr("id + 1 AS a", "id AS b"))).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
