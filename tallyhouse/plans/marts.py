@@ -9,10 +9,11 @@ and aggregate the same measures per owner.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, SUM4, count_if, json_decimal, sum4, sum_if, to_day
+from ..operators.sizing import over_all_partitions
 from ..operators.temporal import covering_owners
 from .context import Sources
 
@@ -54,19 +55,24 @@ def card_daily(src: Sources) -> DataFrame:
     return card_daily_from(card_rows(src))
 
 
-def card_fee_measures() -> list[Column]:
+def card_fee_rows(src: Sources) -> DataFrame:
+    """Card transactions with the fees that their payload and remarks name, read once per transaction."""
     atm = F.regexp_replace(F.col("remarks"), r"\s+$", "").endswith("ATM fee")
-    return [
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum(json_decimal("special_source_data", "$.markupFee")).cast(SUM4).alias("fx_fee"),
-        F.sum(json_decimal("special_source_data", "$.applePayFee")).cast(SUM4).alias("wallet_fee"),
-        F.sum(json_decimal("special_source_data", "$.settleFee")).cast(SUM4).alias("settle_fee"),
-        sum_if(F.coalesce(atm, F.lit(False)), "fee").cast(SUM4).alias("atm_fee"),
-    ]
+    fees = {
+        "fx_fee": json_decimal("special_source_data", "$.markupFee"),
+        "wallet_fee": json_decimal("special_source_data", "$.applePayFee"),
+        "settle_fee": json_decimal("special_source_data", "$.settleFee"),
+        "atm_fee": F.when(atm, F.col("fee")),
+    }
+    return card_rows(src).withColumns(fees)
+
+
+def card_fee_measures() -> list[Column]:
+    return [F.count(F.lit(1)).alias("txn_count"), *[sum4(c).alias(c) for c in ("fx_fee", "wallet_fee", "settle_fee", "atm_fee")]]
 
 
 def card_fee_daily(src: Sources) -> DataFrame:
-    return card_rows(src).groupBy(*CARD_FEE_KEYS).agg(*card_fee_measures())
+    return card_fee_rows(src).groupBy(*CARD_FEE_KEYS).agg(*card_fee_measures())
 
 
 def movement_rows(src: Sources, record: str) -> DataFrame:
@@ -201,7 +207,16 @@ def _card_time() -> Column:
 
 def owner_mart(src: Sources, rows: DataFrame, at: str | Column, keys: list[str], measures: list[Column]) -> DataFrame:
     """A daily mart again per owner: every distinct owner of a row gets its full amounts once."""
-    return fan_out_owners(src, rows, at).groupBy("owner_id", *keys).agg(*measures)
+    return per_owner(fan_out_owners(src, rows, at), keys).agg(*measures)
+
+
+def per_owner(fanned: DataFrame, keys: list[str]) -> GroupedData:
+    """Rows grouped by owner and keys.
+
+    They are dealt by the whole grain, as Spark would else group them where the
+    owners were joined: there all rows of a customer, however many, lie in one task.
+    """
+    return over_all_partitions(fanned, "owner_id", *keys).groupBy("owner_id", *keys)
 
 
 def owner_card_daily(src: Sources) -> DataFrame:
@@ -209,7 +224,7 @@ def owner_card_daily(src: Sources) -> DataFrame:
 
 
 def owner_card_fee_daily(src: Sources) -> DataFrame:
-    return owner_mart(src, card_rows(src), _card_time(), CARD_FEE_KEYS, card_fee_measures())
+    return owner_mart(src, card_fee_rows(src), _card_time(), CARD_FEE_KEYS, card_fee_measures())
 
 
 def owner_card_opening_daily(src: Sources) -> DataFrame:
@@ -246,7 +261,7 @@ def owner_transfer_profit(src: Sources) -> DataFrame:
     inbound_profit = F.greatest(F.coalesce(F.col("fee"), F.lit(0)).cast("decimal(24,8)") - amt * F.lit(0.0005).cast("decimal(10,6)"), F.lit(0))
     fx = (F.col("business_type_detail") == "FX_CONVERSION") & F.coalesce(F.col("conversion.status") == "Closed", F.lit(False))
     fx_profit = F.greatest(F.coalesce(_spread(), F.lit(0)).cast("decimal(24,8)") - amt * F.lit(0.001).cast("decimal(10,6)"), F.lit(0))
-    return fanned.groupBy("owner_id", "account_id", "create_date", "status").agg(
+    return per_owner(fanned, ["account_id", "create_date", "status"]).agg(
         *fx_measures(),
         F.round(F.coalesce(F.sum(F.when(inbound, inbound_profit)), F.lit(0)), 4).cast(SUM4).alias("inbound_profit"),
         F.round(F.coalesce(F.sum(F.when(fx, fx_profit)), F.lit(0)), 4).cast(SUM4).alias("fx_profit"),
@@ -259,7 +274,7 @@ def owner_crypto_profit(src: Sources) -> DataFrame:
     sale = F.greatest(F.col("fee").cast("decimal(24,8)") - F.col("origin_amount").cast("decimal(20,4)") * F.lit(0.0009).cast("decimal(10,6)"), F.lit(0))
     wire = F.greatest(F.col("fee").cast("decimal(24,8)") - F.lit(25), F.lit(0))
     m = crypto_measures()
-    return fanned.groupBy("owner_id", *CRYPTO_KEYS).agg(
+    return per_owner(fanned, CRYPTO_KEYS).agg(
         m[0],
         m[1],
         m[3],

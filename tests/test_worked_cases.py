@@ -1,5 +1,6 @@
 """Worked cases for the shared operators and pricing rules, on small tables built here."""
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.pricing import band_value, graduated
 from tallyhouse.operators.allocation import allocate, allocate_by_day, allocate_spread
 from tallyhouse.operators.refresh import replace_scopes
+from tallyhouse.operators.temporal import attribute_month_days, attribute_owners, candidate_lists, owner_candidates, owner_timeline
 from tallyhouse.plans import accounts as A
 from tallyhouse.plans import billing as B
 from tallyhouse.plans import costs as C
@@ -275,3 +277,34 @@ def test_issuer_months_beyond_the_reported_ones_get_the_default_rate(spark):
     folder = write_tables(spark, {"card_transactions": rows, "monthly_ledger": [default], "assignments": [], "accounts": []})
     daily = {r.report_date.isoformat(): (r.vrm_rate, r.service_rate) for r in I.issuer_daily(Sources(spark, folder)).collect()}
     assert daily == {"2026-03-05": (Decimal("0.5"), 1), "2026-09-05": (Decimal("0.5"), 1)}
+
+
+def owner_lists(spark):
+    """Customer 1 changes owners on 11 March, customer 2 inherits them, customer 3 has had none since 20 March."""
+    fields = "id long, account_id long, sales_id long, am_id long, operation_manager_id long, create_time timestamp_ntz, delete_time timestamp_ntz"
+    rows = [(1, 1, 10, None, None, "2026-01-05 00:00:00", "2026-03-11 09:00:00"), (2, 1, 11, 20, None, "2026-03-11 09:00:00", None), (3, 3, 12, 21, None, "2026-03-01 00:00:00", "2026-03-20 00:00:00")]
+    parse = dt.datetime.fromisoformat
+    timeline = owner_timeline(spark.createDataFrame([(*r[:5], parse(r[5]), r[6] and parse(r[6])) for r in rows], fields))
+    accounts = spark.createDataFrame([(1, None), (2, 1), (3, None), (4, None)], "id long, root_id long")
+    return timeline, accounts, candidate_lists(owner_candidates(timeline, accounts))
+
+
+def test_owners_of_each_day_of_a_month_join_before_its_days_are_filled_in(spark, capsys):
+    timeline, accounts, lists = owner_lists(spark)
+    months = spark.createDataFrame([(a, dt.date(2026, m, 1)) for a in (1, 2, 3, 4, None) for m in (2, 3, 4)], "account_id long, month date")
+    found = attribute_month_days(months, lists)
+    days = months.withColumn("report_date", F.explode(F.sequence("month", F.last_day("month"))))
+    expected = attribute_owners(days, timeline, accounts, F.col("report_date").cast("timestamp_ntz"))
+    assert found.count() == 5 * (28 + 31 + 30) and sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Join") and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_rows_of_one_customer_are_grouped_in_several_tasks(spark):
+    facts = spark.range(500).select(F.lit(1).cast("long").alias("account_id"), F.date_add(F.lit("2026-01-01").cast("date"), F.col("id").cast("int") % 100).alias("create_date"))
+    _, _, lists = owner_lists(spark)
+    fanned = facts.repartition("account_id").join(lists.hint("merge"), F.col("account_id") == F.col("_cand_account")).withColumn("owner_id", F.lit(10))
+    grouped = M.per_owner(fanned, ["account_id", "create_date"]).agg(F.count("*").alias("n"))
+    assert {r.n for r in grouped.collect()} == {5}
+    assert grouped.select(F.spark_partition_id()).distinct().count() > 1
