@@ -302,9 +302,7 @@ def test_owners_of_each_day_of_a_month_join_before_its_days_are_filled_in(spark,
 
 
 def test_rows_of_one_customer_are_grouped_in_several_tasks(spark):
-    facts = spark.range(500).select(F.lit(1).cast("long").alias("account_id"), F.date_add(F.lit("2026-01-01").cast("date"), F.col("id").cast("int") % 100).alias("create_date"))
-    _, _, lists = owner_lists(spark)
-    fanned = facts.repartition("account_id").join(lists.hint("merge"), F.col("account_id") == F.col("_cand_account")).withColumn("owner_id", F.lit(10))
-    grouped = M.per_owner(fanned, ["account_id", "create_date"]).agg(F.count("*").alias("n"))
-    assert {r.n for r in grouped.collect()} == {5}
-    assert grouped.select(F.spark_partition_id()).distinct().count() > 1
+    rows = [(1, 10, dt.date(2026, 1, 1) + dt.timedelta(days=i % 100)) for i in range(500)]
+    fanned = spark.createDataFrame(rows, "account_id long, owner_id long, create_date date").repartition("account_id")
+    grouped = M.per_owner(fanned, ["account_id", "create_date"]).agg(F.count("*").alias("n")).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.n for r in grouped} == {5} and len({r.task for r in grouped}) > 1
