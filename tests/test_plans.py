@@ -1,6 +1,6 @@
 """Plan shape: filters and column pruning reach the Parquet scan, no Python UDFs, no cartesian products."""
 
-from tallyhouse.plans import commission, costs, issuer, marts, network
+from tallyhouse.plans import commission, costs, issuer, marts, network, processor
 from tallyhouse.plans.context import Sources
 
 
@@ -30,3 +30,17 @@ def test_no_python_udf_or_cartesian_product(spark, sf001):
         plan = _plan(build(Sources(spark, sf001)))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (build.__name__, bad)
+
+
+def test_channel_costs_price_daily_facts_without_moving_them(spark, sf001):
+    src = Sources(spark, sf001)
+    for build in (issuer.issuer_cost_daily, network.network_cost_daily, processor.processor_cost_daily):
+        moved = [line for line in _plan(build(src)).splitlines() if "Exchange hashpartitioning" in line and "account_id" in line]
+        assert not moved, (build.__name__, moved)
+
+
+def test_revenue_and_cost_meet_in_one_shuffle(spark):
+    revenue = spark.createDataFrame([], "stat_date date, account_id long, category string, effective_revenue double")
+    amounts = ", ".join(f"{line.lower()}_cost decimal(38,4)" for line in costs.PRODUCT_LINES)
+    cost = spark.createDataFrame([], f"report_date date, account_id long, {amounts}")
+    assert _plan(costs.gross_profit_from(revenue, cost)).count("Exchange hashpartitioning") == 1

@@ -45,6 +45,12 @@ def test_allocate_zero_weight_sum_gives_no_rows(spark):
     assert allocate(rows, bills, ["month"]).count() == 0
 
 
+def test_rows_without_a_share_are_kept_on_demand(spark):
+    bills = spark.createDataFrame([(d("2026-03-01"), money(100))], "month date, bill decimal(20,4)")
+    rows = spark.createDataFrame([(d("2026-03-01"), 1, money(5)), (d("2026-04-01"), 2, money(5)), (None, 3, money(5))], "month date, k int, weight decimal(20,4)")
+    assert {r["k"]: r["cost"] for r in allocate(rows, bills, ["month"], how="left").collect()} == {1: Decimal("100.0000"), 2: None, 3: None}
+
+
 def test_allocate_by_day_leaves_idle_days_unallocated(spark):
     bills = spark.createDataFrame([(d("2026-03-01"), money(3100))], "month date, bill decimal(20,4)")
     rows = spark.createDataFrame(
@@ -189,6 +195,16 @@ def test_cost_without_revenue_gives_negative_profit_and_zero_margin(spark):
     assert r["category"] == "CARD" and r["gross_profit"] == Decimal("-10.0000") and r["gross_margin"] == 0
 
 
+def test_revenue_and_cost_without_a_customer_stay_apart(spark):
+    revenue = spark.createDataFrame([(d("2026-03-01"), a, "CARD", 7.0) for a in (None, 1)], "stat_date date, account_id long, category string, effective_revenue double")
+    cost = spark.createDataFrame(
+        [(d("2026-03-01"), a, money(2), money(x), money(0), money(0)) for a, x in ((None, 0), (1, 3), (1, -3))],
+        "report_date date, account_id long, card_cost decimal(38,4), banking_cost decimal(38,4), crypto_cost decimal(38,4), acquiring_cost decimal(38,4)",
+    )
+    rows = [(r["account_id"], r["category"], int(r["revenue_amount"]), int(r["cost_amount"])) for r in C.gross_profit_from(revenue, cost).collect()]
+    assert sorted(rows, key=str) == [(1, "CARD", 7, 4), (None, "CARD", 0, 2), (None, "CARD", 7, 0)]
+
+
 def test_status_change_removes_the_old_group(spark):
     base = dict(account_id=1, card_id=None, provider="NETWORK", business_type="Consumption", create_time=ts("2026-06-01 00:00:00"), original_amount=money(5))
     v1 = _card_txn(id=1, status="Pending", version=1, update_time=ts("2026-06-01 00:00:00"), **base)
