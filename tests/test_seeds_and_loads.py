@@ -3,10 +3,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tallyhouse.plans import issuer as I
 from tallyhouse.plans import refresh as R
 from tallyhouse.sources import ledger as L
-from tallyhouse.sources.extracts import load_extracts
+from tallyhouse.sources.extracts import load_extracts, read_extract_files
 from tallyhouse.sources.stored import MonthTable
 from helpers import spark_rows
 from tables import money, mutable, ts, write_tables
@@ -48,3 +51,11 @@ def test_seeded_rates_leave_all_rates_as_they_were(spark):
     assert rates() == before and R.seed_rates(spark, path).count() == 0
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("id").distinct().count() == len(rows) + len(added)
+
+
+def test_random_ids_in_file_names_are_no_months(spark, tmp_path):
+    for name in ("part-00000-01ab2cd3-0000-4000-8000-000000000000.parquet", "part-00001-abcd1234-05ab-4000-8123-09ab00000000.parquet"):
+        file = tmp_path / "auth-2026-03.parquet" / name
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"auth_txn_guid": ["a"]}), file)
+    assert [r["extract_month"] for r in read_extract_files(spark, str(tmp_path)).collect()] == ["2026-03"] * 2
