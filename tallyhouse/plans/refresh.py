@@ -22,6 +22,7 @@ from . import costs as C
 from . import issuer as I
 from . import marts as M
 from . import network as N
+from . import vendors as V
 from .context import GRAIN, Sources
 from .months import OPEN_END, month_slice, touched_fact_months, touched_months
 
@@ -258,7 +259,13 @@ def move_cost(before: Sources, after: Sources, cost: MonthTable) -> DataFrame:
 
 
 def owner_change_refresh(src: Sources, at: str = OWNERS_AT) -> DataFrame:
-    """Total cost with the owners known at ``at``, stored, then moved to the owners of today; returns what moved."""
+    """Total cost with the owners known at ``at``, stored, then moved to the owners of today; returns what moved.
+
+    Cost is computed for both states of the owners; what does not depend on them is computed once.
+    """
+    for name, columns in C.COST_COLUMNS.items():
+        src.keep_live(name, columns)
+    src.keep(V.vendor_shares, owned=False)
     before = src.with_table("assignments", assignments_at(src.raw("assignments"), at))
     return move_cost(before, src, src.month_table("owned_cost_daily", "report_date").write(C.total_cost_daily(before)))
 

@@ -117,3 +117,13 @@ def test_preview_and_differences_of_late_changes(spark):
     # The 10th and 11th of one customer, the 12th and 13th of the other; nothing is stored yet for the 11th, nor in May.
     assert spark_rows(R.refresh_preview(src)) == [("2026-04-01", 4, 3)]
     assert spark_rows(R.mirror_field_diff(src)) == [(1, "mismatched", "status,usd_amount,version"), (3, "missing", ""), (4, "mismatched", "is_deleted,version")]
+
+
+def test_layers_without_owners_serve_every_state_of_the_assignments(spark):
+    txns = [mutable(id=1, account_id=1, provider="ISSUER"), mutable(id=2, account_id=1, provider="ISSUER")]
+    src = Sources(spark, write_tables(spark, {"card_transactions": txns, "assignments": [mutable(id=1, account_id=1, sales_id=7)]}))
+    src.keep_live("card_transactions", ["id", "account_id"])
+    before = src.with_table("assignments", src.raw("assignments").limit(0))
+    assert before.live("card_transactions") is src.live("card_transactions")
+    other = src.with_table("card_transactions", src.raw("card_transactions").filter("id = 1"))
+    assert [r["id"] for r in other.live("card_transactions").collect()] == [1]
